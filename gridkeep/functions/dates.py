@@ -11,7 +11,7 @@ MADRID = "Europe/Madrid"
 def parse_slash_date(col: Column | str) -> Column:
     """``yyyy/M/d`` text (one- or two-digit month and day) as a date, NULL when unreadable."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(r"^\d{4}/\d{1,2}/\d{1,2}$"), F.try_to_date(c, F.lit("yyyy/M/d")))
+    return F.when(c.rlike(r"^\d{4}/\d{1,2}/\d{1,2}$"), F.try_to_date(c, "yyyy/M/d"))
 
 
 def local_date(ts: Column | str, zone: str = MADRID) -> Column:
