@@ -32,7 +32,7 @@ def whole_months_between(start: Column, end: Column) -> Column:
     return F.when(F.add_months(start, diff) > end, diff - 1).otherwise(diff)
 
 
-def month_recurrence_dates(start: Column, stop: Column, months: int) -> Column:
+def month_recurrence_dates(start: Column, stop: Column, months: Column | int) -> Column:
     """Array of chunk starts d0 = start, d(k+1) = add_months(d(k), months) + 1 day, all < stop.
 
     Each step carries the month-end clamping of the previous one, which a
@@ -40,19 +40,21 @@ def month_recurrence_dates(start: Column, stop: Column, months: int) -> Column:
     bounded by the range length (every step advances at least 28 days per
     month plus one day).
     """
-    bound = F.greatest(F.floor(F.datediff(stop, start) / F.lit(28 * months + 1)).cast("int") + 2, F.lit(1))
+    m = F.lit(months) if isinstance(months, int) else months
+    bound = F.greatest(F.floor(F.datediff(stop, start) / (m * 28 + 1)).cast("int") + 2, F.lit(1))
     folded = F.aggregate(
         F.sequence(F.lit(1), bound),
         F.array(start),
-        lambda acc, _: F.concat(acc, F.array(F.date_add(F.add_months(F.element_at(acc, -1), months), 1))),
+        lambda acc, _: F.concat(acc, F.array(F.date_add(F.add_months(F.element_at(acc, -1), m), 1))),
     )
     return F.filter(folded, lambda d: d < stop)
 
 
-def day_recurrence_dates(start: Column, stop: Column, days: int) -> Column:
+def day_recurrence_dates(start: Column, stop: Column, days: Column | int) -> Column:
     """Chunk starts for a fixed day step: start + k * (days + 1), all < stop."""
-    last = F.date_sub(stop, 1)
-    return F.when(start < stop, F.sequence(start, last, F.expr(f"INTERVAL {days + 1} DAYS")))
+    d = F.lit(days) if isinstance(days, int) else days
+    count = F.ceil(F.datediff(stop, start) / (d + 1)).cast("int")
+    return F.when(start < stop, F.transform(F.sequence(F.lit(0), count - 1), lambda k: F.date_add(start, k * (d + 1))))
 
 
 def timestamp_month_recurrence(start: Column, stop: Column, months: int) -> Column:

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridkeep.session import checkpoint_root
+
 
 def _num_partitions(df: DataFrame, requested: int | None) -> int:
     if requested:
@@ -41,7 +43,10 @@ def with_ordinal(
     groups = [F.col(g) for g in group_cols]
     orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     n = _num_partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *(groups + orders)).withColumn("_pid", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    # Range bounds are sampled per exchange; the checkpoint fixes one partitioning for every branch below
+    # (and cuts the lineage, so a lost executor does not re-sample different bounds).
+    ranged = df.repartitionByRange(n, *(groups + orders)).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     local_window = Window.partitionBy("_pid", *group_cols).orderBy(*orders)
     numbered = ranged.withColumn("_local", F.row_number().over(local_window) - 1)
     counts = ranged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
