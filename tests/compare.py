@@ -23,7 +23,7 @@ def duck_rows(sql: str, tables_dir: str):
 
 
 def canon(v):
-    if v is None:
+    if v is None or type(v).__name__ == "NaTType":
         return "<null>"
     if isinstance(v, float):
         if math.isnan(v):
