@@ -79,3 +79,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return f"{root}/gridkeep-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(*objects) -> None:
+    """Pickle the modules defining ``objects`` by value, so Python workers need not import them.
+
+    Functions handed to ``mapInPandas`` or a Python data source are pickled
+    by reference when their module is importable on the driver; executors
+    without this package on their path could not load them.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    for obj in objects:
+        module = sys.modules.get(getattr(obj, "__module__", None) or "")
+        if module is not None and not module.__name__.startswith(("pyspark", "pandas", "numpy", "pyarrow")):
+            cloudpickle.register_pickle_by_value(module)
