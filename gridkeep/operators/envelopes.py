@@ -28,15 +28,20 @@ def pack_envelopes(
     group without records gives no envelope.
     """
     payload = [c for c in records.columns]
+    whole = not group_cols
+    if whole:
+        records = records.withColumn("_all", F.lit(0))
+        group_cols = ["_all"]
     keyed = records.withColumn("_row_key", row_key)
     numbered = with_ordinal(keyed, order_cols, name="_pos", group_cols=group_cols)
     sliced = numbered.withColumn("_slice", F.floor(F.col("_pos") / F.lit(size)))
     rec = F.struct(F.col("_pos"), F.col("_row_key"), F.struct(*payload).alias("_r"))
     env = sliced.groupBy(*group_cols, "_slice").agg(F.array_sort(F.collect_list(rec)).alias("_recs"))
     parts = sliced.groupBy(*group_cols).agg((F.max("_slice") + 1).alias("_parts"))
-    env = env.join(parts, list(group_cols), "inner")
+    # Without groups there is a single count row, which is broadcast.
+    env = env.join(F.broadcast(parts) if whole else parts, list(group_cols), "inner")
     return env.select(
-        *group_cols,
+        *[g for g in group_cols if g != "_all"],
         *[v.alias(k) for k, v in metadata.items()],
         F.concat_ws("/", (F.col("_slice") + 1).cast("string"), F.col("_parts").cast("string")).alias("message_part"),
         F.size("_recs").alias("n_records"),

@@ -190,3 +190,43 @@ def collect_weather(
     base = previous if previous is not None else touched.limit(0)
     store.write_version(store.upsert_state(base.select(*touched.columns), touched, ["station_id"]), folders.state)
     return store.read_current(spark, folders.state).select("station_id", "date_ini", "date_end")
+
+
+# Maximum power -------------------------------------------------------------
+
+
+def collect_max_power(
+    spark: SparkSession,
+    supplies: DataFrame,
+    initial_ledger: DataFrame,
+    fetch: Callable[[DataFrame], DataFrame],
+    today: dt.date,
+    folders: StateFolders,
+    run_id: str,
+    periods: int = 6,
+) -> DataFrame:
+    """Monthly maximum-power records per supply in six-month chunks.
+
+    Chunks are planned and merged into the ledger like consumption chunks;
+    every incomplete chunk with attempts left is fetched.  Records are
+    normalized (epoch seconds, periods without a time removed), stored under
+    cups~timestamp, and the ledger is committed last.
+    """
+    committed = store.read_current(spark, folders.state)
+    ledger = (committed if committed is not None else initial_ledger).select(*LEDGER_COLUMNS)
+    validity = inc.supply_validity(supplies, today)
+    merged = inc.merge_ledger(ledger, inc.plan_chunks(validity, ("max_power",))).drop("is_new").checkpoint(eager=True)
+    picked = inc.select_repair_chunks(merged.where(F.col("data_type") == "max_power"))
+    landed = _land(fetch(picked), f"{folders.landed}/run={run_id}")
+    normalized = cons.normalize_max_power(landed.drop(*inc.LEDGER_KEYS[2:]), periods)
+    keyed = normalized.withColumn("row_key", F.concat_ws("~", "cups", F.col("timestamp").cast("string")))
+    current = store.read_current(spark, folders.readings)
+    merged_records = keyed if current is None else current.unionByName(keyed)
+    store.write_version(store.latest_per_key(merged_records, ["row_key"], ["fetched_at"]), folders.readings)
+    counts = landed.groupBy(*inc.LEDGER_KEYS).agg(F.count_distinct("datetime").alias("_n"))
+    updated = picked.join(counts, inc.LEDGER_KEYS, "left").select(
+        *[F.coalesce("_n", F.lit(0)).cast("int").alias("values") if c == "values" else
+          ((F.col("retries") - 1).cast("int").alias("retries") if c == "retries" else F.col(c)) for c in LEDGER_COLUMNS]
+    )
+    store.write_version(store.upsert_state(merged, updated, inc.LEDGER_KEYS), folders.state)
+    return store.read_current(spark, folders.readings)
