@@ -24,6 +24,7 @@ def upsert_by_key(spark: SparkSession, root: str, rows: DataFrame, key: str, ver
 def import_certificates(spark: SparkSession, pages: DataFrame, root: str, import_date: dt.date, first_version: int = 1) -> DataFrame:
     """Import certificates read page by page under ``num_cas`` and stamp the next import version.
 
+    The pages are landed once (the API is read a single time per import).
     The version log keeps (version, rows, import_date) per import; the next
     version is the previous plus one, starting at ``first_version``.
     """
@@ -33,7 +34,9 @@ def import_certificates(spark: SparkSession, pages: DataFrame, root: str, import
         version = first_version
     else:
         version = int(previous.agg(F.max("version")).first()[0]) + 1
-    stamped = pages.withColumn("_version", F.lit(version))
+    landed_path = f"{root}/landed/version={version}"
+    pages.write.mode("overwrite").parquet(landed_path)
+    stamped = spark.read.parquet(landed_path).withColumn("_version", F.lit(version))
     stored = upsert_by_key(spark, f"{root}/certificates", stamped, "num_cas")
     imported = stored.where(F.col("_version") == version)
     entry = imported.agg(F.count(F.lit(1)).alias("rows")).select(
