@@ -270,15 +270,17 @@ stored AS (
 
 
 def consumption_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store landed readings under cups~epoch, partitioned by data type; a repeated import changes nothing."""
+    """Store landed readings under cups~epoch, partitioned by data type and month; a repeated import changes nothing."""
+    from gridkeep.operators.partitioned_store import read_store
+    from gridkeep.plans.collection import CONSUMPTION_STORE_SCHEMA, store_consumption
+
     ensure_utc(spark)
     root = scratch_path(spark, "consumption_store")
     landed = _consumption(spark, tables_dir)
-    first = cons.stored_readings(landed)
-    store.write_version(first, root, partition_by=["data_type"])
-    again = store.read_current(spark, root).select(*landed.columns)
-    store.write_version(cons.stored_readings(again.unionByName(landed)), root, partition_by=["data_type"])
-    return store.read_current(spark, root).select(*cons.STORED_COLUMNS)
+    store_consumption(landed, root)
+    store_consumption(read_store(spark, root, CONSUMPTION_STORE_SCHEMA, ["data_type", "month"]).drop("month"), root)
+    stored = read_store(spark, root, CONSUMPTION_STORE_SCHEMA, ["data_type", "month"])
+    return cons.stored_readings(stored).select(*cons.STORED_COLUMNS)
 
 
 CONSUMPTION_STORE_SQL = (

@@ -118,13 +118,16 @@ FROM metering
 
 
 def metering_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store readings per frequency under device~measurement_start; a re-import changes nothing."""
+    """Store readings per frequency (and month) under device~measurement_start; a re-import changes nothing."""
+    from gridkeep.operators.partitioned_store import read_store
+    from gridkeep.plans.collection import METERING_STORE_SCHEMA, store_metering
+
     root = scratch_path(spark, "metering_store")
     metering = _metering(spark, tables_dir)
-    store.write_version(met.metering_store(metering), root, partition_by=["frequency"])
-    again = store.read_current(spark, root).select("device", "frequency", "datetime", "value", "run_id", "fetched_at")
-    store.write_version(met.metering_store(again.unionByName(metering)), root, partition_by=["frequency"])
-    return store.read_current(spark, root).select(
+    store_metering(metering, root)
+    store_metering(read_store(spark, root, METERING_STORE_SCHEMA, ["frequency", "month"]).drop("month"), root)
+    stored = read_store(spark, root, METERING_STORE_SCHEMA, ["frequency", "month"])
+    return met.metering_store(stored.drop("month")).select(
         "frequency", "row_key", "device", "measurement_start", "measurement_end", "value"
     )
 

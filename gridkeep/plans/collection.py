@@ -8,6 +8,9 @@ Every run follows the same order, so a stop at any point is safe:
 4. commit the new state (ledger or cursors) as a new version, replacing
    whole rows per touched key.
 
+Readings stores are partitioned by type and month and only the partitions a
+run touches are rewritten (see ``operators.partitioned_store``).
+
 A rerun starts again from the last committed state.
 """
 
@@ -26,8 +29,39 @@ from gridkeep.operators import incremental as inc
 from gridkeep.operators import metering as met
 from gridkeep.operators import store
 from gridkeep.operators import weather as wx
+from gridkeep.operators.partitioned_store import upsert_store
 from gridkeep.tables import SCHEMAS
 
+CONSUMPTION_STORE_SCHEMA = SCHEMAS["consumption"] + ", `month` INT"
+METERING_STORE_SCHEMA = SCHEMAS["metering"] + ", `month` INT"
+
+
+def month_key(ts: str = "datetime") -> F.Column:
+    """yyyymm of a UTC instant: the time partition of the readings stores."""
+    return (F.year(ts) * 100 + F.month(ts)).cast("int")
+
+
+def store_consumption(landed: DataFrame, root: str) -> int:
+    """Latest fetch per (cups, datetime), committed per (data_type, month) partition."""
+    cols = ["cups", "datetime", "consumptionKWh", "obtainMethod", "data_type", "run_id", "fetched_at"]
+    batch = landed.select(*cols).withColumn("month", month_key())
+
+    def reduce(df: DataFrame) -> DataFrame:
+        return cons.stored_readings(df).select(*cols).withColumn("month", month_key())
+
+    return upsert_store(batch, root, CONSUMPTION_STORE_SCHEMA, ["data_type", "month"], reduce)
+
+
+def store_metering(landed: DataFrame, root: str) -> int:
+    """Latest fetch per (frequency, device, datetime), committed per (frequency, month) partition."""
+    cols = ["device", "frequency", "datetime", "value", "run_id", "fetched_at"]
+    batch = landed.select(*cols).withColumn("month", month_key())
+
+    def reduce(df: DataFrame) -> DataFrame:
+        return met.metering_store(df).select(*cols).withColumn("month", month_key())
+
+    return upsert_store(batch, root, METERING_STORE_SCHEMA, ["frequency", "month"], reduce)
+
 LEDGER_COLUMNS = ["cups", "data_type", "chunk_key", "date_ini_block", "date_end_block", "values", "total", "retries", "planned_run"]
 CURSOR_COLUMNS = ["device", "frequency", "date_from", "date_to", "updated", "error_log", "error_data"]
 
@@ -60,14 +94,6 @@ def _land(records: DataFrame, path: str) -> DataFrame:
     return records.sparkSession.read.parquet(path)
 
 
-def _upsert_readings(spark: SparkSession, folder: str, landed: DataFrame, reduce: Callable[[DataFrame], DataFrame],
-                     columns: list[str], partition_by: list[str]) -> None:
-    current = store.read_current(spark, folder)
-    batch = landed.select(*columns)
-    merged = batch if current is None else current.select(*columns).unionByName(batch)
-    store.write_version(reduce(merged), folder, partition_by)
-
-
 # Consumption ---------------------------------------------------------------
 
 
@@ -96,11 +122,7 @@ def collect_consumption(
         picked = inc.select_repair_chunks(merged)
 
     landed = _land(fetch(picked), f"{folders.landed}/run={run_id}")
-    record_cols = ["cups", "datetime", "consumptionKWh", "obtainMethod", "data_type", "run_id", "fetched_at"]
-    _upsert_readings(
-        spark, folders.readings, landed.dropDuplicates(["cups", "datetime", "fetched_at", "run_id"]),
-        lambda df: cons.stored_readings(df).select(*record_cols), record_cols, ["data_type"],
-    )
+    store_consumption(landed, folders.readings)
 
     counts = landed.groupBy(*inc.LEDGER_KEYS).agg(F.count_distinct("datetime").alias("_n"))
     updated = picked.join(counts, inc.LEDGER_KEYS, "left").withColumn("values", F.coalesce("_n", F.lit(0)).cast("int"))
@@ -131,11 +153,7 @@ def collect_metering(
     windows = met.series_windows(series, cursors, now, start).checkpoint(eager=True)
 
     landed = _land(fetch(windows), f"{folders.landed}/run={run_id}")
-    record_cols = ["device", "frequency", "datetime", "value", "run_id", "fetched_at"]
-    _upsert_readings(
-        spark, folders.readings, landed,
-        lambda df: met.metering_store(df).select(*record_cols), record_cols, ["frequency"],
-    )
+    store_metering(landed, folders.readings)
 
     status = met.series_status(series, cursors, windows, now)
     seen = landed.groupBy(*met.SERIES_KEYS).agg(
