@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def drop_last_char(c: Column) -> Column:
+    """Text without its last character ('' stays '')."""
     return F.substring(c, F.lit(1), F.greatest(F.length(c) - 1, F.lit(0)))
 
 

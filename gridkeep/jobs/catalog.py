@@ -37,6 +37,7 @@ norm AS (
 
 
 def select_rename_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Template point rows with catalog column names and their building tag, values untouched."""
     return cat.select_rename_tag(read_table(spark, tables_dir, "points"), "template")
 
 
@@ -47,6 +48,7 @@ FROM points WHERE source_kind = 'template'
 
 
 def decode_point_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-exchange points with a known numeric type code, with the type's name."""
     return cat.decode_point_types(read_table(spark, tables_dir, "points"))
 
 
@@ -60,6 +62,7 @@ WHERE code IN (0,1,2,3,4,5,13,14,19)
 
 
 def normalize_point_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Camel-case types and integer object ids of template and export points."""
     return cat.normalize_point_list(read_table(spark, tables_dir, "points"))
 
 
@@ -99,6 +102,7 @@ POINT_CATALOG_IMPORT_SQL = _CATALOG_SQL + " SELECT * FROM catalog"
 
 
 def filter_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog points whose name mentions 'temp' (any case), without file and device objects."""
     return cat.filter_points(_catalog(spark, tables_dir))
 
 
@@ -110,6 +114,7 @@ FILTER_POINTS_SQL = (
 
 
 def match_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared template points paired with discovered export points by building, type and object id."""
     return cat.match_catalogs(read_table(spark, tables_dir, "points"))
 
 
@@ -129,6 +134,7 @@ WHERE d.source_kind = 'template' AND x.source_kind = 'export'
 
 
 def unmatched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points that only one of the declared and discovered lists holds, exactly once."""
     return cat.unmatched_points(read_table(spark, tables_dir, "points"))
 
 
@@ -150,6 +156,7 @@ def append_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_gateways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One network row per gateway: VPN address, LAN, mask bits and first BACnet address."""
     return gw.flatten_gateways(read_table(spark, tables_dir, "gateways"))
 
 
@@ -171,6 +178,7 @@ FLATTEN_GATEWAYS_SQL = "WITH " + _FLAT_SQL + " SELECT * FROM flat"
 
 
 def filter_pollable_gateways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gateways with everything a polling visit needs."""
     return gw.filter_pollable_gateways(gw.flatten_gateways(read_table(spark, tables_dir, "gateways")))
 
 

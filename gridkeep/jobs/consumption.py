@@ -77,6 +77,7 @@ def _consumption(spark, tables_dir):
 
 
 def supply_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collection range and finished flag per supply, as of the run day."""
     return inc.supply_validity(_supplies(spark, tables_dir), TODAY)
 
 
@@ -100,6 +101,7 @@ SELECT cups, nif, validDateFrom, validDateTo, reason IS NULL AS valid, reason FR
 
 
 def plan_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request chunks per supply for hourly, quarter-hourly and max-power data."""
     validity = inc.supply_validity(_supplies(spark, tables_dir), TODAY)
     return inc.plan_chunks(validity, ("data_1h", "data_15m", "max_power"))
 
@@ -115,6 +117,7 @@ SELECT cups, data_type, seq, strftime(date_ini_block, '%Y-%m-%d') || '~' || strf
 
 
 def expected_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings a complete ledger chunk should hold, next to the recorded total."""
     return inc.expected_counts(_ledger(spark, tables_dir))
 
 
@@ -130,6 +133,7 @@ def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger with this run's newly planned chunks added; known chunks unchanged."""
     return _merged(spark, tables_dir).select(
         "cups", "data_type", "chunk_key", "date_ini_block", "date_end_block", "values", "total", "retries", "is_new"
     )
@@ -159,6 +163,7 @@ MERGE_LEDGER_SQL = (
 
 
 def select_last_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supply and type, the newest chunk if it spans tomorrow (what a 'last' run refreshes)."""
     return inc.select_last_chunks(_ledger(spark, tables_dir), TOMORROW).select(
         "cups", "data_type", "chunk_key", "date_ini_block", "date_end_block"
     )
@@ -172,6 +177,7 @@ WHERE r = 1 AND date_ini_block <= DATE '2023-12-21' AND DATE '2023-12-21' <= dat
 
 
 def select_repair_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incomplete chunks with repair attempts left (what a 'repair' run refetches)."""
     return inc.select_repair_chunks(_ledger(spark, tables_dir)).select(
         "cups", "data_type", "chunk_key", "values", "total", "retries"
     )
@@ -190,6 +196,7 @@ landed AS (
 
 
 def apply_fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair chunks with the readings received now and one retry spent."""
     picked = inc.select_repair_chunks(_ledger(spark, tables_dir))
     return inc.apply_fetch_outcomes(picked, _consumption(spark, tables_dir)).select(
         "cups", "data_type", "chunk_key", "values", "total", "retries"
@@ -207,6 +214,7 @@ FROM chunks k JOIN landed l USING (cups, data_type, chunk_key)
 
 
 def chunk_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed against expected readings per ledger chunk, to see what still needs fetching."""
     return inc.chunk_coverage(_ledger(spark, tables_dir), _consumption(spark, tables_dir))
 
 
@@ -223,6 +231,7 @@ FROM e JOIN landed USING (cups, data_type, chunk_key)
 
 
 def build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider request rows for the chunks to repair."""
     return inc.build_requests(inc.select_repair_chunks(_ledger(spark, tables_dir)), _supplies(spark, tables_dir))
 
 
@@ -237,6 +246,7 @@ JOIN (SELECT cups, arg_min(distributorCode, nif) AS distributorCode, arg_min(poi
 
 
 def assign_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work batches of four supplies per account (the first holds one), bounding provider load."""
     return inc.assign_batches(_supplies(spark, tables_dir))
 
 
@@ -247,6 +257,7 @@ FROM (SELECT nif, cups, row_number() OVER (PARTITION BY nif ORDER BY cups) - 1 A
 
 
 def latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest ledger state per supply and type, or a blank default."""
     return inc.latest_state(_supplies(spark, tables_dir), _ledger(spark, tables_dir))
 
 
@@ -299,6 +310,7 @@ def _stored(spark, tables_dir):
 
 
 def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing stretches of each supply's stored series between its first and last reading."""
     return cons.series_gaps(_stored(spark, tables_dir))
 
 
@@ -317,6 +329,7 @@ FROM o WHERE t_next - t > step
 
 
 def reading_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings fetched more than once with a changed value, first and latest value."""
     return cons.reading_corrections(_consumption(spark, tables_dir))
 
 
@@ -330,6 +343,7 @@ HAVING count(*) >= 2 AND (min(consumptionKWh) <> max(consumptionKWh)
 
 
 def daily_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy, readings and estimated readings per supply and Madrid day."""
     return cons.daily_consumption(_stored(spark, tables_dir))
 
 
@@ -345,6 +359,7 @@ FROM stored GROUP BY ALL
 
 
 def normalize_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed readings with their epoch-seconds timestamp added."""
     return cons.normalize_consumption(_consumption(spark, tables_dir))
 
 
@@ -352,6 +367,7 @@ NORMALIZE_CONSUMPTION_SQL = "SELECT *, epoch(datetime)::BIGINT AS timestamp FROM
 
 
 def sort_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings numbered by time within each supply's series."""
     return cons.sort_series(_stored(spark, tables_dir))
 
 
@@ -390,6 +406,7 @@ FROM stored s JOIN (SELECT DISTINCT cups, nif FROM supplies) a USING (cups) GROU
 
 
 def composite_row_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supply listings keyed nif~cups~pointType with the key fields out of the payload."""
     keyed = store.composite_row_key(_supplies(spark, tables_dir), ["nif", "cups", "pointType"])
     return keyed.select("row_key", "distributorCode", "validDateFrom", "validDateTo", "address")
 
@@ -401,6 +418,7 @@ SELECT coalesce(nif, '') || '~' || coalesce(cups, '') || '~' || coalesce(pointTy
 
 
 def records_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supply listings as wide-column string cells info:<field>."""
     return store.records_to_cells(_supplies(spark, tables_dir), key="cups", family="info")
 
 
@@ -413,6 +431,7 @@ SELECT cups AS row_key, 'info' AS family, q AS qualifier, v AS value FROM (
 
 
 def union_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumption and metering readings in one table by column name."""
     out = store.union_batches(_consumption(spark, tables_dir), read_table(spark, tables_dir, "metering"))
     return out.select(
         "cups", "datetime", "consumptionKWh", "obtainMethod", "data_type", "run_id", "fetched_at", "device", "frequency", "value"

@@ -32,6 +32,7 @@ _ROUND_SQL = "round(TRY_CAST({c} AS DECIMAL(38,18)), 3)::DECIMAL(7,3)"
 
 
 def resolve_root_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level owning organization, user and namespace of each consumption account."""
     return gr.resolve_root_tenant(_nodes(spark, tables_dir))
 
 
@@ -57,6 +58,7 @@ FROM pairs p JOIN graph_nodes s ON s.id = p.source_id JOIN graph_nodes r ON r.id
 
 
 def observed_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather stations that observe a building space."""
     return gr.observed_stations(_nodes(spark, tables_dir))
 
 
@@ -73,6 +75,7 @@ OBSERVED_STATIONS_SQL = "WITH " + _OBSERVED_SQL + " SELECT * FROM obs"
 
 
 def station_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct three-decimal positions of observed stations, the weather work list."""
     return _grid(spark, tables_dir)
 
 
@@ -123,6 +126,7 @@ GROUP BY ALL
 
 
 def upsert_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather rows per position and hour where each variable keeps its latest written value."""
     ensure_utc(spark)
     return wx.upsert_weather_rows(read_table(spark, tables_dir, "weather"))
 

@@ -50,6 +50,7 @@ fetched AS (SELECT m.* FROM metering m JOIN windows w ON m.device = w.device AND
 
 
 def expand_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every metering device with each of the three frequencies."""
     return _series(spark, tables_dir)
 
 
@@ -60,6 +61,7 @@ SELECT device, f.frequency FROM (SELECT device FROM metering UNION SELECT device
 
 
 def resume_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request windows per metering series from its cursor up to now, or an error row."""
     return met.resume_ranges(_series(spark, tables_dir), _cursors(spark, tables_dir), NOW)
 
 
@@ -80,6 +82,7 @@ def _fetched(spark, tables_dir):
 
 
 def advance_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cursors widened to the readings fetched in this run's windows."""
     fetched, _ = _fetched(spark, tables_dir)
     return met.advance_cursors(_cursors(spark, tables_dir), fetched).select("device", "frequency", "date_from", "date_to")
 
@@ -106,6 +109,7 @@ def series_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def measurement_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metering readings as interval records in epoch seconds."""
     return met.measurement_intervals(_metering(spark, tables_dir))
 
 
@@ -142,6 +146,7 @@ FROM metering GROUP BY frequency, device, datetime
 
 
 def scan_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metering table as it stood at an earlier time, with write times."""
     return met.scan_as_of(_metering(spark, tables_dir), AS_OF)
 
 
@@ -179,6 +184,7 @@ UNION ALL SELECT * FROM new
 
 
 def resume_after_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next devices of the work list after a given id, compared as text."""
     return met.resume_after_key(_cursors(spark, tables_dir), RESUME_AFTER, RESUME_LIMIT)
 
 
@@ -189,6 +195,7 @@ SELECT row_number() OVER (ORDER BY device)::INTEGER AS pos, device FROM (
 
 
 def run_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows gathered and series touched per fetch run of both providers."""
     return met.run_counters(read_table(spark, tables_dir, "consumption"), _metering(spark, tables_dir))
 
 
@@ -202,4 +209,5 @@ FROM metering GROUP BY run_id
 
 
 def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and series, time-stamped gather, store and harmonize messages."""
     return met.run_log(_metering(spark, tables_dir))

@@ -24,6 +24,7 @@ _NOT_POLLED_TYPES = ("file", "device")
 
 
 def type_code_map() -> Column:
+    """Literal map from BACnet object-type code to name."""
     return F.create_map(*[x for code, name in POINT_TYPE_CODES.items() for x in (F.lit(code), F.lit(name))])
 
 
@@ -155,6 +156,7 @@ def unmatched_rows(declared: DataFrame, discovered: DataFrame, cols=("building_i
 
 
 def unmatched_points(points: DataFrame) -> DataFrame:
+    """Template and export points (normalized) that occur exactly once in both lists together."""
     return unmatched_rows(_normalized_kind(points, "template"), _normalized_kind(points, "export"))
 
 

@@ -140,6 +140,7 @@ def expected_count(data_type: Column, ini: Column, end: Column, zone: str = MADR
 
 
 def expected_counts(ledger: DataFrame) -> DataFrame:
+    """Expected readings of every ledger chunk beside the total the ledger recorded when it was planned."""
     return ledger.select(
         "cups",
         "data_type",

@@ -84,6 +84,7 @@ def upsert_state(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
+    """Highest committed version under ``root``, or None when nothing was committed."""
     try:
         row = spark.read.parquet(root).select(F.max("v").alias("v")).first()
     except AnalysisException:
@@ -104,6 +105,7 @@ def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) ->
 
 
 def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+    """Rows of the highest committed version, or None."""
     version = current_version(spark, root)
     if version is None:
         return None

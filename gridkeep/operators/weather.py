@@ -14,6 +14,7 @@ COLLECTION_START = dt.datetime(2022, 1, 1)
 
 
 def with_station_id(weather: DataFrame) -> DataFrame:
+    """Adds ``station_id`` 'lat~lon' from the row's coordinates rounded to three decimals."""
     lat = round_coordinate(F.col("latitude"))
     lon = round_coordinate(F.col("longitude"))
     return weather.withColumn("station_id", F.when(lat.isNotNull() & lon.isNotNull(), position_id(lat, lon)))

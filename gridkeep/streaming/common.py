@@ -10,14 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def read_parquet_stream(spark: SparkSession, folder: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Parquet files of a folder as a stream, ``max_files_per_trigger`` files per micro-batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
 def read_json_stream(spark: SparkSession, folder: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """JSON-lines files of a folder as a stream with a declared schema."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).json(folder)
 
 
 def batch_folder(root: str, batch_id: int) -> str:
+    """Output folder of one micro-batch (overwritten when the batch is replayed)."""
     return f"{root}/batch={batch_id}"
 
 

@@ -37,6 +37,7 @@ PROGRESS_SCHEMA = "`device` STRING, `frequency` STRING, `first` TIMESTAMP, `last
 
 
 def series_progress_stream(metering: DataFrame, root: str, checkpoint: str) -> None:
+    """Running first/last time, row count and last fetch per metering series."""
     agg = metering.groupBy("device", "frequency").agg(
         F.min("datetime").alias("first"),
         F.max("datetime").alias("last"),
@@ -47,6 +48,7 @@ def series_progress_stream(metering: DataFrame, root: str, checkpoint: str) -> N
 
 
 def series_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Current progress per series: its row from the newest batch that updated it."""
     return _current(spark, root, PROGRESS_SCHEMA, ["device", "frequency"])
 
 
@@ -56,6 +58,7 @@ LOSS_SCHEMA = "`building_name` STRING, `day` DATE, `polls` BIGINT, `failed` BIGI
 
 
 def loss_rate_stream(poll_logs: DataFrame, root: str, checkpoint: str) -> None:
+    """Running visit and failure counts per building name and UTC day."""
     agg = (
         poll_logs.where(F.col("building_name").isNotNull())
         .groupBy("building_name", F.to_date("date").alias("day"))
@@ -65,6 +68,7 @@ def loss_rate_stream(poll_logs: DataFrame, root: str, checkpoint: str) -> None:
 
 
 def loss_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Current counts per building and day with the loss rate in percent (half to even)."""
     cur = _current(spark, root, LOSS_SCHEMA, ["building_name", "day"])
     return cur.select(
         "building_name", "day", "polls", "failed", F.bround(F.lit(100.0) * F.col("failed") / F.col("polls"), 2).alias("loss_rate")
@@ -94,6 +98,7 @@ def resample_stream(readings: DataFrame, root: str, checkpoint: str) -> None:
 
 
 def resampled(spark: SparkSession, root: str) -> DataFrame:
+    """Current 15-minute means: per-batch partial sums added up per bucket."""
     rows = read_batches(spark, root, BUCKET_SCHEMA)
     agg = rows.groupBy("building", "device", "bucket_start").agg(F.sum("n").alias("n"), F.sum("total").alias("_t"))
     return agg.select(

@@ -27,10 +27,12 @@ DELTA_SCHEMA = (
 
 
 def unpack(envelopes: DataFrame) -> DataFrame:
+    """The records carried by a batch of envelopes."""
     return envelopes.select(F.explode("data").alias("r")).select("r.*")
 
 
 def store_stream(envelopes: DataFrame, store_root: str, checkpoint: str) -> None:
+    """Consume envelopes; each micro-batch writes its records reduced to the latest fetch per row key."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         stored_readings(unpack(batch)).write.mode("overwrite").parquet(batch_folder(store_root, batch_id))
 
@@ -38,6 +40,7 @@ def store_stream(envelopes: DataFrame, store_root: str, checkpoint: str) -> None
 
 
 def stored(spark: SparkSession, store_root: str) -> DataFrame:
+    """The stored table: latest fetch per (cups, datetime) over all batch deltas."""
     deltas = read_batches(spark, store_root, DELTA_SCHEMA)
     if deltas is None:
         return spark.createDataFrame([], DELTA_SCHEMA).select(*STORED_COLUMNS)

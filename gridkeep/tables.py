@@ -39,6 +39,7 @@ SCHEMAS: dict[str, str] = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a landed table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
