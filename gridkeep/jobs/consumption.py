@@ -444,3 +444,18 @@ SELECT cups, datetime, consumptionKWh, obtainMethod, data_type, run_id, fetched_
 UNION ALL
 SELECT NULL, datetime, NULL, NULL, NULL, run_id, fetched_at, device, frequency, value FROM metering
 """
+
+
+def supply_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supply and type, how many chunks are complete and how many readings are still missing."""
+    return inc.supply_completeness(inc.chunk_coverage(_ledger(spark, tables_dir), _consumption(spark, tables_dir)))
+
+
+SUPPLY_COMPLETENESS_SQL = (
+    "WITH cov AS (" + CHUNK_COVERAGE_SQL + ")"
+    + """
+SELECT cups, data_type, count(*)::BIGINT AS chunks, count(*) FILTER (WHERE complete)::BIGINT AS complete_chunks,
+       sum(expected)::BIGINT AS expected, sum(landed)::BIGINT AS landed, sum(missing)::BIGINT AS missing
+FROM cov GROUP BY ALL
+"""
+)

@@ -143,3 +143,22 @@ SELECT station_id || '~' || epoch(ts)::BIGINT::VARCHAR AS row_key, station_id, t
 FROM wid GROUP BY station_id, ts
 """
 )
+
+
+def weather_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours missing from each weather position's observations, as runs of consecutive hours."""
+    ensure_utc(spark)
+    return wx.weather_gaps(read_table(spark, tables_dir, "weather"))
+
+
+WEATHER_GAPS_SQL = (
+    "WITH "
+    + _WEATHER_ID_SQL
+    + """,
+h AS (SELECT DISTINCT station_id, epoch(date_trunc('hour', ts))::BIGINT AS t FROM wid WHERE station_id IS NOT NULL),
+o AS (SELECT station_id, t, lead(t) OVER (PARTITION BY station_id ORDER BY t) AS t_next FROM h)
+SELECT station_id, make_timestamp((t + 3600) * 1000000) AS gap_start, make_timestamp((t_next - 3600) * 1000000) AS gap_end,
+       ((t_next - t) // 3600 - 1)::BIGINT AS missing_hours
+FROM o WHERE t_next - t > 3600
+"""
+)

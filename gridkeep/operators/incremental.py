@@ -288,3 +288,14 @@ def latest_state(supplies: DataFrame, ledger: DataFrame, types=READING_TYPES) ->
         "retries",
         "planned_run",
     )
+
+
+def supply_completeness(coverage: DataFrame) -> DataFrame:
+    """Per supply and type: chunks, complete chunks, readings expected, landed and missing."""
+    return coverage.groupBy("cups", "data_type").agg(
+        F.count(F.lit(1)).alias("chunks"),
+        F.count_if("complete").alias("complete_chunks"),
+        F.sum("expected").cast("bigint").alias("expected"),
+        F.sum("landed").cast("bigint").alias("landed"),
+        F.sum("missing").cast("bigint").alias("missing"),
+    )

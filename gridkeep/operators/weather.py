@@ -64,3 +64,28 @@ def station_cursors(grid: DataFrame, weather: DataFrame, now: dt.datetime, previ
     )
     latest = fetched.groupBy("station_id").agg(F.max("ts").alias("date_end"))
     return starts.join(latest, "station_id", "left").select("station_id", "date_ini", "date_end")
+
+
+def weather_gaps(weather: DataFrame) -> DataFrame:
+    """Missing hourly observations per position between its first and last observed hour.
+
+    Distinct observed hours are numbered per position with distributed
+    ordinals and consecutive hours are paired by position, as for
+    consumption series.
+    """
+    from gridkeep.functions.ordinals import with_ordinal
+
+    hours = with_station_id(weather).where(F.col("station_id").isNotNull()).select(
+        "station_id", F.date_trunc("hour", "ts").alias("hour")
+    ).distinct()
+    numbered = with_ordinal(hours, ["hour"], name="pos", group_cols=["station_id"]).select(
+        "station_id", "pos", F.unix_seconds("hour").alias("t")
+    )
+    nxt = numbered.select("station_id", (F.col("pos") - 1).alias("pos"), F.col("t").alias("t_next"))
+    gaps = numbered.join(nxt, ["station_id", "pos"]).where(F.col("t_next") - F.col("t") > 3600)
+    return gaps.select(
+        "station_id",
+        F.timestamp_seconds(F.col("t") + 3600).alias("gap_start"),
+        F.timestamp_seconds(F.col("t_next") - 3600).alias("gap_end"),
+        ((F.col("t_next") - F.col("t")) / 3600 - 1).cast("bigint").alias("missing_hours"),
+    )
