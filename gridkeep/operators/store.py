@@ -2,13 +2,16 @@
 
 Without a table format there is no MERGE, and a job must not overwrite the
 table it reads.  Each commit therefore writes a new version folder
-``<root>/v=<n>``; readers take the highest version.  A failed write leaves
-no version behind (the output committer moves files only on success), so
-state is never half-committed.
+``<root>/v=<n>/attempt=<id>``; readers take the highest version.  A failed
+write leaves no visible files (the output committer moves files only on
+success), so state is never half-committed, and nothing is overwritten or
+deleted.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -83,36 +86,53 @@ def upsert_state(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
 # Versioned folders -------------------------------------------------------
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """Highest committed version under ``root``, or None when nothing was committed."""
+def new_attempt() -> str:
+    """A sortable, unique attempt id: commits never write into an existing folder."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _latest(spark: SparkSession, root: str) -> tuple[int, str] | None:
     try:
-        row = spark.read.parquet(root).select(F.max("v").alias("v")).first()
+        row = spark.read.parquet(root).select(F.max(F.struct(F.col("v").cast("int"), F.col("attempt").cast("string"))).alias("m")).first()
     except AnalysisException:
         return None
-    return None if row is None or row["v"] is None else int(row["v"])
+    if row is None or row["m"] is None:
+        return None
+    return int(row["m"][0]), str(row["m"][1])
+
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """Highest committed version under ``root``, or None when nothing was committed."""
+    latest = _latest(spark, root)
+    return None if latest is None else latest[0]
 
 
 def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> int:
-    """Write ``df`` as the next version of ``root`` and return its number."""
+    """Write ``df`` as the next version of ``root`` (in a fresh attempt folder) and return its number.
+
+    A failed write leaves no visible files, so it is never taken for a
+    version; the retry writes the same version number in a new attempt.
+    """
     spark = df.sparkSession
     prev = current_version(spark, root)
     version = 1 if prev is None else prev + 1
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root}/v={version}")
+    writer.parquet(f"{root}/v={version}/attempt={new_attempt()}")
     return version
 
 
 def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
     """Rows of the highest committed version, or None."""
-    version = current_version(spark, root)
-    if version is None:
+    latest = _latest(spark, root)
+    if latest is None:
         return None
-    reader = spark.read.option("basePath", f"{root}/v={version}")
+    path = f"{root}/v={latest[0]}/attempt={latest[1]}"
+    reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(f"{root}/v={version}")
+    return reader.parquet(path)
 
 
 def replace_snapshot(df: DataFrame, root: str, index_field: str) -> bool:

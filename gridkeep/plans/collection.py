@@ -90,8 +90,10 @@ class StateFolders:
 
 
 def _land(records: DataFrame, path: str) -> DataFrame:
-    records.write.mode("overwrite").parquet(path)
-    return records.sparkSession.read.parquet(path)
+    """Write fetched records once, in a fresh attempt folder, and read them back."""
+    attempt_path = f"{path}/attempt={store.new_attempt()}"
+    records.write.parquet(attempt_path)
+    return records.sparkSession.read.parquet(attempt_path)
 
 
 # Consumption ---------------------------------------------------------------
@@ -171,7 +173,7 @@ def collect_metering(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("gathered"), F.count(F.lit(1)).alias("saved")
     ).withColumn("finished", F.lit(None).cast("bigint"))
     counters = counters.withColumn("run_id", F.lit(run_id))
-    counters.write.mode("overwrite").parquet(f"{folders.counters}/run={run_id}")
+    counters.write.parquet(f"{folders.counters}/run={run_id}/attempt={store.new_attempt()}")
     store.write_version(store.upsert_state(cursors, new_cursors, met.SERIES_KEYS), folders.state)
     return store.read_current(spark, folders.state, SCHEMAS["cursors"])
 
@@ -179,6 +181,7 @@ def collect_metering(
 def metering_counters(spark: SparkSession, folders: StateFolders, run_id: str, cursors: DataFrame) -> DataFrame:
     """gathered (readings landed), saved (series with readings) and finished (series processed), each once."""
     c = spark.read.parquet(f"{folders.counters}/run={run_id}")
+    c = c.where(F.col("attempt") == c.agg(F.max("attempt")).first()[0]).drop("attempt")
     finished = cursors.where(F.col("error_data").isNull()).count()
     return c.withColumn("finished", F.lit(finished).cast("bigint"))
 
@@ -196,7 +199,7 @@ def collect_weather(
 ) -> DataFrame:
     """List observed positions, resume each from its cursor, fetch up to tomorrow, publish, commit cursors."""
     grid = gr.station_grid(gr.observed_stations(graph_nodes)).checkpoint(eager=True)
-    gr.work_list_lines(grid).write.mode("overwrite").text(f"{folders.root}/work_list/run={run_id}")
+    gr.work_list_lines(grid).write.text(f"{folders.root}/work_list/run={run_id}/attempt={store.new_attempt()}")
     previous = store.read_current(spark, folders.state)
     fetched = fetch(grid)
     cursors = wx.station_cursors(grid, fetched, now, previous)

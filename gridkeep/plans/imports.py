@@ -34,8 +34,8 @@ def import_certificates(spark: SparkSession, pages: DataFrame, root: str, import
         version = first_version
     else:
         version = int(previous.agg(F.max("version")).first()[0]) + 1
-    landed_path = f"{root}/landed/version={version}"
-    pages.write.mode("overwrite").parquet(landed_path)
+    landed_path = f"{root}/landed/version={version}/attempt={store.new_attempt()}"
+    pages.write.parquet(landed_path)
     stamped = spark.read.parquet(landed_path).withColumn("_version", F.lit(version))
     stored = upsert_by_key(spark, f"{root}/certificates", stamped, "num_cas")
     imported = stored.where(F.col("_version") == version)
@@ -61,5 +61,5 @@ def import_entities(spark: SparkSession, entities: dict[str, DataFrame], root: s
         {"namespace": F.lit(namespace), "collection_type": F.lit("supplies"), "source": F.lit("gemweb"),
          "run_id": F.lit(run_id)},
     )
-    publish_fanout(env, topics, ["run_id"]).write.mode("overwrite").partitionBy("topic").parquet(f"{root}/topics/run={run_id}")
+    publish_fanout(env, topics, ["run_id"]).write.partitionBy("topic").parquet(f"{root}/topics/run={run_id}/attempt={store.new_attempt()}")
     return enriched

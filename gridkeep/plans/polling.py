@@ -57,8 +57,10 @@ def poll_gateways(work_list: DataFrame, poll: Callable, when: dt.datetime, build
 def sensor_poll(work_list: DataFrame, poll: Callable, when: dt.datetime, readings_path: str, logs_path: str,
                 building_names: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Poll, land the outcomes once, then append readings and visit logs derived from them."""
-    outcomes_path = readings_path.rstrip("/") + "_outcomes"
-    poll_gateways(work_list, poll, when, building_names).write.mode("overwrite").parquet(outcomes_path)
+    from gridkeep.operators.store import new_attempt
+
+    outcomes_path = readings_path.rstrip("/") + f"_outcomes/attempt={new_attempt()}"
+    poll_gateways(work_list, poll, when, building_names).write.parquet(outcomes_path)
     outcomes = work_list.sparkSession.read.schema(OUTCOME_SCHEMA).parquet(outcomes_path)
     poll_readings(outcomes).write.mode("append").parquet(readings_path)
     poll_log(outcomes).write.mode("append").parquet(logs_path)

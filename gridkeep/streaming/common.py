@@ -19,9 +19,29 @@ def read_json_stream(spark: SparkSession, folder: str, schema: str, max_files_pe
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).json(folder)
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    """Output folder of one micro-batch (overwritten when the batch is replayed)."""
-    return f"{root}/batch={batch_id}"
+def _committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    try:
+        return spark.read.parquet(f"{root}/_commits/batch={batch_id}").limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
+def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's output exactly once.
+
+    The output goes to a fresh attempt folder, then a commit marker names
+    that attempt.  A replayed batch whose marker exists writes nothing, so a
+    restart neither repeats nor overwrites earlier output.
+    """
+    from gridkeep.operators.store import new_attempt
+
+    spark = df.sparkSession
+    if _committed(spark, root, batch_id):
+        return
+    attempt = new_attempt()
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{root}/batch={batch_id}/attempt={attempt}")
+    spark.createDataFrame([(attempt,)], "`attempt` STRING").write.parquet(f"{root}/_commits/batch={batch_id}/marker={new_attempt()}")
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> StreamingQuery:
@@ -41,8 +61,18 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
-    """All batch folders of a sink with a ``batch`` column, or None before the first batch."""
+    """All committed batch outputs of a sink with a ``batch`` column, or None before the first batch.
+
+    One attempt per batch is read: the first committed one.
+    """
+    from pyspark.sql import functions as F
+
     try:
-        return spark.read.schema(schema + ", `batch` BIGINT").option("basePath", root).parquet(f"{root}/batch=*")
+        markers = spark.read.schema("`attempt` STRING, `batch` BIGINT, `marker` STRING").parquet(f"{root}/_commits")
     except AnalysisException:
         return None
+    chosen = markers.groupBy("batch").agg(F.min("attempt").alias("attempt")).collect()
+    if not chosen:
+        return None
+    paths = [f"{root}/batch={r['batch']}/attempt={r['attempt']}" for r in chosen]
+    return spark.read.schema(schema + ", `batch` BIGINT, `attempt` STRING").option("basePath", root).parquet(*paths).drop("attempt")

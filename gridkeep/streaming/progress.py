@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from gridkeep.operators.readings import decode_readings
 from gridkeep.operators.reports import quarter_hour
-from gridkeep.streaming.common import batch_folder, read_batches, run_available
+from gridkeep.streaming.common import read_batches, run_available, write_batch_once
 
 
 def _updates_sink(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+        write_batch_once(batch, root, batch_id)
 
     return handle
 
@@ -83,8 +83,8 @@ BUCKET_SCHEMA = "`building` STRING, `device` STRING, `bucket_start` TIMESTAMP, `
 def resample_stream(readings: DataFrame, root: str, checkpoint: str) -> None:
     """Stateful de-duplication by row key, then per-bucket partial sums written per batch.
 
-    A replayed batch sees the same de-duplication state (restored from the
-    checkpoint), so its folder is rewritten with the same sums.
+    A replayed batch that was already committed writes nothing; one that was
+    not sees the same de-duplication state (restored from the checkpoint).
     """
     unique = decode_readings(readings).dropDuplicates(["row_key"])
 
@@ -92,7 +92,7 @@ def resample_stream(readings: DataFrame, root: str, checkpoint: str) -> None:
         sums = batch.groupBy("building", "device", quarter_hour().alias("bucket_start")).agg(
             F.count("value_num").alias("n"), F.sum("value_num").alias("total")
         )
-        sums.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+        write_batch_once(sums, root, batch_id)
 
     run_available(unique, handle, checkpoint)
 

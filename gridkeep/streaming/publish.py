@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridkeep.operators.envelopes import consumption_envelopes, publish_fanout
-from gridkeep.streaming.common import batch_folder, read_batches, run_available
+from gridkeep.streaming.common import read_batches, run_available, write_batch_once
 
 MESSAGE_SCHEMA = "`message_key` STRING, `n_records` INT, `value` STRING, `topic` STRING"
 
 
 def publish_stream(stream: DataFrame, topics_root: str, checkpoint: str, namespace: str, topics, key_cols) -> None:
-    """Pack each micro-batch into envelopes and write them per topic; a replayed batch overwrites itself.
+    """Pack each micro-batch into envelopes and write them per topic, each batch exactly once.
 
     Envelope numbering assumes a (run_id, cups, data_type) group arrives in
     one batch, as it does when each fetch run lands as its own file.
@@ -20,7 +20,7 @@ def publish_stream(stream: DataFrame, topics_root: str, checkpoint: str, namespa
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         messages = publish_fanout(consumption_envelopes(batch, namespace), topics, key_cols)
-        messages.write.mode("overwrite").partitionBy("topic").parquet(batch_folder(topics_root, batch_id))
+        write_batch_once(messages, topics_root, batch_id, ("topic",))
 
     run_available(stream, handle, checkpoint)
 

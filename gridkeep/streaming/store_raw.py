@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridkeep.operators.consumption import STORED_COLUMNS, stored_readings
-from gridkeep.streaming.common import batch_folder, read_batches, run_available
+from gridkeep.streaming.common import read_batches, run_available, write_batch_once
 
 RECORD_FIELDS = "`cups` STRING, `datetime` TIMESTAMP, `consumptionKWh` DOUBLE, `obtainMethod` STRING, `data_type` STRING, `run_id` STRING, `fetched_at` TIMESTAMP"
 ENVELOPE_SCHEMA = (
@@ -34,7 +34,7 @@ def unpack(envelopes: DataFrame) -> DataFrame:
 def store_stream(envelopes: DataFrame, store_root: str, checkpoint: str) -> None:
     """Consume envelopes; each micro-batch writes its records reduced to the latest fetch per row key."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored_readings(unpack(batch)).write.mode("overwrite").parquet(batch_folder(store_root, batch_id))
+        write_batch_once(stored_readings(unpack(batch)), store_root, batch_id)
 
     run_available(envelopes, handle, checkpoint)
 
