@@ -3,9 +3,12 @@
 Connecting to a gateway and reading BACnet points is site networking, so the
 run takes a ``poll`` function: ``poll(gateway: dict, points: pandas.DataFrame)
 -> (connected: bool, results: list of (read_ok, value))``, called once per
-gateway inside ``applyInPandas``.  Gateways are grouped per lane, so one lane's
-gateways are visited by one task at a time, bounding VPN sessions.  Any
-exception while connecting is a failed visit, never a failed run.
+gateway inside ``applyInPandas``.  Rows are first hash-partitioned on the lane
+into ``lanes`` partitions, which already satisfies the per-gateway grouping,
+so each task visits the gateways of its lanes one after another: at most
+``lanes`` VPN sessions are open at a time, and a task holds one gateway's
+points at a time.  Any exception while connecting is a failed visit, never a
+failed run.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from gridkeep.operators.polling import OUTCOME_SCHEMA, poll_log, poll_readings
 from gridkeep.session import ship_by_value
 
 
-def poll_gateways(work_list: DataFrame, poll: Callable, when: dt.datetime, building_names: DataFrame | None = None) -> DataFrame:
+def poll_gateways(work_list: DataFrame, poll: Callable, when: dt.datetime, building_names: DataFrame | None = None,
+                  lanes: int = 5) -> DataFrame:
     """Outcome rows for one polling run over a work list (lane, publicId, building_id, ..., points)."""
     stamp = pd.Timestamp(when)
     names = ["visit_id", "building_id", "building_name", "date", "connected", "seq", "device_name", "device_id",
@@ -51,7 +55,7 @@ def poll_gateways(work_list: DataFrame, poll: Callable, when: dt.datetime, build
         listed = listed.join(building_names, "building_id", "left")
     else:
         listed = listed.withColumn("building_name", F.lit(None).cast("string"))
-    return listed.groupBy("lane", "publicId").applyInPandas(visit, OUTCOME_SCHEMA)
+    return listed.repartition(lanes, "lane").groupBy("lane", "publicId").applyInPandas(visit, OUTCOME_SCHEMA)
 
 
 def sensor_poll(work_list: DataFrame, poll: Callable, when: dt.datetime, readings_path: str, logs_path: str,
