@@ -351,7 +351,7 @@ DAILY_CONSUMPTION_SQL = (
     "WITH "
     + _STORED_SQL
     + """
-SELECT cups, data_type, CAST(timezone('Europe/Madrid', datetime) AS DATE) AS day, sum(consumptionKWh) AS kwh,
+SELECT cups, data_type, CAST(timezone('Europe/Madrid', datetime) AS DATE) AS day, sum(consumptionKWh::DECIMAL(38,6))::DOUBLE AS kwh,
        count(*)::BIGINT AS readings, count(*) FILTER (WHERE obtainMethod = 'Estimada')::BIGINT AS estimated
 FROM stored GROUP BY ALL
 """

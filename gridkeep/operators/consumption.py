@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridkeep.functions.dates import MADRID, local_date
 from gridkeep.functions.ordinals import with_ordinal
+from gridkeep.functions.text import exact_sum
 from gridkeep.operators.store import latest_per_key
 
 # Reading step in seconds per data type.
@@ -71,7 +72,7 @@ def reading_corrections(landed: DataFrame) -> DataFrame:
 def daily_consumption(stored: DataFrame, zone: str = MADRID) -> DataFrame:
     """Energy, reading count and estimated readings per supply, type and local day."""
     return stored.groupBy("cups", "data_type", local_date("datetime", zone).alias("day")).agg(
-        F.sum("consumptionKWh").alias("kwh"),
+        exact_sum(F.col("consumptionKWh")).alias("kwh"),
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("obtainMethod") == "Estimada").alias("estimated"),
     )

@@ -77,7 +77,7 @@ def loss_rate(spark: SparkSession, root: str) -> DataFrame:
 
 # 15-minute sensor means --------------------------------------------------
 
-BUCKET_SCHEMA = "`building` STRING, `device` STRING, `bucket_start` TIMESTAMP, `n` BIGINT, `total` DOUBLE"
+BUCKET_SCHEMA = "`building` STRING, `device` STRING, `bucket_start` TIMESTAMP, `n` BIGINT, `total` DECIMAL(38,6)"
 
 
 def resample_stream(readings: DataFrame, root: str, checkpoint: str) -> None:
@@ -90,7 +90,7 @@ def resample_stream(readings: DataFrame, root: str, checkpoint: str) -> None:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sums = batch.groupBy("building", "device", quarter_hour().alias("bucket_start")).agg(
-            F.count("value_num").alias("n"), F.sum("value_num").alias("total")
+            F.count("value_num").alias("n"), F.sum(F.col("value_num").cast("decimal(38,6)")).alias("total")
         )
         write_batch_once(sums, root, batch_id)
 
@@ -102,5 +102,9 @@ def resampled(spark: SparkSession, root: str) -> DataFrame:
     rows = read_batches(spark, root, BUCKET_SCHEMA)
     agg = rows.groupBy("building", "device", "bucket_start").agg(F.sum("n").alias("n"), F.sum("total").alias("_t"))
     return agg.select(
-        "building", "device", "bucket_start", F.col("n").cast("bigint"), F.when(F.col("n") > 0, F.col("_t") / F.col("n")).alias("mean_value")
+        "building",
+        "device",
+        "bucket_start",
+        F.col("n").cast("bigint"),
+        F.when(F.col("n") > 0, F.col("_t").cast("double") / F.col("n")).alias("mean_value"),
     )
