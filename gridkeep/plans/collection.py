@@ -29,10 +29,12 @@ from gridkeep.operators import incremental as inc
 from gridkeep.operators import metering as met
 from gridkeep.operators import store
 from gridkeep.operators import weather as wx
-from gridkeep.operators.partitioned_store import upsert_store
+from gridkeep.operators.partitioned_store import read_store, upsert_store
 from gridkeep.tables import SCHEMAS
 
 CONSUMPTION_STORE_SCHEMA = SCHEMAS["consumption"] + ", `month` INT"
+LEDGER_STORE_SCHEMA = SCHEMAS["ledger"] + ", `year` INT"
+LEDGER_PARTITIONS = ["data_type", "year"]
 METERING_STORE_SCHEMA = SCHEMAS["metering"] + ", `month` INT"
 
 
@@ -52,6 +54,21 @@ def store_consumption(landed: DataFrame, root: str) -> int:
     return upsert_store(batch, root, CONSUMPTION_STORE_SCHEMA, ["data_type", "month"], reduce)
 
 
+def commit_ledger(changes: DataFrame, root: str) -> int:
+    """Replace whole ledger rows per chunk key, rewriting only the (data_type, year) partitions touched."""
+    batch = changes.select(*LEDGER_COLUMNS).withColumn("year", F.year("date_ini_block"))
+
+    def reduce(df: DataFrame) -> DataFrame:
+        return store.latest_per_key(df, inc.LEDGER_KEYS, ["_new"]).drop("_new")
+
+    return upsert_store(batch, root, LEDGER_STORE_SCHEMA, LEDGER_PARTITIONS, reduce)
+
+
+def read_ledger(spark: SparkSession, root: str) -> DataFrame | None:
+    current = read_store(spark, root, LEDGER_STORE_SCHEMA, LEDGER_PARTITIONS)
+    return None if current is None else current.select(*LEDGER_COLUMNS)
+
+
 def store_metering(landed: DataFrame, root: str) -> int:
     """Latest fetch per (frequency, device, datetime), committed per (frequency, month) partition."""
     cols = ["device", "frequency", "datetime", "value", "run_id", "fetched_at"]
@@ -112,16 +129,15 @@ def collect_consumption(
     """One collection run in 'last' or 'repair' mode; returns the committed ledger."""
     if mode not in ("last", "repair"):
         raise ValueError("mode must be 'last' or 'repair'")
-    committed = store.read_current(spark, folders.state)
+    committed = read_ledger(spark, folders.state)
     ledger = (committed if committed is not None else initial_ledger).select(*LEDGER_COLUMNS)
 
     validity = inc.supply_validity(supplies, today)
-    merged = inc.merge_ledger(ledger, inc.plan_chunks(validity, inc.READING_TYPES)).drop("is_new")
-    merged = merged.checkpoint(eager=True)
+    merged = inc.merge_ledger(ledger, inc.plan_chunks(validity, inc.READING_TYPES)).checkpoint(eager=True)
     if mode == "last":
-        picked = inc.select_last_chunks(merged, today + dt.timedelta(days=1))
+        picked = inc.select_last_chunks(merged.drop("is_new"), today + dt.timedelta(days=1))
     else:
-        picked = inc.select_repair_chunks(merged)
+        picked = inc.select_repair_chunks(merged.drop("is_new"))
 
     landed = _land(fetch(picked), f"{folders.landed}/run={run_id}")
     store_consumption(landed, folders.readings)
@@ -130,9 +146,12 @@ def collect_consumption(
     updated = picked.join(counts, inc.LEDGER_KEYS, "left").withColumn("values", F.coalesce("_n", F.lit(0)).cast("int"))
     if mode == "repair":
         updated = updated.withColumn("retries", (F.col("retries") - 1).cast("int"))
-    new_ledger = store.upsert_state(merged, updated.select(*LEDGER_COLUMNS), inc.LEDGER_KEYS)
-    store.write_version(new_ledger, folders.state)
-    return store.read_current(spark, folders.state, SCHEMAS["ledger"])
+    updated = updated.select(*LEDGER_COLUMNS)
+    # The first commit holds the whole ledger; later ones only new and refetched chunks.
+    base = merged if committed is None else merged.where("is_new")
+    changes = base.select(*LEDGER_COLUMNS).join(updated.select(*inc.LEDGER_KEYS), inc.LEDGER_KEYS, "left_anti").unionByName(updated)
+    commit_ledger(changes, folders.state)
+    return read_ledger(spark, folders.state)
 
 
 # Metering ------------------------------------------------------------------
@@ -233,11 +252,11 @@ def collect_max_power(
     normalized (epoch seconds, periods without a time removed), stored under
     cups~timestamp, and the ledger is committed last.
     """
-    committed = store.read_current(spark, folders.state)
+    committed = read_ledger(spark, folders.state)
     ledger = (committed if committed is not None else initial_ledger).select(*LEDGER_COLUMNS)
     validity = inc.supply_validity(supplies, today)
-    merged = inc.merge_ledger(ledger, inc.plan_chunks(validity, ("max_power",))).drop("is_new").checkpoint(eager=True)
-    picked = inc.select_repair_chunks(merged.where(F.col("data_type") == "max_power"))
+    merged = inc.merge_ledger(ledger, inc.plan_chunks(validity, ("max_power",))).checkpoint(eager=True)
+    picked = inc.select_repair_chunks(merged.drop("is_new").where(F.col("data_type") == "max_power"))
     landed = _land(fetch(picked), f"{folders.landed}/run={run_id}")
     normalized = cons.normalize_max_power(landed.drop(*inc.LEDGER_KEYS[2:]), periods)
     keyed = normalized.withColumn("row_key", F.concat_ws("~", "cups", F.col("timestamp").cast("string")))
@@ -249,5 +268,7 @@ def collect_max_power(
         *[F.coalesce("_n", F.lit(0)).cast("int").alias("values") if c == "values" else
           ((F.col("retries") - 1).cast("int").alias("retries") if c == "retries" else F.col(c)) for c in LEDGER_COLUMNS]
     )
-    store.write_version(store.upsert_state(merged, updated, inc.LEDGER_KEYS), folders.state)
+    base = merged if committed is None else merged.where("is_new")
+    changes = base.select(*LEDGER_COLUMNS).join(updated.select(*inc.LEDGER_KEYS), inc.LEDGER_KEYS, "left_anti").unionByName(updated)
+    commit_ledger(changes, folders.state)
     return store.read_current(spark, folders.readings)
