@@ -36,3 +36,9 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: str, header: bool =
 def read_work_list(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Headerless tab-separated lines with positional fields."""
     return spark.read.schema(schema).option("sep", "\t").option("header", "false").option("quote", "\u0000").csv(path)
+
+
+def write_work_list(df: DataFrame, columns: list[str], path: str) -> None:
+    """Selected columns as headerless tab-separated lines (account or position ids, never secrets)."""
+    line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
+    df.select(line.alias("value")).write.text(path)

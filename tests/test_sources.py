@@ -79,3 +79,22 @@ def test_paged_source_reads_every_page_once(spark):
     df = read_paged(spark, page, "`num_cas` STRING, `extra` MAP<STRING, STRING>", limit=10, lanes=3, name="test_pages")
     got = sorted(r.num_cas for r in df.collect())
     assert got == [d["num_cas"] for d in data]
+
+
+def test_work_list_written_and_read_back(spark, tmp_path):
+    from gridkeep.sources.delimited import write_work_list
+
+    df = spark.createDataFrame([("n1", "ES1", "x"), ("n2", None, "y")], "`nif` STRING, `cups` STRING, `secret` STRING")
+    path = str(tmp_path / "work")
+    write_work_list(df, ["nif", "cups"], path)
+    rows = sorted(tuple(r) for r in read_work_list(spark, path, "`nif` STRING, `cups` STRING").collect())
+    assert rows == [("n1", "ES1"), ("n2", None)]
+
+
+def test_key_range_limit_and_reverse(spark):
+    from gridkeep.operators.readings import scan_key_range
+
+    df = spark.createDataFrame([(f"B~d~{i}", str(i), None, None, None) for i in range(10)],
+                               "`row_key` STRING, `value` STRING, `type` STRING, `description` STRING, `object_id` INT")
+    got = [r.row_key for r in scan_key_range(df, prefix="B~d~", columns=("row_key",), limit=3, reverse=True).collect()]
+    assert got == ["B~d~9", "B~d~8", "B~d~7"]
