@@ -76,3 +76,35 @@ def test_cells_round_trip(spark):
     )
     back = store.cells_to_records(cells, ["x", "y"])
     assert sorted(map(tuple, back.collect())) == [("k1", "a", None), ("k2", None, "y")]
+
+
+def _rows(df):
+    return sorted(tuple(str(v) for v in r) for r in df.collect())
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf_dir):
+    from gridkeep.jobs import consumption, reports
+
+    jobs = [consumption.daily_consumption, consumption.sort_series, consumption.series_gaps, reports.failure_ranking]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([_rows(job(spark, sf_dir)) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
+
+
+def test_unpacking_envelopes_gives_back_the_records(spark, sf_dir):
+    from gridkeep.operators.envelopes import consumption_envelopes
+    from gridkeep.streaming.store_raw import unpack
+    from gridkeep.tables import read_table
+
+    landed = read_table(spark, sf_dir, "consumption")
+    env = consumption_envelopes(landed, "ns")
+    assert env.where("n_records > 1000 OR n_records < 1").count() == 0
+    assert _rows(unpack(env).select(*landed.columns)) == _rows(landed)
+    keys = env.selectExpr("explode(row_keys) AS k").count()
+    assert keys == landed.count()
