@@ -85,10 +85,17 @@ SUPPLY_VALIDITY_SQL = "WITH " + _VALIDITY_SQL + " SELECT * FROM v"
 
 
 def validate_supplies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate listings and set invalid rows aside in a quarantine table with their reason."""
-    checked = inc.validate_supplies(_supplies(spark, tables_dir))
-    quarantine = scratch_path(spark, "supplies_quarantine")
-    checked.where(~F.col("valid")).write.parquet(quarantine)
+    """Validate listings, set invalid rows aside in a quarantine table with their reason, plan only valid rows."""
+    supplies = _supplies(spark, tables_dir)
+    checked = inc.validate_supplies(supplies)
+    root = scratch_path(spark, "supplies_validation")
+    checked.where(~F.col("valid")).write.parquet(f"{root}/quarantine")
+    valid = supplies.join(
+        checked.where("valid").select("cups", "nif", "validDateFrom", "validDateTo").distinct(),
+        ["cups", "nif", "validDateFrom", "validDateTo"],
+        "left_semi",
+    )
+    inc.plan_chunks(inc.supply_validity(valid, TODAY)).write.parquet(f"{root}/plan")
     return checked
 
 
@@ -291,7 +298,7 @@ def consumption_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     store_consumption(landed, root)
     store_consumption(read_store(spark, root, CONSUMPTION_STORE_SCHEMA, ["data_type", "month"]).drop("month"), root)
     stored = read_store(spark, root, CONSUMPTION_STORE_SCHEMA, ["data_type", "month"])
-    return cons.stored_readings(stored).select(*cons.STORED_COLUMNS)
+    return stored.withColumn("timestamp", F.unix_seconds("datetime")).select(*cons.STORED_COLUMNS)
 
 
 CONSUMPTION_STORE_SQL = (

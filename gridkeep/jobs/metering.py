@@ -129,11 +129,10 @@ def metering_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "metering_store")
     metering = _metering(spark, tables_dir)
     store_metering(metering, root)
-    store_metering(read_store(spark, root, METERING_STORE_SCHEMA, ["frequency", "month"]).drop("month"), root)
+    store_metering(read_store(spark, root, METERING_STORE_SCHEMA, ["frequency", "month"]).select(
+        "device", "frequency", "datetime", "value", "run_id", "fetched_at"), root)
     stored = read_store(spark, root, METERING_STORE_SCHEMA, ["frequency", "month"])
-    return met.metering_store(stored.drop("month")).select(
-        "frequency", "row_key", "device", "measurement_start", "measurement_end", "value"
-    )
+    return stored.select("frequency", "row_key", "device", "measurement_start", "measurement_end", "value")
 
 
 METERING_STORE_SQL = """

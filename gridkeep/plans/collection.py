@@ -32,10 +32,12 @@ from gridkeep.operators import weather as wx
 from gridkeep.operators.partitioned_store import read_store, upsert_store
 from gridkeep.tables import SCHEMAS
 
-CONSUMPTION_STORE_SCHEMA = SCHEMAS["consumption"] + ", `month` INT"
+CONSUMPTION_STORE_SCHEMA = "`row_key` STRING, " + SCHEMAS["consumption"] + ", `month` INT"
 LEDGER_STORE_SCHEMA = SCHEMAS["ledger"] + ", `year` INT"
 LEDGER_PARTITIONS = ["data_type", "year"]
-METERING_STORE_SCHEMA = SCHEMAS["metering"] + ", `month` INT"
+METERING_STORE_SCHEMA = (
+    "`row_key` STRING, `measurement_start` BIGINT, `measurement_end` BIGINT, " + SCHEMAS["metering"] + ", `month` INT"
+)
 
 
 def month_key(ts: str = "datetime") -> F.Column:
@@ -44,12 +46,12 @@ def month_key(ts: str = "datetime") -> F.Column:
 
 
 def store_consumption(landed: DataFrame, root: str) -> int:
-    """Latest fetch per (cups, datetime), committed per (data_type, month) partition."""
+    """Latest fetch per (cups, datetime) under row key cups~timestamp, committed per (data_type, month) partition."""
     cols = ["cups", "datetime", "consumptionKWh", "obtainMethod", "data_type", "run_id", "fetched_at"]
-    batch = landed.select(*cols).withColumn("month", month_key())
+    batch = cons.stored_readings(landed.select(*cols)).select("row_key", *cols).withColumn("month", month_key())
 
     def reduce(df: DataFrame) -> DataFrame:
-        return cons.stored_readings(df).select(*cols).withColumn("month", month_key())
+        return cons.stored_readings(df.select(*cols)).select("row_key", *cols).withColumn("month", month_key())
 
     return upsert_store(batch, root, CONSUMPTION_STORE_SCHEMA, ["data_type", "month"], reduce)
 
@@ -70,12 +72,13 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def store_metering(landed: DataFrame, root: str) -> int:
-    """Latest fetch per (frequency, device, datetime), committed per (frequency, month) partition."""
+    """Latest fetch per (frequency, device, datetime) under row key device~measurement_start, per (frequency, month)."""
     cols = ["device", "frequency", "datetime", "value", "run_id", "fetched_at"]
-    batch = landed.select(*cols).withColumn("month", month_key())
+    keyed = ["row_key", "measurement_start", "measurement_end", *cols]
+    batch = met.metering_store(landed.select(*cols)).select(*keyed).withColumn("month", month_key())
 
     def reduce(df: DataFrame) -> DataFrame:
-        return met.metering_store(df).select(*cols).withColumn("month", month_key())
+        return met.metering_store(df.select(*cols)).select(*keyed).withColumn("month", month_key())
 
     return upsert_store(batch, root, METERING_STORE_SCHEMA, ["frequency", "month"], reduce)
 
