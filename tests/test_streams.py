@@ -44,3 +44,15 @@ def test_store_raw_converges_under_repeats_and_disorder(spark, tmp_path):
         store_raw.store_stream(read_json_stream(spark, landing, schema), deltas, ckpt)
     rows = store_raw.stored(spark, deltas).collect()
     assert [(r.row_key, r.consumptionKWh) for r in rows] == [(f"c~{int(t.replace(tzinfo=dt.timezone.utc).timestamp())}", 5.0)]
+
+
+def test_replayed_batch_adds_nothing(spark, tmp_path):
+    from gridkeep.streaming.common import read_batches, write_batch_once
+
+    root = str(tmp_path / "sink")
+    first = spark.createDataFrame([("a", 1)], "`k` STRING, `n` INT")
+    write_batch_once(first, root, 0)
+    write_batch_once(spark.createDataFrame([("a", 1), ("b", 2)], "`k` STRING, `n` INT"), root, 0)
+    write_batch_once(spark.createDataFrame([("c", 3)], "`k` STRING, `n` INT"), root, 1)
+    rows = sorted(tuple(r) for r in read_batches(spark, root, "`k` STRING, `n` INT").collect())
+    assert rows == [("a", 1, 0), ("c", 3, 1)]
