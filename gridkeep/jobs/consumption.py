@@ -466,3 +466,21 @@ SELECT cups, data_type, count(*)::BIGINT AS chunks, count(*) FILTER (WHERE compl
 FROM cov GROUP BY ALL
 """
 )
+
+
+def consumption_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly data quality per supply: how many stored readings are estimated, missing or negative."""
+    return cons.consumption_quality(_stored(spark, tables_dir))
+
+
+CONSUMPTION_QUALITY_SQL = (
+    "WITH "
+    + _STORED_SQL
+    + """
+SELECT cups, data_type, CAST(date_trunc('month', timezone('Europe/Madrid', datetime)) AS DATE) AS month,
+       count(*)::BIGINT AS readings, count(*) FILTER (WHERE obtainMethod = 'Estimada')::BIGINT AS estimated,
+       count(*) FILTER (WHERE consumptionKWh IS NULL)::BIGINT AS missing_values,
+       count(*) FILTER (WHERE consumptionKWh < 0)::BIGINT AS negative_values
+FROM stored GROUP BY ALL
+"""
+)

@@ -210,3 +210,17 @@ FROM metering GROUP BY run_id
 def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and series, time-stamped gather, store and harmonize messages."""
     return met.run_log(_metering(spark, tables_dir))
+
+
+def daily_metering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily totals of the second provider's hourly readings per device, from the latest fetch of each hour."""
+    return met.daily_metering(met.metering_store(_metering(spark, tables_dir)))
+
+
+DAILY_METERING_SQL = """
+WITH s AS (SELECT device, datetime, arg_max_null(value, (fetched_at, run_id)) AS value FROM metering
+           WHERE frequency = 'hourly' GROUP BY device, datetime)
+SELECT device, CAST(datetime AS DATE) AS day, sum(value::DECIMAL(38,6))::DOUBLE AS value, count(*)::BIGINT AS readings,
+       count(value)::BIGINT AS with_value
+FROM s GROUP BY ALL
+"""

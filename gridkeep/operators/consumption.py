@@ -124,3 +124,15 @@ def normalize_max_power(records: DataFrame, periods: int = 6) -> DataFrame:
         out.append(F.when(present, t).alias(f"datetime_period_{n}"))
         out.append(F.when(present, F.col(f"maxPower_period_{n}")).alias(f"maxPower_period_{n}"))
     return records.select(*out)
+
+
+def consumption_quality(stored: DataFrame, zone: str = MADRID) -> DataFrame:
+    """Per supply, type and local month: stored readings, estimated ones, missing values and negative values."""
+    month = F.date_trunc("month", F.from_utc_timestamp("datetime", zone)).cast("date")
+    v = F.col("consumptionKWh")
+    return stored.groupBy("cups", "data_type", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("obtainMethod") == "Estimada").alias("estimated"),
+        F.count_if(v.isNull()).alias("missing_values"),
+        F.count_if(v < 0).alias("negative_values"),
+    )
