@@ -144,3 +144,15 @@ def test_metering_rerun_keeps_cursors(spark, tmp_path):
     assert got["daily"] == (None, None, None, "can't find data")
     two = col.collect_metering(spark, m.select("device"), cursors, f, T(2023, 12, 20), folders, "r2")
     assert sorted(map(tuple, one.drop("updated").collect())) == sorted(map(tuple, two.drop("updated").collect()))
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    import os
+
+    from gridkeep.cli import main
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = str(tmp_path / "loss")
+    assert main(["reports.daily_loss_rate", tables, out]) == 0
+    assert spark.read.parquet(out).columns == ["building_name", "day", "label", "polls", "failed", "loss_rate"]
+    assert main(["bad"]) == 2
