@@ -49,7 +49,7 @@ def publish_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each envelope to the store and harmonize topics, partitioned by topic."""
     messages = env.publish_fanout(_envelopes(spark, tables_dir), TOPICS, MESSAGE_KEY)
     path = scratch_path(spark, "topics")
-    messages.write.partitionBy("topic").parquet(path)
+    env.write_topics(messages, path)
     return spark.read.schema("`message_key` STRING, `n_records` INT, `value` STRING, `topic` STRING").parquet(path).select(
         "topic", "message_key", "n_records"
     )

@@ -76,3 +76,26 @@ def publish_fanout(envelopes: DataFrame, topics: Sequence[str], key_cols: Sequen
         "n_records",
         body.alias("value"),
     )
+
+
+def write_topics(messages: DataFrame, path: str | None = None, kafka_servers: str | None = None) -> None:
+    """Deliver fanned-out messages: to a folder partitioned by topic, or to Kafka where its connector is installed.
+
+    A failed write raises, so callers commit state only after delivery.
+    """
+    if kafka_servers is None:
+        if path is None:
+            raise ValueError("give a folder or Kafka servers")
+        messages.write.partitionBy("topic").parquet(path)
+        return
+    try:
+        (
+            messages.select("topic", F.col("message_key").alias("key"), "value")
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", kafka_servers)
+            .save()
+        )
+    except Exception as exc:
+        if "kafka" in str(exc).lower() and ("find data source" in str(exc).lower() or "not found" in str(exc).lower()):
+            raise RuntimeError("the Kafka connector is not installed; publish to a folder instead") from exc
+        raise

@@ -53,7 +53,7 @@ def store_consumption(landed: DataFrame, root: str) -> int:
     def reduce(df: DataFrame) -> DataFrame:
         return cons.stored_readings(df.select(*cols)).select("row_key", *cols).withColumn("month", month_key())
 
-    return upsert_store(batch, root, CONSUMPTION_STORE_SCHEMA, ["data_type", "month"], reduce)
+    return upsert_store(batch, root, CONSUMPTION_STORE_SCHEMA, ["data_type", "month"], reduce, sort_by=["row_key"])
 
 
 def commit_ledger(changes: DataFrame, root: str) -> int:
@@ -63,7 +63,7 @@ def commit_ledger(changes: DataFrame, root: str) -> int:
     def reduce(df: DataFrame) -> DataFrame:
         return store.latest_per_key(df, inc.LEDGER_KEYS, ["_new"]).drop("_new")
 
-    return upsert_store(batch, root, LEDGER_STORE_SCHEMA, LEDGER_PARTITIONS, reduce)
+    return upsert_store(batch, root, LEDGER_STORE_SCHEMA, LEDGER_PARTITIONS, reduce, sort_by=["cups", "chunk_key"])
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame | None:
@@ -80,7 +80,7 @@ def store_metering(landed: DataFrame, root: str) -> int:
     def reduce(df: DataFrame) -> DataFrame:
         return met.metering_store(df.select(*cols)).select(*keyed).withColumn("month", month_key())
 
-    return upsert_store(batch, root, METERING_STORE_SCHEMA, ["frequency", "month"], reduce)
+    return upsert_store(batch, root, METERING_STORE_SCHEMA, ["frequency", "month"], reduce, sort_by=["row_key"])
 
 LEDGER_COLUMNS = ["cups", "data_type", "chunk_key", "date_ini_block", "date_end_block", "values", "total", "retries", "planned_run"]
 CURSOR_COLUMNS = ["device", "frequency", "date_from", "date_to", "updated", "error_log", "error_data"]

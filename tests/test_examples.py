@@ -214,3 +214,11 @@ def test_corrections_and_latest_reading(spark):
     assert stored == {"c": None, "d": 2.0}
     fixes = cons.reading_corrections(df).collect()
     assert [(r.cups, r.first_value, r.latest_value, r.fetches) for r in fixes] == [("c", 1.0, None, 2)]
+
+
+def test_kafka_delivery_needs_its_connector(spark):
+    import pytest
+
+    msgs = spark.createDataFrame([("t", "k", 1, "{}")], "`topic` STRING, `message_key` STRING, `n_records` INT, `value` STRING")
+    with pytest.raises(RuntimeError, match="Kafka connector"):
+        env.write_topics(msgs, kafka_servers="localhost:1")
