@@ -39,10 +39,52 @@ def store_stream(envelopes: DataFrame, store_root: str, checkpoint: str) -> None
     run_available(envelopes, handle, checkpoint)
 
 
-def stored(spark: SparkSession, store_root: str) -> DataFrame:
-    """The stored table: latest fetch per (cups, datetime) over all batch deltas."""
+_RECORD_COLS = ["cups", "datetime", "consumptionKWh", "obtainMethod", "data_type", "run_id", "fetched_at"]
+
+
+def _current_records(spark: SparkSession, store_root: str) -> DataFrame | None:
+    """Base (if compacted) plus the deltas of later batches, as landed-record columns."""
+    from gridkeep.operators import store
+
+    base = store.read_current(spark, f"{store_root}/_base")
+    upto = -1
+    if base is not None:
+        upto = int(base.agg(F.max("upto_batch")).first()[0])
     deltas = read_batches(spark, store_root, DELTA_SCHEMA)
-    if deltas is None:
+    parts = []
+    if base is not None:
+        parts.append(base.select(*_RECORD_COLS))
+    if deltas is not None:
+        parts.append(deltas.where(F.col("batch") > upto).select(*_RECORD_COLS))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def stored(spark: SparkSession, store_root: str) -> DataFrame:
+    """The stored table: latest fetch per (cups, datetime) over the base and all later batch deltas."""
+    records = _current_records(spark, store_root)
+    if records is None:
         return spark.createDataFrame([], DELTA_SCHEMA).select(*STORED_COLUMNS)
-    records = deltas.select("cups", "datetime", "consumptionKWh", "obtainMethod", "data_type", "run_id", "fetched_at")
     return stored_readings(records).select(*STORED_COLUMNS)
+
+
+def compact(spark: SparkSession, store_root: str) -> None:
+    """Fold the base and every committed delta into a new base version.
+
+    Readers then read one base plus the deltas of later batches, so read
+    cost stops growing with the number of micro-batches.  Deltas are kept
+    (nothing is deleted); the base records up to which batch it covers.
+    """
+    from gridkeep.operators import store
+
+    deltas = read_batches(spark, store_root, DELTA_SCHEMA)
+    records = _current_records(spark, store_root)
+    if deltas is None or records is None:
+        return
+    upto = int(deltas.agg(F.max("batch")).first()[0])
+    merged = stored_readings(records).select(*_RECORD_COLS).withColumn("upto_batch", F.lit(upto))
+    store.write_version(merged, f"{store_root}/_base")

@@ -56,3 +56,24 @@ def test_replayed_batch_adds_nothing(spark, tmp_path):
     write_batch_once(spark.createDataFrame([("c", 3)], "`k` STRING, `n` INT"), root, 1)
     rows = sorted(tuple(r) for r in read_batches(spark, root, "`k` STRING, `n` INT").collect())
     assert rows == [("a", 1, 0), ("c", 3, 1)]
+
+
+def test_compaction_keeps_the_stored_table(spark, tmp_path):
+    t = dt.datetime(2023, 1, 1)
+    schema = store_raw.ENVELOPE_SCHEMA
+
+    def envelope(v, day, run):
+        rec = {"cups": "c", "datetime": t, "consumptionKWh": v, "obtainMethod": "Real", "data_type": "data_1h",
+               "run_id": run, "fetched_at": t + dt.timedelta(days=day)}
+        return {"run_id": run, "cups": "c", "data_type": "data_1h", "message_part": "1/1", "n_records": 1,
+                "row_keys": ["c~1"], "data": [rec]}
+
+    landing, deltas, ckpt = str(tmp_path / "env"), str(tmp_path / "store"), str(tmp_path / "ckpt")
+    spark.createDataFrame([envelope(1.0, 1, "r1")], schema).write.json(landing, mode="append")
+    store_raw.store_stream(read_json_stream(spark, landing, schema), deltas, ckpt)
+    store_raw.compact(spark, deltas)
+    spark.createDataFrame([envelope(7.0, 3, "r3"), envelope(5.0, 2, "r2")], schema).write.json(landing, mode="append")
+    store_raw.store_stream(read_json_stream(spark, landing, schema), deltas, ckpt)
+    assert [r.consumptionKWh for r in store_raw.stored(spark, deltas).collect()] == [7.0]
+    store_raw.compact(spark, deltas)
+    assert [r.consumptionKWh for r in store_raw.stored(spark, deltas).collect()] == [7.0]
