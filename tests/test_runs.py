@@ -156,3 +156,21 @@ def test_command_line_runs_a_job(spark, tmp_path):
     assert main(["reports.daily_loss_rate", tables, out]) == 0
     assert spark.read.parquet(out).columns == ["building_name", "day", "label", "polls", "failed", "loss_rate"]
     assert main(["bad"]) == 2
+
+
+def test_as_of_read_hides_later_writes(spark):
+    m = spark.createDataFrame([
+        ("d", "hourly", T(2023, 1, 1), 1.0, "r1", T(2023, 1, 2)),
+        ("d", "hourly", T(2023, 1, 1), 2.0, "r2", T(2023, 5, 2)),
+        ("d", "hourly", T(2023, 1, 1), 3.0, "r3", T(2023, 7, 2)),
+        ("d", "hourly", T(2023, 2, 1), None, "r2", T(2023, 5, 2)),
+    ], SCHEMAS["metering"])
+    got = {r.datetime: (r.value, r.version) for r in met.scan_as_of(m, T(2023, 6, 1)).collect()}
+    assert got == {T(2023, 1, 1): (2.0, T(2023, 5, 2)), T(2023, 2, 1): (None, T(2023, 5, 2))}
+
+
+def test_cursor_advance_never_shrinks(spark):
+    cursors = spark.createDataFrame([("d", "hourly", T(2022, 1, 1), T(2023, 12, 1), T(2023, 12, 1), None, None)], SCHEMAS["cursors"])
+    fetched = spark.createDataFrame([("d", "hourly", T(2023, 6, 1), 1.0, "r", T(2023, 6, 2))], SCHEMAS["metering"])
+    row = met.advance_cursors(cursors, fetched).collect()[0]
+    assert (row.date_from, row.date_to) == (T(2022, 1, 1), T(2023, 12, 1))
