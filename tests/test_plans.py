@@ -30,3 +30,8 @@ def test_column_pruning_on_nested_scan(spark, sf_dir):
 def test_no_python_in_hot_paths(spark, sf_dir, job):
     plan = _plan(job(spark, sf_dir))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("job", [consumption.sort_series, consumption.series_gaps, consumption.assign_batches])
+def test_grouped_ordinals_never_funnel_into_one_partition(spark, sf_dir, job):
+    assert "SinglePartition" not in _plan(job(spark, sf_dir))
