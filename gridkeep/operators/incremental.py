@@ -299,3 +299,18 @@ def supply_completeness(coverage: DataFrame) -> DataFrame:
         F.sum("landed").cast("bigint").alias("landed"),
         F.sum("missing").cast("bigint").alias("missing"),
     )
+
+
+def request_details(chunks: DataFrame, supplies: DataFrame, size: int = 4) -> DataFrame:
+    """Chunks with what a provider call needs: distributor, point type, measurement code and batch key.
+
+    Every chunk is kept (a chunk whose supply is no longer listed gets NULL
+    details); the batch key comes from the listing with the smallest nif, so
+    each request belongs to exactly one account batch.
+    """
+    details = build_requests(chunks.select(*LEDGER_KEYS, "date_ini_block", "date_end_block"), supplies).drop(
+        "start_date", "end_date"
+    )
+    first_nif = supplies.groupBy("cups").agg(F.min("nif").alias("nif"))
+    batches = assign_batches(supplies, size).join(first_nif, ["nif", "cups"], "inner").select("cups", "batch_key")
+    return chunks.join(details, LEDGER_KEYS, "left").join(batches, "cups", "left")

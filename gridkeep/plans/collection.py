@@ -109,6 +109,18 @@ class StateFolders:
         return f"{self.root}/counters"
 
 
+def _as_records(landed: DataFrame, run_id: str, fetched_at: dt.datetime) -> DataFrame:
+    """Records of a landed fetch: status rows of per-request fetchers dropped, run id and fetch time filled in."""
+    out = landed
+    if "_status" in out.columns:
+        out = out.where(F.col("_status").isNull()).drop("_status", "_records", "_error")
+    if "run_id" not in out.columns:
+        out = out.withColumn("run_id", F.lit(run_id))
+    if "fetched_at" not in out.columns:
+        out = out.withColumn("fetched_at", F.lit(fetched_at))
+    return out
+
+
 def _land(records: DataFrame, path: str) -> DataFrame:
     """Write fetched records once, in a fresh attempt folder, and read them back."""
     attempt_path = f"{path}/attempt={store.new_attempt()}"
@@ -128,8 +140,17 @@ def collect_consumption(
     today: dt.date,
     folders: StateFolders,
     run_id: str,
+    fetched_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """One collection run in 'last' or 'repair' mode; returns the committed ledger."""
+    """One collection run in 'last' or 'repair' mode; returns the committed ledger.
+
+    ``fetch`` receives one row per chunk to fetch: the ledger fields plus
+    ``distributor_code``, ``measurement_type``, ``point_type`` and the
+    account ``batch_key`` (see ``incremental.request_details``).  Records
+    without their own ``run_id`` / ``fetched_at`` get ``run_id`` and
+    ``fetched_at`` (default: midnight of ``today``); status rows of a
+    per-request fetcher are kept in the landed folder but not stored.
+    """
     if mode not in ("last", "repair"):
         raise ValueError("mode must be 'last' or 'repair'")
     committed = read_ledger(spark, folders.state)
@@ -142,7 +163,9 @@ def collect_consumption(
     else:
         picked = inc.select_repair_chunks(merged.drop("is_new"))
 
-    landed = _land(fetch(picked), f"{folders.landed}/run={run_id}")
+    requests = inc.request_details(picked, supplies)
+    stamp = fetched_at or dt.datetime.combine(today, dt.time())
+    landed = _as_records(_land(fetch(requests), f"{folders.landed}/run={run_id}"), run_id, stamp)
     store_consumption(landed, folders.readings)
 
     counts = landed.groupBy(*inc.LEDGER_KEYS).agg(F.count_distinct("datetime").alias("_n"))
