@@ -222,3 +222,12 @@ def test_kafka_delivery_needs_its_connector(spark):
     msgs = spark.createDataFrame([("t", "k", 1, "{}")], "`topic` STRING, `message_key` STRING, `n_records` INT, `value` STRING")
     with pytest.raises(RuntimeError, match="Kafka connector"):
         env.write_topics(msgs, kafka_servers="localhost:1")
+
+
+def test_request_details_keep_unlisted_chunks(spark):
+    s = _supplies(spark, [("a", "0021", 5, "2021/01/01", None, "n2", None), ("a", "0031", 3, "2021/01/01", None, "n1", None)])
+    chunks = spark.createDataFrame(
+        [("a", "data_15m", "k1", D(2021, 1, 1), D(2021, 1, 16), 0, 1536, 6, 0),
+         ("z", "data_1h", "k2", D(2021, 1, 1), D(2021, 3, 1), 0, 1440, 6, 0)], LEDGER)
+    got = {r.cups: (r.distributor_code, r.point_type, r.measurement_type, r.batch_key) for r in inc.request_details(chunks, s).collect()}
+    assert got == {"a": ("0031", "3", "1", "n1~0"), "z": (None, None, None, None)}
