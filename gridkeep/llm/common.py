@@ -49,9 +49,8 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[pa.DictionaryArra
     ``lower`` maps A-Z to a-z and leaves other letters alone.  Null texts have no words.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if lower:
-        texts = pc.ascii_lower(texts)
-    pieces = pc.split_pattern(pc.replace_substring_regex(texts, r"[\t-\r]", " "), " ")
+    texts = pc.replace_substring_regex(texts, r"[\t-\r]", " ")
+    pieces = pc.split_pattern(pc.ascii_lower(texts) if lower else texts, " ")
     flat = pieces.flatten()
     offsets = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
     full = pc.greater(pc.binary_length(flat), 0)
@@ -75,7 +74,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def slices(batch: pa.RecordBatch, max_bytes: int = 4 << 20):
-    """The batch in runs of rows of about ``max_bytes`` each, so that work on long texts stays within bounds."""
+    """The batch in runs of rows of about ``max_bytes`` each, so that work on long texts stays within bounds.
+
+    Rows are copied: some Arrow kernels misread arrays that begin inside a shared buffer.
+    """
     rows = max(1, int(len(batch) * max_bytes / max(1, batch.nbytes)))
     for at in range(0, len(batch), rows):
-        yield batch.slice(at, rows)
+        yield batch.take(pa.array(np.arange(at, min(at + rows, len(batch)))))
