@@ -38,6 +38,18 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def text_hash(column: Column | str = "text") -> Column:
+    """Tells rows with the same ``doc_id`` apart by their texts."""
+    return F.coalesce(F.xxhash64(column), F.lit(0))
+
+
+def rows_of(docs: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``docs`` whose id and text hash are in ``chosen`` (doc_id, text_hash); an inner join adds its columns."""
+    chosen = chosen.select(*(F.col(c).alias(f"_chosen_{c}") for c in chosen.columns))
+    same = docs["doc_id"].eqNullSafe(F.col("_chosen_doc_id")) & (text_hash(docs["text"]) == F.col("_chosen_text_hash"))
+    return docs.join(chosen, same, how)
+
+
 def crc32_text(column: Column) -> Column:
     """Unsigned CRC-32 of the text's UTF-8 bytes."""
     return F.crc32(F.encode(column, "UTF-8"))

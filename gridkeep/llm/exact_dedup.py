@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridkeep.llm.common import WORD_BREAKS, read_documents, text_or_empty
+from gridkeep.llm.common import WORD_BREAKS, read_documents, rows_of, staged, text_hash, text_or_empty
 
 #: Salted groups per text; a hot text's copies meet in as many tasks before their winners meet.
 SALTS = 16
@@ -48,7 +48,7 @@ def exact_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
     Of equal texts the one with the most characters stays, then the smallest ``doc_id``.  Null texts are empty
     texts.  Rows without a ``doc_id`` lose to any other and have a null ``keep_id`` only among themselves.  Rows
-    repeated with the same ``doc_id`` and text are all marked as kept; ``keep_one`` leaves one of them.  An empty
+    repeated with the same ``doc_id`` and text are all marked as kept; ``drop_copies`` leaves one of them.  An empty
     table gives an empty result; other columns of ``docs`` are ignored.
     """
     text = normalised_text()
@@ -58,6 +58,7 @@ def exact_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
         text.alias("content"),
         F.sha2(text, 256).alias("text_sha256"),
         F.xxhash64(text).alias("second_hash"),
+        text_hash().alias("text_hash"),
     )
     salted = (
         keyed.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
@@ -69,19 +70,30 @@ def exact_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
         .agg(F.max("best").alias("best"), F.sum("n").alias("group_size"))
         .select("text_sha256", "second_hash", _ranked_id(F.col("best")).alias("keep_id"), "group_size", "best")
     )
-    rows = keyed.select("doc_id", "n_chars", "text_sha256", "second_hash")
+    rows = keyed.select("doc_id", "n_chars", "text_sha256", "second_hash", "text_hash")
     return rows.join(winners, ["text_sha256", "second_hash"]).select(
         "doc_id",
         "keep_id",
         "group_size",
         (_rank(F.col("n_chars"), F.col("doc_id")) == F.col("best")).alias("kept"),
         "text_sha256",
+        "text_hash",
     )
 
 
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of equal texts, all columns unchanged."""
+    kept = staged(exact_groups(docs).where("kept").select("doc_id", "text_hash", "text_sha256"), "exact-kept")
+    out = rows_of(docs, kept)
+    if kept.groupBy("text_sha256").count().where("count > 1").head(1):  # rows repeated with their id
+        content = "_content"
+        out = out.withColumn(content, normalised_text()).dropDuplicates([content]).drop(content)
+    return out
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays, and how many copies there are."""
-    return exact_groups(read_documents(spark, tables_dir))
+    return exact_groups(read_documents(spark, tables_dir)).drop("text_hash")
 
 
 EXACT_DUPLICATES_SQL = r"""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridkeep.functions.ordinals import with_ordinal
-from gridkeep.llm.common import WORD, read_documents, staged, text_or_empty
+from gridkeep.llm.common import WORD, read_documents, rows_of, staged, text_hash, text_or_empty
 
 #: Weights of the sources in code point order, repeating.
 WEIGHTS = (3, 1, 2)
@@ -122,24 +122,38 @@ def mix(
     last.  Equal rows count one by one.  A source whose lengths cannot sum to its target stays just below it.
     Reruns with the same seed take the same documents.
     """
-    sized = staged(docs.select("doc_id", "source", word_count().alias("size")), "mix-sizes")
+    sized = staged(docs.select("doc_id", text_hash().alias("text_hash"), "source", word_count().alias("size")), "mix-sizes")
     targets = staged(source_targets(sized, weights, share, most_repeats), "mix-targets")
     known = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     counts = mix_counts(known.groupBy("source_no", "source_size", "target", "size").agg(F.count(F.lit(1)).alias("n")))
     # The copies of one text can be a third of all rows and have one length: ranks come from distributed ordinals.
     drawn = with_ordinal(
-        known, [F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")], name="draw", group_cols=["source_no", "size"]
+        known, [F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id"), F.col("text_hash")], name="draw", group_cols=["source_no", "size"]
     )
     copies = F.when(F.col("size") > 0, F.col("repeats") + (F.col("draw") < F.col("once_more")).cast("bigint"))
     return (
         drawn.join(counts, ["source_no", "size"])
         .withColumn("copies", F.coalesce(copies, F.lit(0)).cast("bigint"))
         .select(
-            "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "source"
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            (F.col("copies") * F.col("size")).alias("taken"),
+            "copies",
+            "source",
+            "text_hash",
         )
     )
 
 
+def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it, all columns unchanged.  Rows repeated whole are taken alike."""
+    copies = mix(docs, seed=seed).groupBy("doc_id", "text_hash").agg(F.max("copies").alias("copies")).where("copies > 0")
+    taken = rows_of(docs, copies, "inner").withColumn("_copy", F.explode(F.expr("array_repeat(0, int(_chosen_copies))")))
+    return taken.select(*(docs[c] for c in docs.columns))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, and the target of its source."""
-    return mix(read_documents(spark, tables_dir))
+    return mix(read_documents(spark, tables_dir)).drop("text_hash")

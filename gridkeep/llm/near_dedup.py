@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridkeep.llm.common import mixed, read_documents, slices, staged, word_hashes
+from gridkeep.llm.common import mixed, read_documents, rows_of, slices, staged, text_hash, word_hashes
 from gridkeep.llm.components import components
 
 #: Words in a run, and the least similarity of a link in percent.
@@ -84,13 +84,13 @@ def most_bits(similar: int = SIMILAR) -> int:
 
 
 def sketches(docs: DataFrame, run: int = RUN) -> DataFrame:
-    """Per document: doc_id, n_shingles, set_key (null without words), bands and the odd sketch's words s0, s1, ..."""
-    names = ["doc_id", "n_shingles", "set_key", "bands", *_SKETCH]
+    """Per document: doc_id, text_hash, n_shingles, set_key (null without words), bands and the odd sketch's words s0, s1, ..."""
+    names = ["doc_id", "text_hash", "n_shingles", "set_key", "bands", *_SKETCH]
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                sets = word_runs(part.column(1), run)
+                sets = word_runs(part.column(2), run)
                 samples = np.stack([minhash(x) for x in sets])
                 bands = samples[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS)
                 keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(sets), 1))
@@ -99,6 +99,7 @@ def sketches(docs: DataFrame, run: int = RUN) -> DataFrame:
                 odd = np.stack([odd_sketch(x) for x in samples])
                 columns = [
                     part.column(0),
+                    part.column(1),
                     pa.array([len(x) for x in sets], pa.int64()),
                     pa.array([set_key(x) if len(x) else None for x in sets], pa.binary()),
                     pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
@@ -106,9 +107,10 @@ def sketches(docs: DataFrame, run: int = RUN) -> DataFrame:
                 ]
                 yield pa.record_batch(columns, names)
 
-    kinds = "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>, "
+    kinds = "doc_id bigint, text_hash bigint, n_shingles bigint, set_key binary, bands array<bigint>, "
     words = ", ".join(f"{s} bigint" for s in _SKETCH)
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(draw, kinds + words)
+    rows = docs.select(F.col("doc_id").cast("bigint"), text_hash().alias("text_hash"), "text")
+    return rows.mapInArrow(draw, kinds + words)
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, run: int) -> DataFrame:
@@ -203,26 +205,31 @@ def near_groups(docs: DataFrame, run: int = RUN, similar: int = SIMILAR) -> Data
     pairs = left.join(right, across & _alike("l.odd", "r.odd", similar)).select(
         F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")
     )
-    more = staged(_confirmed(pairs.distinct().join(stars_tried(stars), ["a", "b"], "left_anti"), sets, similar), "more-links")
+    more = staged(_confirmed(pairs.distinct(), sets, similar), "more-links")
     linked = components(links.union(more)) if more.head(1) else joined
 
     groups = nodes.select("node", "set_key").join(linked, "node").select("set_key", "component")
-    rows = drawn.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
+    rows = drawn.select("doc_id", "text_hash", "n_shingles", "set_key").join(groups, "set_key", "left")
     # Unlinked sets are groups of their own, and so is each document without words.
     group = F.when(F.col("component").isNotNull(), F.col("component").cast("string").cast("binary")).otherwise(
         F.coalesce("set_key", F.concat(F.lit("none "), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).cast("binary"))
     )
-    rows = rows.select("doc_id", "n_shingles", group.alias("group"))
+    rows = rows.select("doc_id", "text_hash", "n_shingles", group.alias("group"))
     least = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return rows.join(least, "group").select(
-        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+        "doc_id",
+        "n_shingles",
+        "component_id",
+        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+        "text_hash",
     )
 
 
-def stars_tried(stars: DataFrame) -> DataFrame:
-    return stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+def drop_near_duplicates(docs: DataFrame, run: int = RUN, similar: int = SIMILAR) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, all columns unchanged."""
+    return rows_of(docs, near_groups(docs, run, similar).where("kept").select("doc_id", "text_hash").distinct())
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near duplicates and whether it is the one that stays."""
-    return near_groups(read_documents(spark, tables_dir).select("doc_id", "text"))
+    return near_groups(read_documents(spark, tables_dir)).drop("text_hash")
