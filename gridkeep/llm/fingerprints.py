@@ -97,7 +97,7 @@ def beside_next(docs: DataFrame) -> DataFrame:
     # Rows without an id follow all others.
     keyed = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63))).alias("_key"))
     cuts = keyed.select(F.col("_key").cast("double")).approxQuantile("_key", [i / n for i in range(1, n)], 0.1 / n)
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    splits = [-float("inf"), *sorted({0.0, *cuts}), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="_at", outputCol="_range").transform(
         keyed.withColumn("_at", F.col("_key").cast("double"))
     )

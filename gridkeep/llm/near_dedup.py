@@ -6,10 +6,11 @@ into an odd sketch, a bitmap in which every sample flips one bit.  The number
 of bits that differ between two sketches tells high similarities apart, so few
 pairs are left to confirm on the full sets.
 
-Equal sets are one node.  In a band's bucket, all are first compared with its
-most central member, which joins large groups with one comparison per member.
-Only pairs that are still in different components are compared after that, and
-documents are left out once more runs are theirs alone than a link allows.
+Equal sets are one node.  In a band's bucket, all are first compared with two of
+its members, which joins large groups with two comparisons per member and band.
+After that, only documents in different components that share one of their
+rarest runs are compared, and a document is left out altogether once more runs
+are its own alone than a link allows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridkeep.llm.common import mixed, read_documents, rows_of, slices, staged, text_hash, word_hashes
@@ -62,15 +63,15 @@ def set_key(runs: np.ndarray) -> bytes:
 
 def minhash(runs: np.ndarray) -> np.ndarray:
     """The least value of the runs under each sample's permutation."""
-    out = np.full(SAMPLES, np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(runs), 4096):
-        np.minimum(out, (runs[None, at : at + 4096] * _FACTORS[:, None]).min(axis=1), out=out)
+    out, step = np.full(SAMPLES, np.iinfo(np.uint64).max, np.uint64), 4096
+    for at in range(0, len(runs), step):
+        np.minimum(out, (runs[None, at : at + step] * _FACTORS[:, None]).min(axis=1), out=out)
     return out
 
 
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """The samples folded into a parity bitmap of 64-bit words."""
-    places = mixed(samples + np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(BITS)
+    places = mixed(samples + np.arange(len(samples), dtype=np.uint64)) % np.uint64(BITS)
     odd = np.bincount(places.astype(np.int64), minlength=BITS) % 2 == 1
     return np.packbits(odd, bitorder="little").view(np.int64)
 
@@ -78,9 +79,8 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
 def most_bits(similar: int = SIMILAR) -> int:
     """Differing bits that sketches of linked documents stay under, but for a chance below one in a million."""
     share = 1 - similar / 100
-    samples = SAMPLES * share + 5.5 * math.sqrt(SAMPLES * share * (1 - share))
-    expected = BITS / 2 * (1 - (1 - 2 / BITS) ** (2 * samples))
-    return round(expected + 2 * math.sqrt(BITS) / 2)
+    differing = SAMPLES * share + 5.5 * math.sqrt(SAMPLES * share * (1 - share))
+    return round(BITS / 2 * (1 - (1 - 2 / BITS) ** (2 * differing)) + math.sqrt(BITS))
 
 
 def sketches(docs: DataFrame, run: int = RUN) -> DataFrame:
@@ -181,9 +181,14 @@ def near_groups(docs: DataFrame, run: int = RUN, similar: int = SIMILAR) -> Data
     )
     members = staged(members.join(open_nodes, "node"), "open-buckets")
 
-    centres = members.groupBy("band").agg(F.min(F.struct("share", "node", "odd")).alias("centre"))
+    # One centre has the fewest runs of its own; the other is any member, so that a document meets others in each band.
+    any_order = F.xxhash64("band", "node").alias("order")
+    centres = members.groupBy("band").agg(
+        F.min(F.struct("share", "node", "odd")).alias("first"), F.min(F.struct(any_order, "node", "odd")).alias("other")
+    )
+    both = F.array(*(F.struct(F.col(f"{c}.node"), F.col(f"{c}.odd")) for c in ("first", "other")))
     stars = (
-        members.join(centres, "band")
+        members.join(centres.select("band", F.explode(both).alias("centre")), "band")
         .where((F.col("node") != F.col("centre.node")) & _alike("odd", "centre.odd", similar))
         .select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
         .distinct()
@@ -191,17 +196,25 @@ def near_groups(docs: DataFrame, run: int = RUN, similar: int = SIMILAR) -> Data
     links = staged(_confirmed(stars, sets, similar), "star-links")
     joined = staged(components(links), "star-components")
 
-    # Pairs across components: members outside their bucket's largest component meet all others of the bucket.
-    placed = members.join(joined, "node", "left").select(
-        "band", "node", "odd", F.coalesce("component", "node").alias("component")
-    )
-    sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("band").agg(
+    # Links across components: two linked sets share one of the rarest runs of each, as many as a link may lack, plus one.
+    placed = members.join(joined, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    apart = placed.join(split.where("least != most"), "band").select("node", "component").distinct()
+    apart = staged(apart.join(sets, "node").join(open_nodes.select("node", "odd"), "node"), "apart")
+    runs = apart.select("node", F.size("runs").alias("n"), F.explode("runs").alias("run"))
+    ranked = runs.join(runs.groupBy("run").agg(F.count(F.lit(1)).alias("holders")), "run")
+    rarest = Window.partitionBy("node").orderBy("holders", "run")
+    needed = F.col("n") - F.ceil(F.col("n") * similar / 100) + 1
+    rare = ranked.withColumn("rank", F.row_number().over(rarest)).where((F.col("rank") <= needed) & (F.col("holders") > 1))
+    placed = staged(rare.select("node", "run").join(apart.select("node", "component", "odd"), "node"), "rare-runs")
+    sizes = placed.groupBy("run", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("run").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("parts")
     )
-    placed = staged(placed.join(largest.where("parts > 1"), "band"), "open-pairs")
+    # Members of a run's largest component are linked already; the others meet all that hold the run.
+    placed = placed.join(largest.where("parts > 1"), "run")
     left, right = placed.where("component != largest").alias("l"), placed.alias("r")
-    across = (F.col("l.band") == F.col("r.band")) & (F.col("l.component") != F.col("r.component"))
+    across = (F.col("l.run") == F.col("r.run")) & (F.col("l.component") != F.col("r.component"))
     pairs = left.join(right, across & _alike("l.odd", "r.odd", similar)).select(
         F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")
     )

@@ -81,7 +81,7 @@ def assign_blocks(blocks: Sequence[tuple[int, int, int]], capacities: Sequence[i
         supplies[old] += size
         own[old].append((size, block))
     olds = sorted(supplies)
-    costs = np.array([[float(i != j) for j in range(len(capacities))] for i in olds]).reshape(len(olds), -1)
+    costs = np.array([[float(i != j) for j in range(len(capacities))] for i in olds]).reshape(len(olds), len(capacities))
     flow = min_cost_flow([supplies[i] for i in olds], capacities, costs)
     placed: dict[tuple[int, int], int] = {}
     held: list[list[tuple[int, int, int]]] = [[] for _ in capacities]
