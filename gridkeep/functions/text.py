@@ -40,11 +40,6 @@ def lenient_decimal_number(c: Column) -> Column:
     return F.when(c.rlike(pattern), F.trim(c).try_cast("double"))
 
 
-def exact_sum(c: Column) -> Column:
-    """Sum of doubles computed in decimal (6 places), so the total does not depend on partitioning or order."""
-    return F.sum(c.cast("decimal(38,6)")).cast("double")
-
-
 def join_key(*parts: Column) -> Column:
     """Row key of parts joined by '~'; a NULL part is an empty string."""
     return F.concat_ws("~", *[F.coalesce(p.cast("string"), F.lit("")) for p in parts])

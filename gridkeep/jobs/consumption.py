@@ -90,12 +90,7 @@ def validate_supplies(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = inc.validate_supplies(supplies)
     root = scratch_path(spark, "supplies_validation")
     checked.where(~F.col("valid")).write.parquet(f"{root}/quarantine")
-    valid = supplies.join(
-        checked.where("valid").select("cups", "nif", "validDateFrom", "validDateTo").distinct(),
-        ["cups", "nif", "validDateFrom", "validDateTo"],
-        "left_semi",
-    )
-    inc.plan_chunks(inc.supply_validity(valid, TODAY)).write.parquet(f"{root}/plan")
+    inc.plan_chunks(inc.supply_validity(inc.valid_supplies(supplies), TODAY)).write.parquet(f"{root}/plan")
     return checked
 
 
@@ -358,7 +353,7 @@ DAILY_CONSUMPTION_SQL = (
     "WITH "
     + _STORED_SQL
     + """
-SELECT cups, data_type, CAST(timezone('Europe/Madrid', datetime) AS DATE) AS day, sum(consumptionKWh::DECIMAL(38,6))::DOUBLE AS kwh,
+SELECT cups, data_type, CAST(timezone('Europe/Madrid', datetime) AS DATE) AS day, sum(consumptionKWh) AS kwh,
        count(*)::BIGINT AS readings, count(*) FILTER (WHERE obtainMethod = 'Estimada')::BIGINT AS estimated
 FROM stored GROUP BY ALL
 """

@@ -12,7 +12,7 @@ from gridkeep.operators import weather as wx
 from gridkeep.session import ensure_utc, scratch_path
 from gridkeep.tables import read_table
 
-NOW = dt.datetime(2023, 12, 20)
+NOW = dt.datetime(2023, 12, 20, tzinfo=dt.timezone.utc)
 
 
 def _nodes(spark, tables_dir):

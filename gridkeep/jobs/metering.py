@@ -12,8 +12,8 @@ from gridkeep.operators import store
 from gridkeep.session import ensure_utc, scratch_path
 from gridkeep.tables import read_table
 
-NOW = dt.datetime(2023, 12, 20)
-AS_OF = dt.datetime(2023, 6, 1)
+NOW = dt.datetime(2023, 12, 20, tzinfo=dt.timezone.utc)
+AS_OF = dt.datetime(2023, 6, 1, tzinfo=dt.timezone.utc)
 RESUME_AFTER = "100500"
 RESUME_LIMIT = 50
 
@@ -220,7 +220,7 @@ def daily_metering(spark: SparkSession, tables_dir: str) -> DataFrame:
 DAILY_METERING_SQL = """
 WITH s AS (SELECT device, datetime, arg_max_null(value, (fetched_at, run_id)) AS value FROM metering
            WHERE frequency = 'hourly' GROUP BY device, datetime)
-SELECT device, CAST(datetime AS DATE) AS day, sum(value::DECIMAL(38,6))::DOUBLE AS value, count(*)::BIGINT AS readings,
+SELECT device, CAST(datetime AS DATE) AS day, sum(value) AS value, count(*)::BIGINT AS readings,
        count(value)::BIGINT AS with_value
 FROM s GROUP BY ALL
 """

@@ -65,18 +65,27 @@ def _types_column(names) -> Column:
     )
 
 
-def validate_supplies(supplies: DataFrame) -> DataFrame:
-    """Per listing row: whether its validity dates can be read, and why not."""
+def listing_fault() -> Column:
+    """Why a listing's validity dates cannot be read, or NULL; an open supply has no end date."""
     to = F.col("validDateTo")
     to_ok = to.isNull() | (to == "") | parse_slash_date(to).isNotNull()
-    reason = F.when(parse_slash_date(F.col("validDateFrom")).isNull(), F.lit("bad_valid_from")).when(
+    return F.when(parse_slash_date(F.col("validDateFrom")).isNull(), F.lit("bad_valid_from")).when(
         ~to_ok, F.lit("bad_valid_to")
     )
-    return supplies.select("cups", "nif", "validDateFrom", "validDateTo", reason.alias("reason")).select(
+
+
+def validate_supplies(supplies: DataFrame) -> DataFrame:
+    """Per listing row: whether its validity dates can be read, and why not."""
+    return supplies.select("cups", "nif", "validDateFrom", "validDateTo", listing_fault().alias("reason")).select(
         "cups", "nif", "validDateFrom", "validDateTo", F.col("reason").isNull().alias("valid"), "reason"
     )
 
 
+def valid_supplies(supplies: DataFrame) -> DataFrame:
+    """The listings whose validity dates can be read."""
+    return supplies.where(listing_fault().isNull())
+
+
 def supply_validity(supplies: DataFrame, today: dt.date) -> DataFrame:
     """Start, end and ``finished`` per supply relative to ``today``; the horizon is today + 1 day.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridkeep.functions.geo import position_id, round_coordinate
 
 STORED_VARIABLES = ("temperature", "humidity", "pressure", "windSpeed")
-COLLECTION_START = dt.datetime(2022, 1, 1)
+COLLECTION_START = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def with_station_id(weather: DataFrame) -> DataFrame:
@@ -62,8 +62,12 @@ def station_cursors(grid: DataFrame, weather: DataFrame, now: dt.datetime, previ
     fetched = obs.join(starts, "station_id", "inner").where(
         (F.col("ts") >= F.col("date_ini")) & (F.col("ts") <= F.lit(now + dt.timedelta(days=1)))
     )
-    latest = fetched.groupBy("station_id").agg(F.max("ts").alias("date_end"))
-    return starts.join(latest, "station_id", "left").select("station_id", "date_ini", "date_end")
+    latest = fetched.groupBy("station_id").agg(F.max("ts").alias("_latest"))
+    # A position without new rows keeps its cursor.
+    kept = F.col("_prev") if previous is not None else F.lit(None).cast("timestamp")
+    return starts.join(latest, "station_id", "left").select(
+        "station_id", "date_ini", F.coalesce("_latest", kept).alias("date_end")
+    )
 
 
 def weather_gaps(weather: DataFrame) -> DataFrame:

@@ -246,7 +246,7 @@ def collect_weather(
     grid = gr.station_grid(gr.observed_stations(graph_nodes)).checkpoint(eager=True)
     gr.work_list_lines(grid).write.text(f"{folders.root}/work_list/run={run_id}/attempt={store.new_attempt()}")
     previous = store.read_current(spark, folders.state)
-    fetched = fetch(grid)
+    fetched = fetch(grid).checkpoint(eager=True)  # the provider is called once
     cursors = wx.station_cursors(grid, fetched, now, previous)
     published = wx.with_station_id(fetched).join(cursors.select("station_id", "date_ini"), "station_id", "inner").where(
         (F.col("ts") >= F.col("date_ini")) & (F.col("ts") <= F.lit(now + dt.timedelta(days=1)))

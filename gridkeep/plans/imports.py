@@ -48,7 +48,7 @@ def import_certificates(spark: SparkSession, pages: DataFrame, root: str, import
 
 
 def import_entities(spark: SparkSession, entities: dict[str, DataFrame], root: str, run_id: str, namespace: str,
-                    topics=("gemweb.store", "gemweb.harmonize")) -> DataFrame:
+                    topics=("metering.store", "metering.harmonize")) -> DataFrame:
     """Upsert each entity kind by id, then publish supplies joined to their buildings as envelopes."""
     for kind, rows in entities.items():
         upsert_by_key(spark, f"{root}/{kind}", rows.withColumn("_version", F.lit(run_id)), "id")
@@ -58,7 +58,7 @@ def import_entities(spark: SparkSession, entities: dict[str, DataFrame], root: s
         [],
         ["dev_gem_id"],
         F.col("dev_gem_id"),
-        {"namespace": F.lit(namespace), "collection_type": F.lit("supplies"), "source": F.lit("gemweb"),
+        {"namespace": F.lit(namespace), "collection_type": F.lit("supplies"), "source": F.lit("metering"),
          "run_id": F.lit(run_id)},
     )
     publish_fanout(env, topics, ["run_id"]).write.partitionBy("topic").parquet(f"{root}/topics/run={run_id}/attempt={store.new_attempt()}")

@@ -43,6 +43,8 @@ def poll_gateways(work_list: DataFrame, poll: Callable, when: dt.datetime, build
         name = first.get("building_name")
         if not connected:
             return pd.DataFrame([[visit_id, first["building_id"], name, stamp, False] + [None] * 7], columns=names)
+        # A point that the reader gave no result for counts as a failed read.
+        results = [*results, *[(False, None)] * (len(pdf) - len(results))]
         rows = []
         for seq, ((_, point), (ok, value)) in enumerate(zip(pdf.iterrows(), results)):
             rows.append([visit_id, first["building_id"], name, stamp, True, seq, point["name"], point["object_id"],

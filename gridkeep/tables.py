@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridkeep.session import ensure_utc
+
 SCHEMAS: dict[str, str] = {
     "supplies": "`cups` STRING, `distributorCode` STRING, `pointType` INT, `validDateFrom` STRING, "
     "`validDateTo` STRING, `nif` STRING, `address` STRING",
@@ -45,6 +47,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
+    ensure_utc(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
