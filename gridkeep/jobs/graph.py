@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from gridkeep.operators import graph as gr
 from gridkeep.operators import weather as wx
+from gridkeep.operators.partitioned_store import read_store
+from gridkeep.plans.collection import WEATHER_STORE_SCHEMA, store_weather
 from gridkeep.session import ensure_utc, scratch_path
 from gridkeep.tables import read_table
 
@@ -107,11 +109,9 @@ wid AS (SELECT *, {_ROUND_SQL.format(c='latitude')}::VARCHAR || '~' || {_ROUND_S
 def weather_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the current value of each weather variable per position and hour, stored under station_id~epoch."""
     ensure_utc(spark)
-    cells = wx.weather_cells(read_table(spark, tables_dir, "weather"))
-    path = scratch_path(spark, "weather_store")
-    keyed = cells.withColumn("row_key", F.concat_ws("~", "station_id", F.unix_seconds("ts").cast("string")))
-    keyed.write.parquet(path)
-    return spark.read.parquet(path).select("station_id", "ts", "variable", "value")
+    root = scratch_path(spark, "weather_store")
+    store_weather(read_table(spark, tables_dir, "weather"), root)
+    return read_store(spark, root, WEATHER_STORE_SCHEMA, ["month"]).select("station_id", "ts", "variable", "value")
 
 
 WEATHER_STORE_SQL = (

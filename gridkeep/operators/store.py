@@ -1,22 +1,24 @@
 """Keyed storage: row keys, cells, last-write-wins upserts and versioned snapshots on Parquet.
 
 Without a table format there is no MERGE, and a job must not overwrite the
-table it reads.  Each commit therefore writes a new version folder
-``<root>/v=<n>/attempt=<id>``; readers take the highest version.  A failed
-write leaves no visible files (the output committer moves files only on
-success), so state is never half-committed, and nothing is overwritten or
-deleted.
+table it reads.  Each commit therefore writes a new folder
+``<root>/data/v=<n>/attempt=<id>`` and then one row in ``<root>/commits`` that
+names it.  Readers follow the newest such row: a folder that a stopped run left
+half-written has none, and a version without rows counts like any other.
+Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridkeep.functions.ordinals import with_ordinal
 from gridkeep.functions.text import join_key
@@ -91,35 +93,34 @@ def new_attempt() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _latest(spark: SparkSession, root: str) -> tuple[int, str] | None:
+_COMMIT = "version INT, attempt STRING, columns STRING"
+
+
+def _latest(spark: SparkSession, root: str) -> Row | None:
     try:
-        row = spark.read.parquet(root).select(F.max(F.struct(F.col("v").cast("int"), F.col("attempt").cast("string"))).alias("m")).first()
-    except AnalysisException:
-        return None
-    if row is None or row["m"] is None:
+        commits = spark.read.schema(_COMMIT).parquet(f"{root}/commits")
+    except AnalysisException:  # nothing was committed yet
         return None
-    return int(row["m"][0]), str(row["m"][1])
+    return commits.agg(F.max(F.struct("version", "attempt", "columns")).alias("latest")).first()["latest"]
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
     """Highest committed version under ``root``, or None when nothing was committed."""
     latest = _latest(spark, root)
-    return None if latest is None else latest[0]
+    return None if latest is None else latest["version"]
 
 
 def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> int:
-    """Write ``df`` as the next version of ``root`` (in a fresh attempt folder) and return its number.
+    """Write ``df`` as the next version of ``root`` and return its number.
 
-    A failed write leaves no visible files, so it is never taken for a
-    version; the retry writes the same version number in a new attempt.
+    The data goes to a fresh attempt folder.  The commit row is a single
+    small file, written last, so readers see the version whole or not at all.
     """
     spark = df.sparkSession
-    prev = current_version(spark, root)
-    version = 1 if prev is None else prev + 1
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root}/v={version}/attempt={new_attempt()}")
+    version, attempt = (current_version(spark, root) or 0) + 1, new_attempt()
+    df.write.partitionBy(*partition_by).parquet(f"{root}/data/v={version}/attempt={attempt}")
+    commit = spark.createDataFrame([(version, attempt, df.schema.json())], _COMMIT)
+    commit.coalesce(1).write.mode("append").parquet(f"{root}/commits")
     return version
 
 
@@ -128,11 +129,9 @@ def read_current(spark: SparkSession, root: str, schema: str | None = None) -> D
     latest = _latest(spark, root)
     if latest is None:
         return None
-    path = f"{root}/v={latest[0]}/attempt={latest[1]}"
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    columns = StructType.fromJson(json.loads(latest["columns"])) if schema is None else StructType.fromDDL(schema)
+    rows = spark.read.schema(columns).parquet(f"{root}/data/v={latest['version']}/attempt={latest['attempt']}")
+    return rows.select(*columns.fieldNames())  # partition columns are read last
 
 
 def replace_snapshot(df: DataFrame, root: str, index_field: str) -> bool:

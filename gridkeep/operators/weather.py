@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridkeep.functions.geo import position_id, round_coordinate
+from gridkeep.operators.store import latest_per_key
 
 STORED_VARIABLES = ("temperature", "humidity", "pressure", "windSpeed")
 COLLECTION_START = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
@@ -20,18 +21,22 @@ def with_station_id(weather: DataFrame) -> DataFrame:
     return weather.withColumn("station_id", F.when(lat.isNotNull() & lon.isNotNull(), position_id(lat, lon)))
 
 
-def weather_cells(weather: DataFrame) -> DataFrame:
-    """Current value per (station_id, ts, variable): the latest write carrying that variable.
-
-    A variable missing from a newer fetch keeps its older value.  The
-    aggregate is partial, so a heavily re-fetched position merges map-side.
-    """
-    cells = with_station_id(weather).select(
+def weather_values(weather: DataFrame) -> DataFrame:
+    """One row per fetched value: station_id, ts, fetched_at, run_id, variable, value."""
+    return with_station_id(weather).select(
         "station_id", "ts", "fetched_at", "run_id", F.explode("extra").alias("variable", "value")
     )
-    return cells.groupBy("station_id", "ts", "variable").agg(
-        F.max_by("value", F.struct("fetched_at", "run_id")).alias("value")
-    )
+
+
+def latest_values(values: DataFrame) -> DataFrame:
+    """The latest write per (station_id, ts, variable).  A variable missing from a newer fetch keeps its older value."""
+    columns = ["station_id", "ts", "variable", "value", "fetched_at", "run_id"]
+    return latest_per_key(values.select(*columns), columns[:3], ["fetched_at", "run_id"])
+
+
+def weather_cells(weather: DataFrame) -> DataFrame:
+    """Current value per (station_id, ts, variable)."""
+    return latest_values(weather_values(weather)).select("station_id", "ts", "variable", "value")
 
 
 def upsert_weather_rows(weather: DataFrame, variables=STORED_VARIABLES) -> DataFrame:

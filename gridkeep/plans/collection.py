@@ -39,6 +39,11 @@ METERING_STORE_SCHEMA = (
     "`row_key` STRING, `measurement_start` BIGINT, `measurement_end` BIGINT, " + SCHEMAS["metering"] + ", `month` INT"
 )
 
+WEATHER_STORE_SCHEMA = (
+    "`row_key` STRING, `station_id` STRING, `ts` TIMESTAMP, `variable` STRING, `value` STRING, "
+    "`fetched_at` TIMESTAMP, `run_id` STRING, `month` INT"
+)
+
 
 def month_key(ts: str = "datetime") -> F.Column:
     """yyyymm of a UTC instant: the time partition of the readings stores."""
@@ -46,14 +51,19 @@ def month_key(ts: str = "datetime") -> F.Column:
 
 
 def store_consumption(landed: DataFrame, root: str) -> int:
-    """Latest fetch per (cups, datetime) under row key cups~timestamp, committed per (data_type, month) partition."""
+    """Latest fetch per (cups, datetime) under row key cups~timestamp.
+
+    Partitioned by (data_type, month).  The key has no data type, so a touched month is merged over all of them.
+    """
     cols = ["cups", "datetime", "consumptionKWh", "obtainMethod", "data_type", "run_id", "fetched_at"]
-    batch = cons.stored_readings(landed.select(*cols)).select("row_key", *cols).withColumn("month", month_key())
+    batch = landed.select(*cols).withColumn("month", month_key())
 
     def reduce(df: DataFrame) -> DataFrame:
         return cons.stored_readings(df.select(*cols)).select("row_key", *cols).withColumn("month", month_key())
 
-    return upsert_store(batch, root, CONSUMPTION_STORE_SCHEMA, ["data_type", "month"], reduce, sort_by=["row_key"])
+    return upsert_store(
+        batch, root, CONSUMPTION_STORE_SCHEMA, ["data_type", "month"], reduce, sort_by=["row_key"], merge_by=["month"]
+    )
 
 
 def commit_ledger(changes: DataFrame, root: str) -> int:
@@ -75,13 +85,25 @@ def store_metering(landed: DataFrame, root: str) -> int:
     """Latest fetch per (frequency, device, datetime) under row key device~measurement_start, per (frequency, month)."""
     cols = ["device", "frequency", "datetime", "value", "run_id", "fetched_at"]
     keyed = ["row_key", "measurement_start", "measurement_end", *cols]
-    batch = met.metering_store(landed.select(*cols)).select(*keyed).withColumn("month", month_key())
+    batch = landed.select(*cols).withColumn("month", month_key())
 
     def reduce(df: DataFrame) -> DataFrame:
         return met.metering_store(df.select(*cols)).select(*keyed).withColumn("month", month_key())
 
     return upsert_store(batch, root, METERING_STORE_SCHEMA, ["frequency", "month"], reduce, sort_by=["row_key"])
 
+
+def store_weather(fetched: DataFrame, root: str) -> int:
+    """Latest write per position, time and variable under row key station_id~timestamp, committed per month."""
+
+    def reduce(df: DataFrame) -> DataFrame:
+        key = F.concat_ws("~", "station_id", F.unix_seconds("ts").cast("string"))
+        return wx.latest_values(df).withColumn("row_key", key).withColumn("month", month_key("ts"))
+
+    batch = wx.weather_values(fetched).withColumn("month", month_key("ts"))
+    return upsert_store(batch, root, WEATHER_STORE_SCHEMA, ["month"], reduce, sort_by=["row_key"])
+
+
 LEDGER_COLUMNS = ["cups", "data_type", "chunk_key", "date_ini_block", "date_end_block", "values", "total", "retries", "planned_run"]
 CURSOR_COLUMNS = ["device", "frequency", "date_from", "date_to", "updated", "error_log", "error_data"]
 
@@ -193,16 +215,25 @@ def collect_metering(
     run_id: str,
     start: dt.datetime | None = None,
 ) -> DataFrame:
-    """Resume every device and frequency from its cursor, fetch window by window, store, commit cursors."""
+    """Resume every device and frequency from its cursor, fetch window by window, store, commit cursors.
+
+    ``fetch`` receives one row per request window (device, frequency, window_no, window_from, window_to).  Failed
+    requests of a per-request fetcher end up in the series' ``error_log``.  The run's counters are the readings
+    gathered, the series saved (with readings) and the series finished (fetched without an error).
+    """
     committed = store.read_current(spark, folders.state)
     cursors = (committed if committed is not None else initial_cursors).select(*CURSOR_COLUMNS)
     series = met.expand_frequencies(devices.unionByName(cursors.select("device")), "all")
     windows = met.series_windows(series, cursors, now, start).checkpoint(eager=True)
 
-    landed = _land(fetch(windows), f"{folders.landed}/run={run_id}")
+    answers = _land(fetch(met.window_requests(windows)), f"{folders.landed}/run={run_id}")
+    landed = _as_records(answers, run_id, now)
     store_metering(landed, folders.readings)
 
-    status = met.series_status(series, cursors, windows, now)
+    failures = None
+    if "_status" in answers.columns:
+        failures = answers.where("_status = 'error'").groupBy("device").agg(F.min("_error").alias("error"))
+    status = met.series_status(series, cursors, windows, now, failures)
     seen = landed.groupBy(*met.SERIES_KEYS).agg(
         F.min("datetime").alias("_lo"), F.max("datetime").alias("_hi"), F.count(F.lit(1)).alias("_n")
     )
@@ -214,23 +245,17 @@ def collect_metering(
         "error_log",
         "error_data",
     )
+    finished = status.where("error_log IS NULL AND error_data IS NULL").count()
     counters = seen.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("gathered"), F.count(F.lit(1)).alias("saved")
-    ).withColumn("finished", F.lit(None).cast("bigint"))
-    counters = counters.withColumn("run_id", F.lit(run_id))
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("gathered"),
+        F.count(F.lit(1)).alias("saved"),
+        F.lit(finished).cast("bigint").alias("finished"),
+    )
     counters.write.parquet(f"{folders.counters}/run={run_id}/attempt={store.new_attempt()}")
     store.write_version(store.upsert_state(cursors, new_cursors, met.SERIES_KEYS), folders.state)
     return store.read_current(spark, folders.state, SCHEMAS["cursors"])
 
 
-def metering_counters(spark: SparkSession, folders: StateFolders, run_id: str, cursors: DataFrame) -> DataFrame:
-    """gathered (readings landed), saved (series with readings) and finished (series processed), each once."""
-    c = spark.read.parquet(f"{folders.counters}/run={run_id}")
-    c = c.where(F.col("attempt") == c.agg(F.max("attempt")).first()[0]).drop("attempt")
-    finished = cursors.where(F.col("error_data").isNull()).count()
-    return c.withColumn("finished", F.lit(finished).cast("bigint"))
-
-
 # Weather -------------------------------------------------------------------
 
 
@@ -251,7 +276,7 @@ def collect_weather(
     published = wx.with_station_id(fetched).join(cursors.select("station_id", "date_ini"), "station_id", "inner").where(
         (F.col("ts") >= F.col("date_ini")) & (F.col("ts") <= F.lit(now + dt.timedelta(days=1)))
     )
-    _land(published.drop("date_ini"), f"{folders.landed}/run={run_id}")
+    store_weather(_land(published.drop("date_ini"), f"{folders.landed}/run={run_id}"), folders.readings)
     touched = cursors.select("station_id", "date_ini", "date_end", F.lit("hourly_observations").alias("source"))
     base = previous if previous is not None else touched.limit(0)
     store.write_version(store.upsert_state(base.select(*touched.columns), touched, ["station_id"]), folders.state)
@@ -283,7 +308,7 @@ def collect_max_power(
     validity = inc.supply_validity(supplies, today)
     merged = inc.merge_ledger(ledger, inc.plan_chunks(validity, ("max_power",))).checkpoint(eager=True)
     picked = inc.select_repair_chunks(merged.drop("is_new").where(F.col("data_type") == "max_power"))
-    landed = _land(fetch(picked), f"{folders.landed}/run={run_id}")
+    landed = _as_records(_land(fetch(picked), f"{folders.landed}/run={run_id}"), run_id, dt.datetime.combine(today, dt.time()))
     normalized = cons.normalize_max_power(landed.drop(*inc.LEDGER_KEYS[2:]), periods)
     keyed = normalized.withColumn("row_key", F.concat_ws("~", "cups", F.col("timestamp").cast("string")))
     current = store.read_current(spark, folders.readings)

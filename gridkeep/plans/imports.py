@@ -51,7 +51,8 @@ def import_entities(spark: SparkSession, entities: dict[str, DataFrame], root: s
                     topics=("metering.store", "metering.harmonize")) -> DataFrame:
     """Upsert each entity kind by id, then publish supplies joined to their buildings as envelopes."""
     for kind, rows in entities.items():
-        upsert_by_key(spark, f"{root}/{kind}", rows.withColumn("_version", F.lit(run_id)), "id")
+        number = (store.current_version(spark, f"{root}/{kind}") or 0) + 1
+        upsert_by_key(spark, f"{root}/{kind}", rows.withColumn("_version", F.lit(number)), "id")
     enriched = enrich_supplies(entities["supplies"], entities["buildings"])
     env = pack_envelopes(
         enriched,

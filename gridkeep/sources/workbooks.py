@@ -18,8 +18,36 @@ from gridkeep.session import ship_by_value
 ROW_SCHEMA = "`file` STRING, `sheet_row` INT, `cells` ARRAY<STRING>"
 
 
+#: Numbers of the built-in cell formats that show dates or times.
+DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+
+
+def _date_styles(styles: bytes) -> set[int]:
+    """Indexes of the cell styles that show a date or a time."""
+    import re
+    import xml.etree.ElementTree as ET
+
+    ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+    root, dates = ET.fromstring(styles), set(DATE_FORMATS)
+    for f in root.iterfind("m:numFmts/m:numFmt", ns):
+        # Letters in quotes, in brackets or after a backslash are shown as they are.
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", f.get("formatCode", ""))
+        if re.search("[dmyhs]", code, re.IGNORECASE):
+            dates.add(int(f.get("numFmtId")))
+    return {i for i, x in enumerate(root.iterfind("m:cellXfs/m:xf", ns)) if int(x.get("numFmtId", 0)) in dates}
+
+
+def _date_text(serial: str, from_1904: bool) -> str:
+    """A day count as ``yyyy-MM-dd``, with the time of day if it has one."""
+    import datetime as dt
+
+    seconds = round(float(serial) * 86_400)
+    moment = (dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30)) + dt.timedelta(seconds=seconds)
+    return moment.strftime("%Y-%m-%d %H:%M:%S" if seconds % 86_400 else "%Y-%m-%d")
+
+
 def parse_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
-    """(1-based row number, cells) of the first worksheet; empty cells are None."""
+    """(1-based row number, cells) of the first worksheet; empty cells are None and dates are ISO text."""
     import io
     import re
     import zipfile
@@ -34,10 +62,13 @@ def parse_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
             root = ET.fromstring(z.read("xl/sharedStrings.xml"))
             for si in root.findall("m:si", ns):
                 shared.append("".join(t.text or "" for t in si.iter(f"{{{ns['m']}}}t")))
-        sheet = "xl/worksheets/sheet1.xml"
+        date_styles = _date_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in names else set()
+        sheet, from_1904 = "xl/worksheets/sheet1.xml", False
         if "xl/workbook.xml" in names and "xl/_rels/workbook.xml.rels" in names:
             wb = ET.fromstring(z.read("xl/workbook.xml"))
             first = wb.find("m:sheets/m:sheet", ns)
+            properties = wb.find("m:workbookPr", ns)
+            from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
             rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
             if first is not None:
                 rid = first.get(rel_ns)
@@ -56,7 +87,8 @@ def parse_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
 
     rows = []
     for row in root.iter(f"{{{ns['m']}}}row"):
-        number = int(row.get("r"))
+        # References are optional: without them, rows and cells follow the one before.
+        number = int(row.get("r") or (rows[-1][0] + 1 if rows else 1))
         cells: dict[int, str | None] = {}
         for c in row.findall("m:c", ns):
             kind = c.get("t")
@@ -69,9 +101,11 @@ def parse_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
                 text = shared[int(v.text)]
             elif kind == "b":
                 text = "TRUE" if v.text == "1" else "FALSE"
+            elif kind in (None, "n") and int(c.get("s") or 0) in date_styles:
+                text = _date_text(v.text, from_1904)
             else:
                 text = v.text
-            cells[col_index(c.get("r"))] = text
+            cells[col_index(c.get("r")) if c.get("r") else max(cells, default=-1) + 1] = text
         width = max(cells) + 1 if cells else 0
         rows.append((number, [cells.get(i) for i in range(width)]))
     return rows
