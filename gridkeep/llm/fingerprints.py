@@ -16,6 +16,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from gridkeep.llm.common import mixed, partitions, read_documents, slices, split
 
 #: Samples in a fingerprint, 16 bits each.
 SAMPLES = 128
-#: (Word, document) pairs whose samples are drawn at once.
-_PAIRS = 8_192
+#: (Word, document) pairs handled at once, and weighted words whose samples are drawn at once.
+_PAIRS, _DRAWN = 1 << 16, 128
 
 
 class WeightedSampler:
@@ -37,48 +38,43 @@ class WeightedSampler:
         self._log_c = np.log(random.gamma(2.0, 1.0, 1 << 16)).astype(np.float32)
         self._shift = random.uniform(0.0, 1.0, 1 << 16).astype(np.float32)
         self._factors = mixed(np.arange(1, samples + 1, dtype=np.uint64) + np.uint64(seed << 32)) | np.uint64(1)
+        self._space = np.empty((_PAIRS, samples), np.float32)
 
-    def _winners(self, hashes: np.ndarray, log_weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        at = (hashes[None, :] * self._factors[:, None] >> np.uint64(48)).astype(np.uint16)
-        rate = self._rate[at]
-        level = log_weights[None, :] / rate
-        shift = self._shift[at]
+    def _draws(self, hashes: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
+        """Every sample of each weighted word; the least value of a text also tells which word and level drew it."""
+        at = (hashes[:, None] * self._factors >> np.uint64(48)).astype(np.uint16)
+        rate, shift = self._rate[at], self._shift[at]
+        level = log_weights[:, None] / rate
         level += shift
         np.floor(level, out=level)
-        value = level - shift
-        value += 1
-        value *= rate
-        np.subtract(self._log_c[at], value, out=value)
-        out, every = np.empty((len(starts) - 1, len(self._factors)), np.uint64), np.arange(len(self._factors))
-        for i, (a, b) in enumerate(zip(starts.tolist(), starts[1:].tolist())):
-            best = value[:, a:b].argmin(axis=1) + a
-            out[i] = hashes[best] + level[every, best].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        return (mixed(out) >> np.uint64(48)).astype(np.uint16)
+        level -= shift
+        level += 1
+        level *= rate
+        return np.subtract(self._log_c[at], level, out=level)
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
         """One row of 16-bit samples per text.  Texts without words, null ones included, all get the same row."""
         words, starts = split_words(texts)
-        out = np.zeros((len(texts), len(self._factors)), np.uint16)
-        if not len(words):
-            return out
+        least = np.full((len(texts), len(self._factors)), np.inf, np.float32)
         names = words.dictionary
-        own = np.array(names.to_pylist(), dtype=object)
-        from pandas.util import hash_array
-
-        hashes, lengths = mixed(hash_array(own, categorize=False)), pc.utf8_length(names).to_numpy()
+        hashes = mixed(hash_array(np.array(names.to_pylist(), dtype=object), categorize=False)) if len(names) else None
+        lengths = pc.utf8_length(names).to_numpy()
         texts_of = np.repeat(np.arange(len(texts)), np.diff(starts))
-        pairs, counts = np.unique(texts_of * len(own) + words.indices.to_numpy(), return_counts=True)
-        texts_of, word = np.divmod(pairs, len(own))
-        log_weights = np.log(counts * lengths[word]).astype(np.float32)
-        filled, firsts = np.unique(texts_of, return_index=True)
-        bounds = np.append(firsts, len(pairs))
-        low = 0
-        while low < len(filled):
-            high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + _PAIRS, side="right")) - 1)
-            a, b = bounds[low], bounds[high]
-            out[filled[low:high]] = self._winners(hashes[word[a:b]], log_weights[a:b], bounds[low : high + 1] - a)
-            low = high
-        return out
+        pairs, counts = np.unique(texts_of * len(names) + words.indices.to_numpy(), return_counts=True)
+        for low in range(0, len(pairs), _PAIRS):
+            texts_of, word = np.divmod(pairs[low : low + _PAIRS], len(names))
+            # Texts share most of their words, so each word and count is drawn once.
+            most = counts[low : low + _PAIRS].max() + 1
+            weighted, place = np.unique(word * most + counts[low : low + _PAIRS], return_inverse=True)
+            word, count = np.divmod(weighted, most)
+            log_weights = np.log(count * lengths[word]).astype(np.float32)
+            for at in range(0, len(word), _DRAWN):
+                part = slice(at, min(at + _DRAWN, len(word)))
+                self._space[part] = self._draws(hashes[word[part]], log_weights[part])
+            filled, firsts = np.unique(texts_of, return_index=True)
+            for text, a, b in zip(filled.tolist(), firsts.tolist(), [*firsts[1:].tolist(), len(place)]):
+                np.minimum(least[text], self._space[place[a:b]].min(axis=0), out=least[text])
+        return (mixed(least.view(np.uint32).astype(np.uint64)) >> np.uint64(48)).astype(np.uint16)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -147,12 +143,12 @@ def fingerprint_pairs(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
             held = ([last] if last else []) + part
             last = held[-1]
             texts = [text or "" for _, text, _, _ in held]
-            prints = sampler.signatures(pa.array(texts, pa.large_string()))
             own = [i for i in range(len(held) - 1) if not held[i][3] and held[i][2] == held[i + 1][2]]
             if not own:
                 continue
-            changed = [edited(texts[i], texts[i + 1]) for i in own]
-            edits, at = sampler.signatures(pa.array(changed, pa.large_string())), np.array(own)
+            changed, at = [edited(texts[i], texts[i + 1]) for i in own], np.array(own)
+            prints = sampler.signatures(pa.array(texts + changed, pa.large_string()))
+            edits = prints[len(texts) :]
             yield pa.record_batch(
                 [
                     pa.array([held[i][0] for i in own], pa.int64()),
