@@ -4,6 +4,7 @@ Every task packs its own pieces, longest first, each into the open sequence
 that it fills best.  Nearly full sequences are done.  The underfull ones become
 items themselves and meet those of other tasks in the next, smaller round,
 until one task has packed the rest or a round no longer saves sequences.
+Rounds move only keys and lengths; the token ids join their places at the end.
 """
 
 from __future__ import annotations
@@ -27,30 +28,34 @@ SEQUENCE = 2048
 NEARLY_FULL = 8
 #: Items that one task packs at a time, and underfull sequences that a task of a later round takes.
 ITEMS, MERGED = 1_000_000, 250_000
-_PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-_MEMBERS = "array<struct<doc_id: bigint, piece: int, start: bigint, length: bigint, ids_crc32: bigint>>"
+_PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids array<int>"
+_MEMBERS = "array<struct<key: bigint, length: bigint>>"
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID, limit: int = SEQUENCE) -> DataFrame:
     """Each document's ids, ended by ``end_id``, in pieces of at most ``limit``; only the first may be shorter.
 
-    Columns: doc_id, piece, start, length, ids_crc32.  A null text is empty, which leaves the end id.
+    Columns: doc_id, piece, start, length, ids.  A null text is empty, which leaves the end id.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, end = word_cache(tokenizer_path), np.array([end_id], "<u4")
+        cache, end = word_cache(tokenizer_path), np.array([end_id], np.int32)
         for batch in batches:
             for rows in slices(batch):
                 out: list[tuple] = []
+                held: list[np.ndarray] = []
                 for key, ids in zip(rows.column(0).to_pylist(), cache.encode(rows.column(1))):
-                    ids = np.concatenate([ids.astype("<u4"), end])
-                    stops = range((len(ids) - 1) % limit + 1, len(ids) + 1, limit)
+                    held += [ids.astype(np.int32), end]
+                    stops = range(len(ids) % limit + 1, len(ids) + 2, limit)
                     for piece, stop in enumerate(stops):
                         start = max(0, stop - limit) if piece else 0
-                        out.append((key, piece, start, stop - start, zlib.crc32(ids[start:stop].tobytes())))
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names)
+                        out.append((key, piece, start, stop - start))
+                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+                columns = [pa.array(c, t) for c, t in zip(zip(*out), kinds)]
+                # Pieces follow each other without gaps, so their lengths cut the ids of all documents.
+                bounds = np.concatenate([[0], np.cumsum(columns[3].to_numpy())])
+                columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(held))))
+                yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, _PIECE)
 
@@ -122,13 +127,12 @@ def _pack_round(items: DataFrame, level: int, capacity: int) -> DataFrame:
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE, nearly_full: int = NEARLY_FULL) -> DataFrame:
-    """``pieces`` (doc_id, piece, start, length, ids_crc32) with ``sequence_id`` and their ``offset`` in it.
+    """``pieces`` (doc_id, piece, start, length, ids) with ``sequence_id`` and their ``offset`` in it.
 
     Every piece lies in exactly one sequence; repeated rows are packed one by one.  No pieces give no rows.
     """
-    spark = pieces.sparkSession
-    members = F.struct("doc_id", "piece", "start", "length", "ids_crc32")
-    items, done, level, before = pieces.select(F.array(members).alias("members")), [], 0, None
+    pieces = staged(pieces.withColumn("key", F.monotonically_increasing_id()), "token-pieces")
+    items, done, level, before = pieces.select(F.array(F.struct("key", "length")).alias("members")), [], 0, None
     while True:
         packed = staged(_pack_round(items, level, capacity), f"packed-{level}")
         under = F.col("filled") < capacity - nearly_full
@@ -144,10 +148,46 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE, nearly_full: int = NEARLY_
     for more in done[1:]:
         out = out.union(more)
     placed = out.select("sequence_id", F.explode(F.arrays_zip("members", "offsets")).alias("own"))
-    return placed.select("own.members.*", "sequence_id", F.col("own.offsets").alias("offset"))
+    places = placed.select("own.members.key", "sequence_id", F.col("own.offsets").alias("offset"))
+    return pieces.join(places, "key").drop("key")
+
+
+def sequences(packed: DataFrame) -> DataFrame:
+    """One row per sequence of ``pack``: sequence_id, ids (all its tokens in order) and members.
+
+    Members say which tokens of which document lie where: offset, doc_id, piece, start, length.
+    """
+    own = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "start", "length", "ids")))
+    places = F.transform("own", lambda x: F.struct(*(x[c].alias(c) for c in ("offset", "doc_id", "piece", "start", "length"))))
+    return (
+        packed.groupBy("sequence_id")
+        .agg(own.alias("own"))
+        .select("sequence_id", F.flatten("own.ids").alias("ids"), places.alias("members"))
+    )
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens.  TOKENIZER_DIR names the default folder."""
+    """The place and a checksum of every piece of every document in sequences of 2048 tokens.
+
+    TOKENIZER_DIR names the default folder.
+    """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack(staged(token_pieces(read_documents(spark, tables_dir), path), "token-pieces"))
+
+    @F.arrow_udf("array<bigint>")
+    def checksums(ids: pa.Array, lengths: pa.Array) -> pa.Array:
+        """CRC-32 of each member's ids as little-endian 32-bit numbers."""
+        data = memoryview(ids.flatten().to_numpy().astype("<u4").tobytes())
+        stops = np.cumsum(lengths.flatten().to_numpy()) * 4
+        sums = [zlib.crc32(data[a:b]) for a, b in zip([0, *stops.tolist()], stops.tolist())]
+        bounds = lengths.offsets.to_numpy() - (lengths.offsets[0].as_py() if len(lengths) else 0)
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(sums, pa.int64()))
+
+    packed = sequences(pack(token_pieces(read_documents(spark, tables_dir), path)))
+    summed = packed.select("sequence_id", "members", checksums("ids", F.col("members.length")).alias("sums"))
+    rows = summed.select("sequence_id", F.explode(F.arrays_zip("members", "sums")).alias("own"))
+    return rows.select(
+        *(f"own.members.{c}" for c in ("doc_id", "piece", "start", "length")),
+        F.col("own.sums").alias("ids_crc32"),
+        "sequence_id",
+        "own.members.offset",
+    )

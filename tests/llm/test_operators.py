@@ -181,6 +181,21 @@ def test_token_files_and_packing(spark, docs, texts, empty):
     assert packing.pack(pieces.limit(0)).count() == 0
 
 
+def test_sequences_hold_all_tokens(docs, texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    twice = docs.union(docs)  # repeated rows keep their own tokens
+    found = defaultdict(list)
+    for r in packing.sequences(packing.pack(packing.token_pieces(twice, path))).collect():
+        assert len(r.ids) == sum(m.length for m in r.members) <= packing.SEQUENCE
+        for m in r.members:
+            found[m.doc_id].append((m.start, r.ids[m.offset : m.offset + m.length]))
+    whole = wordcache.WordCache(path).whole([*(t or "" for t in texts), "no id"])
+    for key, ids in zip([*(3 * i for i in range(len(texts))), None], whole):
+        parts = sorted(found[key])
+        assert parts[::2] == parts[1::2]
+        assert [x for _, own in parts[::2] for x in own] == [*ids, packing.END_ID]
+
+
 def test_fingerprints(docs, texts, empty):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_pairs(docs).collect()}
     order = sorted((i for i in rows if i is not None), reverse=True) + [None]
