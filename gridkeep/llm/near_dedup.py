@@ -28,7 +28,7 @@ from gridkeep.llm.common import mixed, read_documents, rows_of, slices, staged,
 from gridkeep.llm.components import components
 
 #: Words in a run, and the least similarity of a link in percent.
-RUN, SIMILAR = 4, 80
+RUN, SIMILAR = 5, 80
 #: Bands of MinHash samples and samples in each: a link is missed by all bands with a chance of 3 in a million.
 BANDS, ROWS = 24, 4
 #: Samples and bits of the odd sketch.
@@ -244,5 +244,5 @@ def drop_near_duplicates(docs: DataFrame, run: int = RUN, similar: int = SIMILAR
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its group of near duplicates and whether it is the one that stays."""
-    return near_groups(read_documents(spark, tables_dir)).drop("text_hash")
+    """Every document with its group of near duplicates by runs of four words, and whether it is the one that stays."""
+    return near_groups(read_documents(spark, tables_dir), run=4).drop("text_hash")

@@ -67,11 +67,11 @@ def test_exact_duplicates_match_sql(spark, sf_dir):
     assert_same(exact_dedup.exact_duplicates(spark, sf_dir), exact_dedup.EXACT_DUPLICATES_SQL, sf_dir)
 
 
-def _near_groups(texts):
+def _near_groups(texts, run):
     sets, parent = [], list(range(len(texts)))
     for text in texts:
         words = _words((text or "").lower() if (text or "").isascii() else text)
-        sets.append({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+        sets.append({tuple(words[i : i + run]) for i in range(max(1, len(words) - run + 1))} if words else set())
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 80 * len(a | b):
@@ -80,19 +80,27 @@ def _near_groups(texts):
     return [(i * 3, len(s), parent[i] * 3) for i, s in enumerate(sets)]
 
 
-def test_near_groups(spark, docs, texts, empty):
-    rows = near_dedup.near_groups(docs).where("doc_id IS NOT NULL").collect()
-    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in rows) == _near_groups(texts)
+@pytest.mark.parametrize("run", [4, 5])
+def test_near_groups(spark, docs, texts, empty, run):
+    rows = near_dedup.near_groups(docs, run).where("doc_id IS NOT NULL").collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in rows) == _near_groups(texts, run)
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
-    assert near_dedup.near_groups(empty).count() == 0
+    assert near_dedup.near_groups(empty, run).count() == 0
     base = _prose(120, 5).split()
     chain = []  # each differs from the next in one more word, so links lead from one end to the other
     for i in range(30):
         base[4 * i] = f"new{i}"
         chain.append(" ".join(base))
     linked = spark.createDataFrame([(i * 3, t) for i, t in enumerate(chain)], "doc_id bigint, text string")
-    found = near_dedup.near_groups(linked).collect()
-    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == _near_groups(chain)
+    found = near_dedup.near_groups(linked, run).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == _near_groups(chain, run)
+
+
+def test_documents_with_scattered_edits_stay(spark):
+    words = [f"word{i}" for i in range(360)]
+    edited = [f"new{i}" if i % 40 == 20 else w for i, w in enumerate(words)]  # 78 % of the five-word runs are shared
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id bigint, text string")
+    assert near_dedup.drop_near_duplicates(docs).count() == 2
 
 
 def test_mix_reaches_targets(docs, texts, empty):
