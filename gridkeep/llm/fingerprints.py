@@ -29,33 +29,39 @@ SAMPLES = 128
 _PAIRS, _DRAWN = 1 << 16, 128
 
 
+def _gamma(a: np.ndarray, b: np.ndarray, bits: int) -> np.ndarray:
+    """Gamma(2, 1) variates from two whole numbers of ``bits`` bits each; odd ones keep both ends of the range out."""
+    one, scale = np.uint64(1), np.float32(2.0**-bits)
+    return -np.log((a | one).astype(np.float32) * scale * ((b | one).astype(np.float32) * scale))
+
+
 class WeightedSampler:
-    """Signatures of weighted word sets.  Variates come from a pool that a hash of word and sample indexes."""
+    """Signatures of weighted word sets.  Variates are made from hashes of word and sample."""
 
     def __init__(self, samples: int = SAMPLES, seed: int = 1):
-        random = np.random.RandomState(seed)
-        self._rate = random.gamma(2.0, 1.0, 1 << 16).astype(np.float32)
-        self._log_c = np.log(random.gamma(2.0, 1.0, 1 << 16)).astype(np.float32)
-        self._shift = random.uniform(0.0, 1.0, 1 << 16).astype(np.float32)
-        self._factors = mixed(np.arange(1, samples + 1, dtype=np.uint64) + np.uint64(seed << 32)) | np.uint64(1)
+        self._keys = mixed(np.arange(1, samples + 1, dtype=np.uint64) + np.uint64(seed << 32))
         self._space = np.empty((_PAIRS, samples), np.float32)
 
     def _draws(self, hashes: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
         """Every sample of each weighted word; the least value of a text also tells which word and level drew it."""
-        at = (hashes[:, None] * self._factors >> np.uint64(48)).astype(np.uint16)
-        rate, shift = self._rate[at], self._shift[at]
+        first = mixed(hashes[:, None] ^ self._keys)
+        second = mixed(first + self._keys)
+        # Of 128 bits, 21 and 21 make the rate, 22 the shift, 24 and 24 the value c; -ln(u * v) is gamma(2, 1).
+        rate = _gamma(first >> np.uint64(43), first >> np.uint64(22) & np.uint64((1 << 21) - 1), 21)
+        shift = (first & np.uint64((1 << 22) - 1)).astype(np.float32) * np.float32(2.0**-22)
+        log_c = np.log(_gamma(second >> np.uint64(40), second >> np.uint64(8) & np.uint64((1 << 24) - 1), 24))
         level = log_weights[:, None] / rate
         level += shift
         np.floor(level, out=level)
         level -= shift
         level += 1
         level *= rate
-        return np.subtract(self._log_c[at], level, out=level)
+        return np.subtract(log_c, level, out=level)
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
         """One row of 16-bit samples per text.  Texts without words, null ones included, all get the same row."""
         words, starts = split_words(texts)
-        least = np.full((len(texts), len(self._factors)), np.inf, np.float32)
+        least = np.full((len(texts), len(self._keys)), np.inf, np.float32)
         names = words.dictionary
         hashes = mixed(hash_array(np.array(names.to_pylist(), dtype=object), categorize=False)) if len(names) else None
         lengths = pc.utf8_length(names).to_numpy()

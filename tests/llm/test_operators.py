@@ -223,6 +223,12 @@ def test_sampler_estimates_generalised_jaccard():
     assert fingerprints.likeness(prints[0], prints[1]) == pytest.approx(true, abs=0.05)
 
 
+def test_long_texts_without_common_words_are_unlike():
+    texts = [" ".join(f"{name}{i}" for i in range(20_000)) for name in ("left", "right")]
+    prints = fingerprints.WeightedSampler(1024).signatures(pa.array(texts))
+    assert fingerprints.likeness(prints[0], prints[1]) < 0.01
+
+
 def test_merge_of_front_coded_runs():
     draw = random.Random(1)
     for _ in range(100):
