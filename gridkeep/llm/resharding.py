@@ -26,6 +26,8 @@ N_SHARDS = 40
 BLOCKS, ROW_BYTES = 1024, 16
 #: Bytes of text in one written file.
 FILE_BYTES = 256 << 20
+#: Columns that resharding adds.
+ADDED = ("slot", "moved", "shard")
 
 
 def min_cost_flow(supplies: Sequence[int], capacities: Sequence[int], costs: np.ndarray) -> np.ndarray:
@@ -112,8 +114,23 @@ def assign_blocks(blocks: Sequence[tuple[int, int, int]], capacities: Sequence[i
     return placed
 
 
+def kept_names(columns: Sequence[str]) -> list[str]:
+    """The names of the columns beside the added ones: those that clash get ``old_`` in front."""
+    taken, out = {c.lower() for c in (*columns, *ADDED)}, []
+    for name in columns:
+        if name.lower() in ADDED:
+            while name.lower() in taken:
+                name = f"old_{name}"
+            taken.add(name.lower())
+        out.append(name)
+    return out
+
+
 def reshard(docs: DataFrame, old_shard: str, n_shards: int = N_SHARDS, blocks: int = BLOCKS) -> DataFrame:
-    """``docs`` (doc_id, text, ``old_shard``) with new ``shard``, ``slot`` (gapless from 0) and ``moved``, as written files.
+    """``docs`` with new ``shard``, ``slot`` (gapless from 0) and ``moved``, as written files.
+
+    All columns of ``docs`` are kept, ``doc_id``, ``text`` and ``old_shard`` among them; one that is named like a new
+    column gets ``old_`` in front.
 
     New shards get near equal bytes.  ``old_shard`` is a number; shards from ``n_shards`` on are given up.  Rows with
     null ids or texts and repeated rows are placed like others.  An empty table gives no rows.  The files lie in a new
@@ -122,8 +139,11 @@ def reshard(docs: DataFrame, old_shard: str, n_shards: int = N_SHARDS, blocks: i
     spark = docs.sparkSession
     size = F.octet_length(text_or_empty()) + ROW_BYTES
     block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int")
-    rows = docs.select("doc_id", "text", F.col(old_shard).cast("int").alias("_old"), block.alias("_block"))
-    sums = rows.groupBy("_old", "_block").agg(F.sum(size).alias("bytes"), F.count(F.lit(1)).alias("n")).collect()
+    # The row travels as one column, so its names can't clash with those of the plan.
+    rows = docs.select(
+        F.struct("*").alias("row"), size.alias("size"), F.col(old_shard).cast("int").alias("_old"), block.alias("_block")
+    )
+    sums = rows.groupBy("_old", "_block").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")).collect()
     total = sum(r["bytes"] for r in sums)
     capacities = [total // n_shards + (j < total % n_shards) for j in range(n_shards)]
     placed = assign_blocks([(r["_old"], r["_block"], r["bytes"]) for r in sums], capacities)
@@ -140,29 +160,29 @@ def reshard(docs: DataFrame, old_shard: str, n_shards: int = N_SHARDS, blocks: i
         [(i, b, j, b % parts, first[j, b % parts]) for (i, b), j in placed.items()],
         "_old int, _block int, shard int, _part int, _first bigint",
     )
-    spread = Window.partitionBy("shard", "_part").orderBy("_old", "_block", "doc_id", F.crc32(F.encode("text", "UTF-8")))
+    spread = Window.partitionBy("shard", "_part").orderBy("_old", "_block", "row.doc_id", crc32_text(F.col("row.text")))
     path = scratch_path(spark, "shards")
-    (
+    own = [F.col("row").getField(c).alias(name) for c, name in zip(docs.columns, kept_names(docs.columns))]
+    placed_rows = (
         rows.join(F.broadcast(plan), ["_old", "_block"])  # at most old shards * blocks rows
         .withColumn("slot", (F.row_number().over(spread) - 1 + F.col("_first")).cast("bigint"))
-        .select("doc_id", "text", "slot", (F.col("_old") != F.col("shard")).alias("moved"), "shard")
-        .write.partitionBy("shard")
-        .parquet(path)
+        .select(*own, "slot", (F.col("_old") != F.col("shard")).alias("moved"), "shard")
     )
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, slot bigint, moved boolean, shard int"
-    return spark.read.schema(schema).parquet(path)
+    placed_rows.write.partitionBy("shard").parquet(path)
+    return spark.read.schema(placed_rows.schema).parquet(path)
 
 
 def file_shards(docs: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
     """``docs`` with ``old_shard``: its data files in order of name, dealt to the shards in turn."""
-    files = docs.select(F.input_file_name().alias("_file")).distinct()  # one short row per file
-    numbered = files.withColumn("old_shard", (F.row_number().over(Window.orderBy("_file")) - 1) % n_shards)
-    return docs.withColumn("_file", F.input_file_name()).join(F.broadcast(numbered), "_file").drop("_file")
+    files = docs.select(F.input_file_name().alias("file")).distinct()  # one short row per file
+    numbered = files.withColumn("old_shard", (F.row_number().over(Window.orderBy("file")) - 1) % n_shards)
+    rows = docs.select(F.struct("*").alias("row"), F.input_file_name().alias("file"))
+    return rows.join(F.broadcast(numbered), "file").select("row.*", "old_shard")
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents dealt from their present files to 40 shards of equal bytes, read back from the new files."""
-    docs = file_shards(read_documents(spark, tables_dir).select("doc_id", "text"))
+    docs = file_shards(read_documents(spark, tables_dir))
     return reshard(docs, "old_shard").select(
         "doc_id",
         (F.octet_length(text_or_empty()) + ROW_BYTES).cast("bigint").alias("size"),

@@ -139,6 +139,14 @@ def test_reshard(docs, texts, empty):
     assert resharding.reshard(empty.selectExpr("doc_id", "text", "0 AS old"), "old").count() == 0
 
 
+def test_reshard_keeps_all_columns(docs):
+    named = docs.selectExpr("*", "0 AS old", "n_chars AS _block", "lang AS `row`", "source AS `a.b`")
+    files = resharding.reshard(named, "old", n_shards=3)
+    names = ["old_shard" if c == "shard" else c for c in named.columns]
+    assert files.columns == [*names, "slot", "moved", "shard"]
+    assert Counter(tuple(r)[: len(names)] for r in files.collect()) == Counter(map(tuple, named.collect()))
+
+
 def test_min_cost_flow_moves_least():
     draw = random.Random(5)
     for _ in range(40):
