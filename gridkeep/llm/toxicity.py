@@ -44,30 +44,36 @@ _STATES = 200_000
 _THINNING = 6
 
 
+def _most_edits(term: str) -> int:
+    return (len(term) >= ONE_EDIT) + (len(term) >= TWO_EDITS)
+
+
 @dataclass
 class Lexicon:
     """Terms with their weights, as a trie that is searched with edits."""
 
     words: dict[str, float]
     stems: dict[str, float]
-    strict: frozenset[str] = frozenset()  # words that no misspelling stands for
+    strict: frozenset[str] = frozenset()  # words, and stems with a star, that no misspelling stands for
     _nodes: list[dict[str, int]] = field(default_factory=lambda: [{}], repr=False)
-    _ends: dict[int, tuple[str, bool]] = field(default_factory=dict, repr=False)
+    _ends: dict[int, str] = field(default_factory=dict, repr=False)
+    _stems: dict[int, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
-        for term, is_stem in [*((w, False) for w in self.words), *((s, True) for s in self.stems)]:
+        for term, ends in [*((w, self._ends) for w in self.words), *((s, self._stems) for s in self.stems)]:
             node = 0
             for letter in term:
                 if letter not in self._nodes[node]:
                     self._nodes[node][letter] = len(self._nodes)
                     self._nodes.append({})
                 node = self._nodes[node][letter]
-            self._ends[node] = (term, is_stem)
+            ends[node] = term
         self._forget()
 
     def _forget(self) -> None:
         self._start = self._closed({(0, 0)})
         self._moves: dict[tuple[frozenset, str], frozenset] = {}
+        self._near: dict[frozenset, frozenset] = {}
 
     def _closed(self, state: set[tuple[int, int]]) -> frozenset:
         """The state with the nodes that letters missing from the text lead to."""
@@ -91,35 +97,41 @@ class Lexicon:
                 reached.update((child, edits + 1) for child in self._nodes[node].values())
         return self._closed(reached)
 
-    def find(self, word: str) -> tuple[str, int] | None:
-        """The term that ``word`` stands for and the edits between them, or None; stems take no edits."""
+    def _edited_stems(self, state: frozenset) -> frozenset:
+        """(edits, stem with a star) for the stems that letters leading to ``state`` stand for with edits."""
+        if state not in self._near:
+            ends = ((edits, self._stems[n]) for n, edits in state if edits and n in self._stems)
+            self._near[state] = frozenset((edits, f"{s}*") for edits, s in ends if edits <= _most_edits(s))
+        return self._near[state]
+
+    def matches(self, word: str) -> list[tuple[int, str]]:
+        """(edits, term) for all terms that ``word`` may stand for, the best first; an edited stem ends in a star."""
         if len(self._moves) > _STATES:
             self._forget()
-        state, node, stem = self._start, 0, None
+        state, node, stem, near = self._start, 0, None, set()
         for letter in word:
             node = self._nodes[node].get(letter, -1) if node >= 0 else -1
-            if node in self._ends and self._ends[node][1]:
-                stem = self._ends[node][0]
+            stem = self._stems.get(node, stem)
             key = (state, letter)
             state = self._moves.get(key)
             if state is None:
                 state = self._moves[key] = self._move(*key)
             if not state:
                 break
-        found = [
-            (edits, self._ends[n][0])
-            for n, edits in state
-            if n in self._ends
-            and not self._ends[n][1]
-            and (not edits or self._ends[n][0] not in self.strict)
-            and edits <= (len(self._ends[n][0]) >= ONE_EDIT) + (len(self._ends[n][0]) >= TWO_EDITS)
-        ]
-        if found and (min(found)[0] == 0 or stem is None):
-            return min(found)[::-1]
-        return (stem, 0) if stem else None
+            near |= self._edited_stems(state)
+        near.update((edits, self._ends[n]) for n, edits in state if n in self._ends and edits <= _most_edits(self._ends[n]))
+        found = sorted(x for x in near if not x[0] or x[1] not in self.strict)
+        if stem and not (found and found[0][0] == 0):
+            found.insert(0, (0, stem))
+        return found
+
+    def find(self, word: str) -> tuple[str, int] | None:
+        """The term that ``word`` stands for and the edits between them, or None."""
+        found = self.matches(word)
+        return found[0][::-1] if found else None
 
     def weight(self, term: str, edits: int) -> float:
-        return self.words.get(term, self.stems.get(term, 0.0)) * (1 - PER_EDIT * edits)
+        return self.words.get(term, self.stems.get(term.rstrip("*"), 0.0)) * (1 - PER_EDIT * edits)
 
 
 def _signs(words: list[str], at: int) -> int:
@@ -237,12 +249,14 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
     odds = lambda r: math.log((r["toxic"] + 0.5) / (r["n"] - r["toxic"] + 0.5) * (1 - share) / share)
     words = {r["entry"]: r for r in strong if r["entry"][-1] != "*"}
     stems: dict[str, float] = {}
+    # Longer stems and words of a family stay beside its shortest stem, with that one's weight: they allow misspellings.
+    family = lambda term, r: next((stems[s] for s in stems if term.startswith(s)), odds(r))
     for r in sorted((r for r in strong if r["entry"][-1] == "*"), key=lambda r: len(r["entry"])):
         stem = r["entry"][:-1]
         commonest = max((w["toxic"] for x, w in words.items() if x.startswith(stem)), default=0)
-        if r["toxic"] >= FAMILY * commonest and not any(stem.startswith(s) for s in stems):
-            stems[stem] = odds(r)
-    return Lexicon({w: odds(r) for w, r in words.items() if not any(w.startswith(s) for s in stems)}, stems)
+        if r["toxic"] >= FAMILY * commonest:
+            stems[stem] = family(stem, r)
+    return Lexicon({w: family(w, r) for w, r in words.items()}, stems)
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -282,19 +296,23 @@ def fit(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE) -> Toxici
         def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch):
-                    edits: list[set[str]] = [set() for _ in range(len(part))]
-                    for text, term, n_edits, _ in hits(lexicon, part.column(0)):
-                        if n_edits:
-                            edits[text].add(term)
-                    columns = [pa.array(model.evidence(part.column(0))), part.column(1), pa.array(map(list, edits))]
-                    yield pa.record_batch([*columns[:2], columns[2].cast(pa.list_(pa.string()))], ["x", "toxic", "edited"])
+                    yield pa.record_batch([pa.array(model.evidence(part.column(0))), part.column(1)], ["x", "toxic"])
 
-        return sample.select("text", "toxic").mapInArrow(own, "x double, toxic int, edited array<string>")
+        return sample.select("text", "toxic").mapInArrow(own, "x double, toxic int")
+
+    def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Terms that words of the texts come within an edit of, where they aren't terms themselves."""
+        for batch in batches:
+            for part in slices(batch):
+                names = split_words(part.column(0))[0].dictionary.to_pylist()
+                found = (lexicon.matches(w) for w in {w for name in names for w in _LETTERS.findall(name.lower())})
+                near = {term for own in found if own and own[0][0] for _, term in own}
+                yield pa.record_batch([pa.array(list(near), pa.string())], ["term"])
 
     # A term that clean documents come within an edit of by chance only counts when spelled right.
-    near = measure(lexicon).where("toxic = 0").select(F.explode("edited").alias("term")).distinct().collect()
+    near = sample.where("toxic = 0").select("text").mapInArrow(near_terms, "term string").distinct().collect()
     lexicon = Lexicon(lexicon.words, lexicon.stems, frozenset(r["term"] for r in near))
-    rows = measure(lexicon).select("x", "toxic").toPandas()
+    rows = measure(lexicon).toPandas()
     if rows["toxic"].nunique() < 2:
         share = (rows["toxic"].sum() + 0.5) / (len(rows) + 1) if len(rows) else 0.0
         return ToxicityModel(lexicon, math.log(share / (1 - share)) if share else -10.0, 0.0)

@@ -269,6 +269,25 @@ def test_lexicon_finds_misspellings_within_edits():
     assert {word: lexicon.find(word) for word in cases} == cases
 
 
+def test_lexicon_finds_misspelled_stems():
+    lexicon = toxicity.Lexicon({"grumblers": 2.0}, {"grumbl": 2.0, "snar": 1.0})
+    cases = {"grumbling": ("grumbl", 0), "grunbling": ("grumbl*", 1), "gumbling": ("grumbl*", 1), "grunmling": None,
+             "gumbllers": ("grumbl*", 1), "gunblers": ("grumblers", 2), "snraling": None, "grumblers": ("grumblers", 0)}
+    assert {word: lexicon.find(word) for word in cases} == cases
+    assert lexicon.weight("grumbl*", 1) == lexicon.weight("grumblers", 1) > 0
+    strict = toxicity.Lexicon(lexicon.words, lexicon.stems, frozenset(["grumbl*"]))
+    assert strict.find("grunbling") is None and strict.find("grunblers") == ("grumblers", 1)
+
+
+def test_learned_families_are_found_misspelled(spark):
+    # Made-up texts: words of one family mark the toxic ones.
+    endings = ["ing", "ers", "ed", "y", "some", "ingly"]
+    rows = [(f"{_prose(20, i)} grumbl{endings[i // 3 % 6]}" if i % 3 == 0 else _prose(21, i), int(i % 3 == 0)) for i in range(600)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert lexicon.stems and lexicon.find("grumbling")
+    assert lexicon.find("gtumblingly") and lexicon.find("gtumblious")
+
+
 def test_quotation_counts_less_than_abuse():
     model = toxicity.ToxicityModel(toxicity.Lexicon({"grumble": 2.0}, {}), 0.0, 1.0)
     plain, quoted, none, null = model.evidence(pa.array(["you grumble again", 'he said "you grumble" to us', "fine", None]))
