@@ -7,6 +7,10 @@ distances, so only suffixes that start at anchors need sorting, and only those
 whose anchor recurs with different surroundings.  Tasks sort these suffixes,
 exchange them as front-coded runs and merge the runs; strings that repeat come
 out side by side.
+
+An anchor in a passage that very many documents share has more surroundings
+than one task can hold.  Its strings are dealt out one by one instead, by
+anchor, distance and content.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridkeep.llm.common import mixed, partitions, read_documents, rows_of, slices, staged, text_hash
@@ -28,6 +32,10 @@ LENGTH, ANCHOR = 200, 32
 REACH = LENGTH - ANCHOR + 1
 #: Suffixes that a task sorts into one run, and that are compared at once after the merge.
 RUN, COMPARED = 50_000, 20_000
+#: Different surroundings of one anchor that a single task compares at most.
+TOGETHER = 5_000
+#: Neighbouring distances whose strings are first judged by the bytes that all of them have.
+BLOCK = 13
 _PIECE = 1 << 22
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 _BASE = np.uint64(0x5851F42D4C957F2D)
@@ -92,6 +100,15 @@ def _find_anchors(docs: DataFrame) -> DataFrame:
     )
 
 
+def _with_suffixes(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """text and _chosen_suffixes (a list) of each document that has suffixes in ``chosen``."""
+    lists = chosen.groupBy("doc_id", "text_hash").agg(
+        F.collect_list(F.struct("seed", "around", "n", "at", "least", "most")).alias("suffixes")
+    )
+    rows = rows_of(docs, lists, "inner").dropDuplicates(["doc_id", "text_hash"])
+    return rows.select("text", "_chosen_suffixes")
+
+
 def _runs(docs: DataFrame, chosen: DataFrame, ranges: int) -> DataFrame:
     """Sorted, front-coded runs of the chosen suffixes, cut into ranges of their anchors' hashes: range, run.
 
@@ -129,11 +146,7 @@ def _runs(docs: DataFrame, chosen: DataFrame, ranges: int) -> DataFrame:
         if held:
             yield flush()
 
-    lists = chosen.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("seed", "around", "n", "at", "least", "most")).alias("suffixes")
-    )
-    rows = rows_of(docs, lists, "inner").dropDuplicates(["doc_id", "text_hash"])
-    return rows.select("text", "_chosen_suffixes").mapInArrow(sort, "range bigint, run binary")
+    return _with_suffixes(docs, chosen).mapInArrow(sort, "range bigint, run binary")
 
 
 def repeated_starts(entries: list[tuple[int, bytes, bytes]]) -> np.ndarray:
@@ -198,6 +211,46 @@ def _merged(runs: DataFrame, ranges: int) -> DataFrame:
     return runs.groupBy("range").applyInArrow(merge, "seed bigint, around bigint, low bigint, high bigint")
 
 
+def _dealt_out(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """What ``_merged`` finds, for anchors with any number of surroundings: no task needs all strings of an anchor."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                for text, suffixes in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    data = text.encode()
+                    for at in range(0, len(suffixes), COMPARED):
+                        own = suffixes[at : at + COMPARED]
+                        columns = [pa.array([x[c] for x in own], pa.int64()) for c in ("seed", "around", "n", "least", "most")]
+                        around = [data[x["at"] - x["most"] : x["at"] - x["least"] + LENGTH] for x in own]
+                        yield pa.record_batch(
+                            [*columns, pa.array(around, pa.binary())], ["seed", "around", "n", "least", "most", "bytes"]
+                        )
+
+    def repeated(rows: DataFrame, width: int) -> DataFrame:
+        """Rows for which the bytes shared by the strings from ``distance`` on, ``width`` of them, occur again."""
+        own = F.substring("bytes", F.col("most") - F.col("distance") + 1, F.lit(LENGTH - width + 1))
+        keys = {"key": F.xxhash64("seed", "distance", own), "key_2": F.hash(own, "distance")}
+        keyed = rows.withColumns(keys)
+        twice = keyed.groupBy(*keys).agg(F.sum("n").alias("places")).where("places > 1")
+        return keyed.join(twice, [*keys], "left_semi").drop(*keys)
+
+    kinds = "seed bigint, around bigint, n bigint, least bigint, most bigint, bytes binary"
+    places = staged(_with_suffixes(docs, chosen).mapInArrow(cut, kinds), "surroundings")
+    blocks = F.expr(f"sequence(least - least % {BLOCK}, most, {BLOCK}L)")
+    rows = staged(repeated(places.withColumn("distance", F.explode(blocks)), BLOCK), "repeated-blocks")
+    single = F.expr(f"sequence(greatest(least, distance), least(most, distance + {BLOCK - 1}))")
+    rows = repeated(rows.withColumn("distance", F.explode(single)), 1)
+    # Distances in a row make one stretch; an anchor's surroundings have at most REACH of them.
+    order = F.row_number().over(Window.partitionBy("seed", "around").orderBy("distance"))
+    return (
+        rows.select("seed", "around", "distance", (F.col("distance") - order).alias("stretch"))
+        .groupBy("seed", "around", "stretch")
+        .agg(F.min("distance").alias("low"), F.max("distance").alias("high"))
+        .drop("stretch")
+    )
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Bytes of ``docs`` (doc_id, text_hash, text) that repeated strings cover: doc_id, text_hash, start, stop; may overlap."""
     places = _find_anchors(docs)
@@ -208,14 +261,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     whole = again.where("kinds = 1").select(
         "doc_id", "text_hash", (F.col("at") - F.col("most")).alias("start"), (F.col("at") - F.col("least") + LENGTH).alias("stop")
     )
-    chosen = (
-        again.where("kinds > 1")
-        .groupBy("seed", "around")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_hash", "at", "least", "most")).alias("one"))
-        .select("seed", "around", "n", "one.*")
-    )
+
+    def chosen(which: str) -> DataFrame:
+        one = F.min(F.struct("doc_id", "text_hash", "at", "least", "most")).alias("one")
+        kinds = again.where(which).groupBy("seed", "around").agg(F.count(F.lit(1)).alias("n"), one)
+        return kinds.select("seed", "around", "n", "one.*")
+
     ranges = partitions(docs.sparkSession) * 4
-    found = staged(_merged(_runs(docs, chosen, ranges), ranges), "repeats")
+    found = staged(_merged(_runs(docs, chosen(f"kinds > 1 AND kinds <= {TOGETHER}"), ranges), ranges), "repeats")
+    if again.where(f"kinds > {TOGETHER}").head(1):
+        found = found.union(staged(_dealt_out(docs, chosen(f"kinds > {TOGETHER}")), "dealt-repeats"))
     partly = again.where("kinds > 1").join(found, ["seed", "around"]).select(
         "doc_id", "text_hash", (F.col("at") - F.col("high")).alias("start"), (F.col("at") - F.col("low") + LENGTH).alias("stop")
     )

@@ -249,19 +249,42 @@ def test_merge_of_front_coded_runs():
         assert all(n == suffix_merge.shared(a, b) for (_, a, _), (n, b, _) in zip(merged, merged[1:]))
 
 
-def test_repeated_text(docs, texts, empty):
-    known = [(t or "").encode() for t in texts] + [b"no id"]
+def _without_repeats(known):
     counts = Counter(t[i : i + 200] for t in known for i in range(len(t) - 199))
     want = Counter()
     for t in known:
         gone = set().union(*(range(i, i + 200) for i in range(len(t) - 199) if counts[t[i : i + 200]] > 1))
         rest = bytes(c for i, c in enumerate(t) if i not in gone)
         want[len(t), len(gone), sum(i - 1 not in gone for i in gone), rest] += 1
+    return want
+
+
+def test_repeated_text(docs, texts, empty):
+    want = _without_repeats([(t or "").encode() for t in texts] + [b"no id"])
     rows = repeated_text.without_repeats(docs).collect()
     assert Counter((r.n_bytes, r.n_removed, r.n_spans, bytes(r["kept"])) for r in rows) == want
     assert repeated_text.without_repeats(empty).count() == 0
 
 
+def test_passage_in_many_documents_is_dealt_out(spark, monkeypatch):
+    draw, passage, held = random.Random(9), _prose(80, 30), []
+    other = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    texts = [f"{other(150)}{passage[: draw.choice([90, 185, 195, 199, 200, 230])]}{other(150)}" for _ in range(120)]
+    texts += [texts[0][:260] + other(90), "é" + texts[1][40:]]
+
+    def merged(runs, ranges, merge=repeated_text._merged):
+        held.extend(e for r in runs.collect() for e in suffix_merge.read_run(bytes(r.run)))
+        return merge(runs, ranges)
+
+    monkeypatch.setattr(repeated_text, "TOGETHER", 10, raising=False)
+    monkeypatch.setattr(repeated_text, "_merged", merged)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = repeated_text.without_repeats(docs).collect()
+    want = _without_repeats([t.encode() for t in texts])
+    assert Counter((r.n_bytes, r.n_removed, r.n_spans, bytes(r["kept"])) for r in rows) == want
+    assert max(Counter(string[:8] for _, string, _ in held).values(), default=0) <= 10
+
+
 def test_lexicon_finds_misspellings_within_edits():
     lexicon = toxicity.Lexicon({"grumble": 2.0, "fie": 1.0, "curmudgeon": 3.0}, {"snar": 1.0})
     cases = {"grumble": ("grumble", 0), "grumbel": None, "grumbl": ("grumble", 1), "grummble": ("grumble", 1),
