@@ -71,25 +71,26 @@ def split_terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 @dataclass
 class Queries:
-    """A block of queries: ids, their distinct terms, and per query its terms' codes with their repeats."""
+    """A block of queries: ids, their distinct terms, per query its terms' codes with their repeats, sketch width."""
 
     ids: list
     terms: list[str]
     codes: list[np.ndarray]
     repeats: list[np.ndarray]
+    width: int
 
     @classmethod
-    def of(cls, ids: list, texts: list[str | None]) -> Queries:
+    def of(cls, ids: list, texts: list[str | None], width: int = COORDINATES) -> Queries:
         words, starts = split_terms(pa.array(texts, pa.large_string()))
         known: dict[str, int] = {}
         spelled = words.dictionary.take(words.indices).to_pylist()
         counted = [Counter(spelled[a:b]) for a, b in zip(starts, starts[1:])]
         codes = [np.array([known.setdefault(t, len(known)) for t in c], np.int64) for c in counted]
-        return cls(ids, list(known), codes, [np.array(list(c.values()), np.int64) for c in counted])
+        return cls(ids, list(known), codes, [np.array(list(c.values()), np.int64) for c in counted], width)
 
     def coordinates(self) -> np.ndarray:
         """Each term's coordinate in a sketch."""
-        return (pd.util.hash_array(np.array(self.terms, object), categorize=False) % np.uint64(COORDINATES)).astype(np.int64)
+        return (pd.util.hash_array(np.array(self.terms, object), categorize=False) % np.uint64(self.width)).astype(np.int64)
 
 
 _INDEX = "doc_id bigint, n_terms bigint, sketch binary, codes array<int>, counts array<int>"
@@ -97,7 +98,7 @@ _INDEX = "doc_id bigint, n_terms bigint, sketch binary, codes array<int>, counts
 
 def index_documents(docs: DataFrame, queries: Queries) -> DataFrame:
     """One row per document: its number of terms, its sketch, and how often it holds each term of the queries."""
-    asked, coordinates = pa.array(queries.terms, pa.large_string()), queries.coordinates()
+    asked, coordinates, width = pa.array(queries.terms, pa.large_string()), queries.coordinates(), queries.width
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,10 +109,10 @@ def index_documents(docs: DataFrame, queries: Queries) -> DataFrame:
                 own = np.repeat(np.arange(len(rows)), np.diff(starts))
                 held, counts = np.unique((own * len(asked) + code)[code >= 0], return_counts=True)
                 own, code = np.divmod(held, max(1, len(asked)))
-                sketch = np.zeros(len(rows) * COORDINATES, np.uint8)
-                np.maximum.at(sketch, own * COORDINATES + coordinates[code], np.minimum(counts, _MANY).astype(np.uint8))
+                sketch = np.zeros(len(rows) * width, np.uint8)
+                np.maximum.at(sketch, own * width + coordinates[code], np.minimum(counts, _MANY).astype(np.uint8))
                 offsets = pa.array(np.searchsorted(own, np.arange(len(rows) + 1)).astype(np.int32))
-                ends = pa.py_buffer(np.arange(len(rows) + 1, dtype=np.int32) * COORDINATES)
+                ends = pa.py_buffer(np.arange(len(rows) + 1, dtype=np.int32) * width)
                 yield pa.record_batch(
                     [
                         rows.column(0),
@@ -140,7 +141,7 @@ class BestDocuments:
         self._first = np.concatenate([[0], np.cumsum(sizes)])
         self._codes = np.concatenate([*queries.codes, np.zeros(0, np.int64)])
         self._weights = weights[self._codes] * np.concatenate([*queries.repeats, np.zeros(0, np.int64)])
-        self._lookup = np.zeros((COORDINATES, len(sizes)))
+        self._lookup = np.zeros((queries.width, len(sizes)))
         owner = np.repeat(np.arange(len(sizes)), sizes)
         np.add.at(self._lookup, (queries.coordinates()[self._codes], owner), self._weights)
         # Kept documents: query, score, whether there is an id, id.
@@ -179,8 +180,8 @@ class BestDocuments:
             return
         counts = batch.column("counts").flatten().to_numpy().astype(np.int64)
         length = 25 + 75 * batch.column("n_terms").to_numpy() * self._docs // self._terms
-        sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(n, COORDINATES)
-        most = np.zeros((n, COORDINATES))
+        sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(n, -1)
+        most = np.zeros(sketch.shape)
         row, column = np.nonzero(sketch)
         count = sketch[row, column].astype(np.int64)
         most[row, column] = np.where(count < _MANY, impact(count, length[row]), 1_000_000)
@@ -227,28 +228,28 @@ def _search_block(docs: DataFrame, queries: Queries, best: int) -> DataFrame:
     return ranked.select("item_id", "rank", "doc_id", "score")
 
 
-def _blocks(items: DataFrame) -> Iterator[Queries]:
+def _blocks(items: DataFrame, width: int) -> Iterator[Queries]:
     ids, texts, size = [], [], 0
     for row in items.select(F.col("item_id").cast("bigint").alias("item_id"), "text").toLocalIterator():
         length = len((row["text"] or "").encode())
         if ids and (len(ids) >= BLOCK_QUERIES or size + length > BLOCK_BYTES):
-            yield Queries.of(ids, texts)
+            yield Queries.of(ids, texts, width)
             ids, texts, size = [], [], 0
         ids.append(row["item_id"])
         texts.append(row["text"])
         size += length
-    yield Queries.of(ids, texts)
+    yield Queries.of(ids, texts, width)
 
 
-def search(docs: DataFrame, items: DataFrame, best: int = BEST) -> DataFrame:
+def search(docs: DataFrame, items: DataFrame, best: int = BEST, width: int = COORDINATES) -> DataFrame:
     """The ``best`` highest-scoring documents (doc_id, text) for each item (item_id, text): item_id, rank, doc_id, score.
 
     Terms are runs of ASCII letters and digits and of all other characters beyond ASCII; only A-Z are folded.  Equal
     scores rank by ascending ``doc_id``, none last.  Null and empty texts have no terms: such a document is never
     found, such an item finds nothing.  Repeated rows are searched and ranked each on their own; other columns are
-    ignored.  Without documents or items the result is empty.
+    ignored.  Without documents or items the result is empty.  A greater ``width`` of the sketches makes tighter bounds.
     """
-    found = [staged(_search_block(docs, queries, best), "search-results") for queries in _blocks(items)]
+    found = [staged(_search_block(docs, queries, best), "search-results") for queries in _blocks(items, width)]
     result = found[0]
     for block in found[1:]:
         result = result.unionByName(block)
