@@ -33,7 +33,7 @@ SPACE = "▁"  # how pieces spell a space
 #: Units up to this many characters share agendas; longer ones use a heap each.
 SHORT = 32
 #: Text handled at once: the more, the fewer units come again.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 _NEVER = np.iinfo(np.int64).max
 
 
