@@ -40,6 +40,16 @@ def lenient_decimal_number(c: Column) -> Column:
     return F.when(c.rlike(pattern), F.trim(c).try_cast("double"))
 
 
+def plain_decimal(c: Column) -> Column:
+    """Text written as a plain decimal number (optional sign, digits, at most one '.') as DOUBLE, else NULL."""
+    return F.nullif(F.regexp_extract(c, r"^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$", 1), F.lit("")).try_cast("double")
+
+
+def iso_date(c: Column) -> Column:
+    """Text written yyyy-MM-dd as a date, else NULL."""
+    return F.try_to_date(F.nullif(F.regexp_extract(c, r"^\s*(\d{4}-\d{2}-\d{2})\s*$", 1), F.lit("")), "yyyy-MM-dd")
+
+
 def join_key(*parts: Column) -> Column:
     """Row key of parts joined by '~'; a NULL part is an empty string."""
     return F.concat_ws("~", *[F.coalesce(p.cast("string"), F.lit("")) for p in parts])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridkeep.operators import consumption as cons
+from gridkeep.operators import graph as gr
 from gridkeep.operators import incremental as inc
 from gridkeep.operators import store
 from gridkeep.session import ensure_utc, scratch_path
@@ -479,3 +480,43 @@ SELECT cups, data_type, CAST(date_trunc('month', timezone('Europe/Madrid', datet
 FROM stored GROUP BY ALL
 """
 )
+
+
+def peak_power(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest power drawn per supply, year and tariff period, for a review of contracted power."""
+    return cons.peak_power(read_table(spark, tables_dir, "max_power"))
+
+
+PEAK_POWER_SQL = (
+    "WITH s AS (SELECT * FROM max_power QUALIFY row_number() OVER (PARTITION BY cups, datetime ORDER BY fetched_at DESC) = 1), p AS ("
+    + " UNION ALL ".join(f"SELECT cups, {n} AS period, datetime_period_{n} AS t, maxPower_period_{n} AS power FROM s" for n in range(1, 7))
+    + """)
+SELECT cups, year(timezone('Europe/Madrid', t))::INTEGER AS year, period, max(power) AS peak,
+       first(t ORDER BY power DESC, t) AS peak_at, count(*) AS records
+FROM p WHERE t IS NOT NULL AND power IS NOT NULL GROUP BY ALL
+"""
+)
+
+
+def tenant_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly electricity use of each top-level organization over all supplies of the accounts below it."""
+    accounts = gr.resolve_root_tenant(read_table(spark, tables_dir, "graph_nodes"))
+    return cons.tenant_energy(accounts, _supplies(spark, tables_dir), _consumption(spark, tables_dir))
+
+
+def _tenant_energy_sql() -> str:
+    from gridkeep.jobs.graph import RESOLVE_ROOT_TENANT_SQL
+
+    return f"""
+WITH t AS ({RESOLVE_ROOT_TENANT_SQL}),
+o AS (SELECT DISTINCT s.cups, t.root_id, t.namespace FROM supplies s JOIN t ON t.username = s.nif),
+c AS (SELECT * FROM consumption QUALIFY row_number() OVER (PARTITION BY cups, datetime
+        ORDER BY fetched_at DESC, run_id DESC, consumptionKWh DESC NULLS LAST, obtainMethod DESC NULLS LAST) = 1)
+SELECT o.root_id, date_trunc('month', timezone('Europe/Madrid', c.datetime))::DATE AS month, any_value(o.namespace) AS namespace,
+       count(DISTINCT c.cups) AS supplies, count(*) AS readings, count(*) FILTER (WHERE c.obtainMethod = 'Estimada') AS estimated,
+       sum(c.consumptionKWh) AS kwh
+FROM c JOIN o USING (cups) GROUP BY 1, 2
+"""
+
+
+TENANT_ENERGY_SQL = _tenant_energy_sql()

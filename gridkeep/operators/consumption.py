@@ -135,3 +135,58 @@ def consumption_quality(stored: DataFrame, zone: str = MADRID) -> DataFrame:
         F.count_if(v.isNull()).alias("missing_values"),
         F.count_if(v < 0).alias("negative_values"),
     )
+
+
+def peak_power(records: DataFrame, periods: int = 6, zone: str = MADRID) -> DataFrame:
+    """Highest power per supply, local year and tariff period, from the latest fetch of each monthly record.
+
+    A record's periods become rows with times of their own; a period without a time or power gives none.
+    """
+    wide = [f"{field}_period_{n}" for n in range(1, periods + 1) for field in ("datetime", "maxPower")]
+    stored = latest_per_key(records.select("cups", "datetime", "fetched_at", *wide), ["cups", "datetime"], ["fetched_at"])
+    period = [
+        F.struct(F.lit(n).alias("period"), F.col(f"datetime_period_{n}").alias("at"), F.col(f"maxPower_period_{n}").alias("power"))
+        for n in range(1, periods + 1)
+    ]
+    values = stored.select("cups", F.inline(F.array(*period))).where("at IS NOT NULL AND power IS NOT NULL")
+    # The greatest power, then the earliest time.
+    best = F.max(F.struct("power", (-F.unix_micros("at")).alias("before")))
+    year = F.year(F.from_utc_timestamp("at", zone)).alias("year")
+    return (
+        values.groupBy("cups", year, "period")
+        .agg(best.alias("_b"), F.count(F.lit(1)).alias("records"))
+        .select("cups", "year", "period", F.col("_b.power").alias("peak"), F.timestamp_micros(-F.col("_b.before")).alias("peak_at"), "records")
+    )
+
+
+def tenant_energy(accounts: DataFrame, supplies: DataFrame, landed: DataFrame, zone: str = MADRID) -> DataFrame:
+    """Monthly electricity use of each top-level organization over the supplies of its accounts.
+
+    ``accounts`` (username, root_id, namespace) names the organizations above each account.  Readings are summed per
+    supply and month first; these few rows then meet the distinct organizations of the supply, so that none counts
+    twice however many listings, accounts or paths lead to it.
+    """
+    stored = latest_per_key(
+        landed.select("cups", "datetime", "consumptionKWh", "obtainMethod", "run_id", "fetched_at"),
+        ["cups", "datetime"],
+        ["fetched_at", "run_id", "consumptionKWh", "obtainMethod"],
+    )
+    month = F.trunc(local_date("datetime", zone), "month").alias("month")
+    monthly = stored.groupBy("cups", month).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("obtainMethod") == "Estimada").alias("estimated"),
+        F.sum("consumptionKWh").alias("kwh"),
+    )
+    listed = supplies.select("cups", F.col("nif").alias("username")).distinct()
+    owned = listed.join(accounts.select("username", "root_id", "namespace"), "username").drop("username").distinct()
+    return (
+        monthly.join(owned, "cups")
+        .groupBy("root_id", "month")
+        .agg(
+            F.first("namespace").alias("namespace"),
+            F.count(F.lit(1)).alias("supplies"),
+            F.sum("readings").alias("readings"),
+            F.sum("estimated").alias("estimated"),
+            F.sum("kwh").alias("kwh"),
+        )
+    )

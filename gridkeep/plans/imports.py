@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridkeep.operators import inventory as inv
 from gridkeep.operators import store
 from gridkeep.operators.entities import enrich_supplies
 from gridkeep.operators.envelopes import pack_envelopes, publish_fanout
@@ -64,3 +65,11 @@ def import_entities(spark: SparkSession, entities: dict[str, DataFrame], root: s
     )
     publish_fanout(env, topics, ["run_id"]).write.partitionBy("topic").parquet(f"{root}/topics/run={run_id}/attempt={store.new_attempt()}")
     return enriched
+
+
+def import_inventory(spark: SparkSession, workbook_rows: DataFrame, root: str) -> DataFrame:
+    """Store the buildings of landed inventory workbooks under their number; buildings of earlier imports stay."""
+    buildings = inv.building_inventory(inv.inventory_rows(workbook_rows))
+    current = store.read_current(spark, root)
+    store.write_version(buildings if current is None else store.upsert_state(current, buildings, ["Num_Ens_Inventari"]), root)
+    return store.read_current(spark, root)

@@ -37,6 +37,16 @@ SCHEMAS: dict[str, str] = {
     "workbook_rows": "`file` STRING, `sheet_row` INT, `cells` ARRAY<STRING>",
     "graph_nodes": "`id` STRING, `label` STRING, `uri` STRING, `user_id` STRING, `username` STRING, "
     "`lat` STRING, `long` STRING, `links` ARRAY<STRUCT<`type`: STRING, `dst`: STRING>>",
+    "poll_outcomes": "`visit_id` STRING, `point_no` INT, `building_id` STRING, `building_name` STRING, `date` TIMESTAMP, "
+    "`device_name` STRING, `device_id` INT, `device_type` STRING, `successful` BOOLEAN, `value` STRING",
+    "site_records": "`id` STRING, `kind` STRING, `id_centres_consum` STRING, `username` STRING, `cups` STRING, "
+    "`id_entity` STRING, `name` STRING, `inventory_code` STRING, `area` DOUBLE, `peak_kw` DOUBLE, `error` STRING, "
+    "`imported_at` TIMESTAMP",
+    "max_power": "`cups` STRING, `datetime` TIMESTAMP, "
+    + "".join(f"`datetime_period_{n}` TIMESTAMP, `maxPower_period_{n}` DOUBLE, " for n in range(1, 7))
+    + "`fetched_at` TIMESTAMP",
+    "certificates": "`num_cas` STRING, `cadastral_ref` STRING, `town` STRING, `use` STRING, `entry_date` DATE, "
+    "`rating` STRING, `primary_energy` DOUBLE, `updated_at` TIMESTAMP",
 }
 
 
