@@ -45,6 +45,19 @@ def plain_decimal(c: Column) -> Column:
     return F.nullif(F.regexp_extract(c, r"^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$", 1), F.lit("")).try_cast("double")
 
 
+def decimal_text(c: Column) -> Column:
+    """A DOUBLE as its shortest round-trip decimal text, never with an exponent; at least one digit follows the point."""
+    text = c.cast("string")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([\d.]+)E", 1), r"\.0$|\.", "")
+    power = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    size = F.length(digits)
+    large = F.when(size > power + 1, F.concat(F.substring(digits, F.lit(1), power + 1), F.lit("."), F.substring(digits, power + 2, size)))
+    large = large.otherwise(F.concat(F.rpad(digits, power + 1, "0"), F.lit(".0")))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(text.contains("E"), F.concat(sign, F.when(power >= 0, large).otherwise(small))).otherwise(text)
+
+
 def iso_date(c: Column) -> Column:
     """Text written yyyy-MM-dd as a date, else NULL."""
     return F.try_to_date(F.nullif(F.regexp_extract(c, r"^\s*(\d{4}-\d{2}-\d{2})\s*$", 1), F.lit("")), "yyyy-MM-dd")

@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gridkeep.jobs.inventory import ISO_DATE, PLAIN_NUMBER
 from gridkeep.operators import buildings as bd
 from gridkeep.operators import inventory as inv
+from gridkeep.operators.entities import enrich_supplies as enrich
+from gridkeep.plans.imports import import_entities
+from gridkeep.session import scratch_path
 from gridkeep.tables import read_table
 
+NAMESPACE = "https://data.example-energy.test/"
+
 _CURRENT_SQL = """
 rec AS (SELECT * FROM site_records QUALIFY row_number() OVER (PARTITION BY kind, id ORDER BY imported_at DESC) = 1),
 bld AS (SELECT * FROM rec WHERE kind = 'building'),
@@ -68,3 +73,25 @@ SELECT file, sheet_row, code AS building_CodeEns_GPG, declared, before_days, bef
 FROM w
 """
 )
+
+
+_SUPPLY_FIELDS = ["id_centres_consum", "username", "cups", "name"]
+_BUILDING_FIELDS = ["id_entity", "name", "inventory_code", "area"]
+
+
+def enrich_supplies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current metering supplies joined to their current buildings."""
+    records = read_table(spark, tables_dir, "site_records")
+    return enrich(bd.current_records(records, "supply", _SUPPLY_FIELDS), bd.current_records(records, "building", _BUILDING_FIELDS))
+
+
+def entity_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the metering provider's entities, buildings, supplies and solar plants by id, and publish enriched supplies."""
+    records = read_table(spark, tables_dir, "site_records")
+    entities = {
+        "entities": bd.current_records(records, "entity", ["name"]),
+        "buildings": bd.current_records(records, "building", _BUILDING_FIELDS),
+        "supplies": bd.current_records(records, "supply", _SUPPLY_FIELDS),
+        "solar_plants": bd.current_records(records, "solar_plant", ["id_centres_consum", "peak_kw"]),
+    }
+    return import_entities(spark, entities, scratch_path(spark, "entity_import"), "entities-2023-12-20", NAMESPACE)

@@ -12,6 +12,7 @@ from gridkeep.operators import graph as gr
 from gridkeep.operators import incremental as inc
 from gridkeep.operators import store
 from gridkeep.session import ensure_utc, scratch_path
+from gridkeep.sources import fetch
 from gridkeep.tables import read_table
 
 TODAY = dt.date(2023, 12, 20)
@@ -321,12 +322,13 @@ SERIES_GAPS_SQL = (
     "WITH "
     + _STORED_SQL
     + """,
-o AS (SELECT cups, data_type, epoch(datetime)::BIGINT AS t,
-             lead(epoch(datetime)::BIGINT) OVER (PARTITION BY cups, data_type ORDER BY datetime) AS t_next,
-             CASE WHEN data_type = 'data_15m' THEN 900 ELSE 3600 END AS step FROM stored)
-SELECT cups, data_type, make_timestamp((t + step) * 1000000) AS gap_start, make_timestamp((t_next - step) * 1000000) AS gap_end,
-       ((t_next - t) // step - 1)::BIGINT AS missing_slots
-FROM o WHERE t_next - t > step
+t AS (SELECT cups, data_type, epoch(datetime)::BIGINT AS t, CASE WHEN data_type = 'data_15m' THEN 900 ELSE 3600 END AS step FROM stored),
+s AS (SELECT cups, data_type, step, min(t) AS start, max(t) AS stop FROM t GROUP BY ALL),
+missing AS (SELECT cups, data_type, step, slot FROM (SELECT *, unnest(range(start, stop + 1, step)) AS slot FROM s)
+            ANTI JOIN (SELECT cups, data_type, t AS slot FROM t) USING (cups, data_type, slot)),
+r AS (SELECT *, slot // step - row_number() OVER (PARTITION BY cups, data_type ORDER BY slot) AS run FROM missing)
+SELECT cups, data_type, make_timestamp(min(slot) * 1000000) AS gap_start, make_timestamp(max(slot) * 1000000) AS gap_end, count(*) AS missing_slots
+FROM r GROUP BY cups, data_type, run
 """
 )
 
@@ -520,3 +522,19 @@ FROM c JOIN o USING (cups) GROUP BY 1, 2
 
 
 TENANT_ENERGY_SQL = _tenant_energy_sql()
+
+
+def normalize_max_power(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maximum-power records with epoch times; periods without a time lose their power."""
+    return cons.normalize_max_power(read_table(spark, tables_dir, "max_power"))
+
+
+def fetch_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One call per chunk to repair, answered from landed readings, with its status and number of records."""
+    supplies = _supplies(spark, tables_dir)
+    requests = inc.request_details(inc.select_repair_chunks(_ledger(spark, tables_dir)), supplies)
+    fetcher = fetch.with_statuses(fetch.consumption_table_fetcher(_consumption(spark, tables_dir)), inc.LEDGER_KEYS)
+    landed = fetch.fetch_with_journal(requests, fetcher, inc.LEDGER_KEYS, scratch_path(spark, "requests"), waves=2)
+    return landed.where("_status IS NOT NULL").select(
+        *inc.LEDGER_KEYS, F.col("_status").alias("status"), F.col("_records").alias("records"), F.col("_error").alias("error")
+    )

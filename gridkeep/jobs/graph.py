@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridkeep.operators import graph as gr
 from gridkeep.operators import weather as wx
 from gridkeep.operators.partitioned_store import read_store
-from gridkeep.plans.collection import WEATHER_STORE_SCHEMA, store_weather
+from gridkeep.plans.collection import WEATHER_STORE_SCHEMA, StateFolders, refresh_temperatures, store_weather
 from gridkeep.session import ensure_utc, scratch_path
 from gridkeep.tables import read_table
 
@@ -162,3 +162,33 @@ SELECT station_id, make_timestamp((t + 3600) * 1000000) AS gap_start, make_times
 FROM o WHERE t_next - t > 3600
 """
 )
+
+
+def space_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily outdoor temperature per building space from the positions that observe it, read from the weather store."""
+    folders = StateFolders(scratch_path(spark, "space_weather"))
+    temperatures = refresh_temperatures(spark, read_table(spark, tables_dir, "weather"), folders)
+    return gr.observing_positions(_nodes(spark, tables_dir)).join(temperatures, "station_id").select(
+        "space_id", "station_id", "day", "hours", "mean_temperature", "min_temperature", "max_temperature"
+    )
+
+
+SPACE_WEATHER_SQL = (
+    "WITH "
+    + _EDGES_SQL
+    + ", "
+    + _WEATHER_ID_SQL
+    + f""",
+pos AS (SELECT id, {_ROUND_SQL.format(c='lat')}::VARCHAR || '~' || {_ROUND_SQL.format(c='long')}::VARCHAR AS station_id
+        FROM graph_nodes WHERE label = 'WeatherStation'),
+both_ways AS (SELECT src AS a, dst AS b FROM e WHERE type = 'isObservedBy' UNION SELECT dst, src FROM e WHERE type = 'isObservedBy'),
+obs AS (SELECT DISTINCT o.a AS space_id, p.station_id FROM both_ways o JOIN pos p ON p.id = o.b
+        WHERE p.station_id IS NOT NULL AND o.a IN (SELECT id FROM graph_nodes WHERE label = 'BuildingSpace')),
+cells AS (SELECT station_id, ts, extra['temperature'] AS v FROM wid WHERE map_contains(extra, 'temperature')
+          QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY fetched_at DESC, run_id DESC, v DESC NULLS LAST) = 1),
+t AS (SELECT station_id, timezone('Europe/Madrid', ts)::DATE AS day, TRY_CAST(v AS DOUBLE) AS t FROM cells
+      WHERE regexp_full_match(trim(v), '[+-]?(\\d+\\.?\\d*|\\.\\d+)'))
+SELECT o.space_id, o.station_id, t.day, count(*) AS hours, avg(t) AS mean_temperature, min(t) AS min_temperature, max(t) AS max_temperature
+FROM obs o JOIN t USING (station_id) GROUP BY ALL
+"""
+)

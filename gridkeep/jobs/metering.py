@@ -101,11 +101,11 @@ FROM cursors c LEFT JOIN seen s USING (device, frequency)
 
 
 def series_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stamp every series with the run time, clear old errors and flag series without a start."""
-    cursors = _cursors(spark, tables_dir)
+    """Stamp every series with the run time, clear old errors, and record failed logins and missing starts."""
+    cursors, records = _cursors(spark, tables_dir), read_table(spark, tables_dir, "site_records")
     series = met.expand_frequencies(cursors.select("device"), "all")
-    windows = met.series_windows(series, cursors, NOW)
-    return met.series_status(series, cursors, windows, NOW)
+    failures = met.series_accounts(records).join(met.failed_logins(records, NOW), "account")
+    return met.series_status(series, cursors, met.series_windows(series, cursors, NOW), NOW, failures)
 
 
 def measurement_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,11 +207,6 @@ FROM metering GROUP BY run_id
 """
 
 
-def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per run and series, time-stamped gather, store and harmonize messages."""
-    return met.run_log(_metering(spark, tables_dir))
-
-
 def daily_metering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily totals of the second provider's hourly readings per device, from the latest fetch of each hour."""
     return met.daily_metering(met.metering_store(_metering(spark, tables_dir)))

@@ -15,8 +15,8 @@ def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def poll_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every successful point read of a successful visit as a reading under building~device~timestamp."""
-    return pl.poll_readings(_outcomes(spark, tables_dir))
+    """Every successful point read of landed polling visits as a reading under building~device~timestamp."""
+    return pl.poll_readings(pl.point_reads(read_table(spark, tables_dir, "poll_outcomes")))
 
 
 def poll_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridkeep.functions.dates import MADRID, local_date
 from gridkeep.functions.ordinals import with_ordinal
+from gridkeep.operators.gaps import missing_runs
 from gridkeep.operators.store import latest_per_key
 
 # Reading step in seconds per data type.
@@ -92,24 +93,30 @@ def sort_series(stored: DataFrame) -> DataFrame:
     ).select("cups", "data_type", "datetime", "pos", "consumptionKWh")
 
 
-def series_gaps(stored: DataFrame) -> DataFrame:
+def series_gaps(stored: DataFrame, per_slice: int = 4096) -> DataFrame:
     """Maximal runs of missing slots between a series' first and last reading.
 
-    Consecutive readings are paired by position (an equi-join on
-    (cups, data_type, pos), evenly spread), and a pair more than one step
-    apart bounds a gap.
+    Slots are counted from the first reading, so a reading between two slots fills neither.
     """
+    keys = ["cups", "data_type"]
     step = F.when(F.col("data_type") == "data_15m", F.lit(STEP_SECONDS["data_15m"])).otherwise(F.lit(STEP_SECONDS["data_1h"]))
-    ordered = sort_series(stored).select("cups", "data_type", "pos", F.unix_seconds("datetime").alias("t"))
-    nxt = ordered.select("cups", "data_type", (F.col("pos") - 1).alias("pos"), F.col("t").alias("t_next"))
-    pairs = ordered.join(nxt, ["cups", "data_type", "pos"], "inner").withColumn("step", step)
-    gaps = pairs.where(F.col("t_next") - F.col("t") > F.col("step"))
-    return gaps.select(
-        "cups",
-        "data_type",
-        F.timestamp_seconds(F.col("t") + F.col("step")).alias("gap_start"),
-        F.timestamp_seconds(F.col("t_next") - F.col("step")).alias("gap_end"),
-        ((F.col("t_next") - F.col("t")) / F.col("step") - 1).cast("bigint").alias("missing_slots"),
+    times = stored.select(*keys, F.unix_seconds("datetime").alias("t"), step.alias("step"))
+    spans = times.groupBy(*keys, "step").agg(F.min("t").alias("start"), F.max("t").alias("stop"))
+    since = F.col("t") - F.col("start")
+    slots = times.join(spans.select(*keys, "start"), keys).where(since % F.col("step") == 0)
+    slots = slots.select(*keys, F.floor(since / F.col("step")).alias("slot"))
+    # A slot behind the last one closes a series that ends between two slots.
+    behind = spans.select(*keys, (F.floor((F.col("stop") - F.col("start")) / F.col("step")) + 1).alias("slot"))
+    runs = missing_runs(slots.unionByName(behind), keys, per_slice).join(spans, keys)
+
+    def time(slot: str) -> Column:
+        return F.timestamp_seconds(F.col("start") + F.col(slot) * F.col("step"))
+
+    return runs.select(
+        *keys,
+        time("first_missing").alias("gap_start"),
+        time("last_missing").alias("gap_end"),
+        (F.col("last_missing") - F.col("first_missing") + 1).alias("missing_slots"),
     )
 
 

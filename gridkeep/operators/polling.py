@@ -35,6 +35,14 @@ def poll_readings(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def point_reads(landed: DataFrame) -> DataFrame:
+    """The point reads among landed outcomes, each once; row -1 of a visit reports its connection."""
+    reads = landed.where(F.col("point_no") >= 0).dropDuplicates(["visit_id", "point_no"])
+    return reads.withColumns(
+        {"connected": F.lit(True), "seq": F.col("point_no"), "read_ok": F.col("successful"), "description": F.lit(None).cast("string")}
+    )
+
+
 def poll_log(outcomes: DataFrame) -> DataFrame:
     """One log row per visit with its per-point outcomes in polling order; a failed visit has an empty list.
 

@@ -7,7 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridkeep.functions.dates import MADRID, local_date
 from gridkeep.functions.geo import position_id, round_coordinate
+from gridkeep.functions.text import plain_decimal
+from gridkeep.operators.gaps import missing_runs
 from gridkeep.operators.store import latest_per_key
 
 STORED_VARIABLES = ("temperature", "humidity", "pressure", "windSpeed")
@@ -31,7 +34,7 @@ def weather_values(weather: DataFrame) -> DataFrame:
 def latest_values(values: DataFrame) -> DataFrame:
     """The latest write per (station_id, ts, variable).  A variable missing from a newer fetch keeps its older value."""
     columns = ["station_id", "ts", "variable", "value", "fetched_at", "run_id"]
-    return latest_per_key(values.select(*columns), columns[:3], ["fetched_at", "run_id"])
+    return latest_per_key(values.select(*columns), columns[:3], ["fetched_at", "run_id", "value"])
 
 
 def weather_cells(weather: DataFrame) -> DataFrame:
@@ -51,6 +54,15 @@ def upsert_weather_rows(weather: DataFrame, variables=STORED_VARIABLES) -> DataF
     return rows.select(key.alias("row_key"), "station_id", "ts", *variables)
 
 
+def request_starts(grid: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """(station_id, date_ini): where each position resumes, its cursor or else the start of the collection."""
+    starts, first = grid.select("station_id"), F.lit(COLLECTION_START)
+    if previous is None:
+        return starts.withColumn("date_ini", first)
+    last = previous.select("station_id", F.col("date_end").alias("_last"))
+    return starts.join(last, "station_id", "left").select("station_id", F.coalesce("_last", first).alias("date_ini"))
+
+
 def station_cursors(grid: DataFrame, weather: DataFrame, now: dt.datetime, previous: DataFrame | None = None) -> DataFrame:
     """Per position: request start (cursor or the collection start) and the greatest fetched time.
 
@@ -76,25 +88,26 @@ def station_cursors(grid: DataFrame, weather: DataFrame, now: dt.datetime, previ
 
 
 def weather_gaps(weather: DataFrame) -> DataFrame:
-    """Missing hourly observations per position between its first and last observed hour.
+    """Missing hourly observations per position between its first and last observed hour."""
+    hour = F.floor(F.unix_seconds("ts") / 3600).alias("slot")
+    observed = with_station_id(weather).where(F.col("station_id").isNotNull()).select("station_id", hour).distinct()
+    return missing_runs(observed, ["station_id"]).select(
+        "station_id",
+        F.timestamp_seconds(F.col("first_missing") * 3600).alias("gap_start"),
+        F.timestamp_seconds(F.col("last_missing") * 3600).alias("gap_end"),
+        (F.col("last_missing") - F.col("first_missing") + 1).alias("missing_hours"),
+    )
 
-    Distinct observed hours are numbered per position with distributed
-    ordinals and consecutive hours are paired by position, as for
-    consumption series.
-    """
-    from gridkeep.functions.ordinals import with_ordinal
 
-    hours = with_station_id(weather).where(F.col("station_id").isNotNull()).select(
-        "station_id", F.date_trunc("hour", "ts").alias("hour")
-    ).distinct()
-    numbered = with_ordinal(hours, ["hour"], name="pos", group_cols=["station_id"]).select(
-        "station_id", "pos", F.unix_seconds("hour").alias("t")
-    )
-    nxt = numbered.select("station_id", (F.col("pos") - 1).alias("pos"), F.col("t").alias("t_next"))
-    gaps = numbered.join(nxt, ["station_id", "pos"]).where(F.col("t_next") - F.col("t") > 3600)
-    return gaps.select(
-        "station_id",
-        F.timestamp_seconds(F.col("t") + 3600).alias("gap_start"),
-        F.timestamp_seconds(F.col("t_next") - 3600).alias("gap_end"),
-        ((F.col("t_next") - F.col("t")) / 3600 - 1).cast("bigint").alias("missing_hours"),
+def daily_temperatures(values: DataFrame, zone: str = MADRID) -> DataFrame:
+    """Usable temperatures per position and local day: station_id, day, hours and their mean, least and greatest.
+
+    ``values`` are stored cells; text that isn't a decimal number is not usable.
+    """
+    own = values.where(F.col("variable") == "temperature").select("station_id", local_date("ts", zone).alias("day"), plain_decimal(F.col("value")).alias("t"))
+    return own.where(F.col("t").isNotNull()).groupBy("station_id", "day").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg("t").alias("mean_temperature"),
+        F.min("t").alias("min_temperature"),
+        F.max("t").alias("max_temperature"),
     )

@@ -20,9 +20,10 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gridkeep.functions.dates import local_date
 from gridkeep.operators import consumption as cons
 from gridkeep.operators import graph as gr
 from gridkeep.operators import incremental as inc
@@ -45,7 +46,18 @@ WEATHER_STORE_SCHEMA = (
 )
 
 
-def month_key(ts: str = "datetime") -> F.Column:
+TEMPERATURE_SCHEMA = (
+    "`station_id` STRING, `day` DATE, `hours` BIGINT, `mean_temperature` DOUBLE, `min_temperature` DOUBLE, "
+    "`max_temperature` DOUBLE, `month` INT"
+)
+
+
+def local_month(ts: str) -> Column:
+    """yyyymm of the Madrid calendar month of an instant."""
+    return F.date_format(local_date(ts), "yyyyMM").cast("int")
+
+
+def month_key(ts: str | Column = "datetime") -> Column:
     """yyyymm of a UTC instant: the time partition of the readings stores."""
     return (F.year(ts) * 100 + F.month(ts)).cast("int")
 
@@ -104,6 +116,24 @@ def store_weather(fetched: DataFrame, root: str) -> int:
     return upsert_store(batch, root, WEATHER_STORE_SCHEMA, ["month"], reduce, sort_by=["row_key"])
 
 
+def refresh_temperatures(spark: SparkSession, fetched: DataFrame, folders: StateFolders) -> DataFrame:
+    """Stores a weather fetch and renews the daily temperatures of the local months that it touches.
+
+    Returns all daily temperatures, kept under ``<root>/temperatures`` by month.
+    """
+    store_weather(fetched, folders.readings)
+    day = F.make_date(F.floor(F.col("month") / 100), F.col("month") % 100, F.lit(1))
+    months = fetched.select(local_month("ts").alias("month")).distinct().checkpoint()
+    # A local month can begin in the UTC month before it.
+    stored = months.unionByName(months.select(F.date_format(F.add_months(day, -1), "yyyyMM").cast("int").alias("month"))).distinct()
+    cells = read_store(spark, folders.readings, WEATHER_STORE_SCHEMA, ["month"], lambda m: m.join(stored, "month", "left_semi"))
+    renewed = wx.daily_temperatures(cells).withColumn("month", F.date_format("day", "yyyyMM").cast("int"))
+    renewed = renewed.join(months, "month", "left_semi").select(*(c.split("`")[1] for c in TEMPERATURE_SCHEMA.split(", ")))
+    root = f"{folders.root}/temperatures"
+    upsert_store(renewed, root, TEMPERATURE_SCHEMA, ["month"], lambda rows: rows.where("_new"), sort_by=["station_id", "day"])
+    return read_store(spark, root, TEMPERATURE_SCHEMA, ["month"])
+
+
 LEDGER_COLUMNS = ["cups", "data_type", "chunk_key", "date_ini_block", "date_end_block", "values", "total", "retries", "planned_run"]
 CURSOR_COLUMNS = ["device", "frequency", "date_from", "date_to", "updated", "error_log", "error_data"]
 
@@ -130,6 +160,18 @@ class StateFolders:
     def counters(self) -> str:
         return f"{self.root}/counters"
 
+    @property
+    def reports(self) -> str:
+        return f"{self.root}/reports"
+
+    @property
+    def messages(self) -> str:
+        return f"{self.root}/messages"
+
+    @property
+    def intervals(self) -> str:
+        return f"{self.root}/intervals"
+
 
 def _as_records(landed: DataFrame, run_id: str, fetched_at: dt.datetime) -> DataFrame:
     """Records of a landed fetch: status rows of per-request fetchers dropped, run id and fetch time filled in."""
@@ -143,8 +185,14 @@ def _as_records(landed: DataFrame, run_id: str, fetched_at: dt.datetime) -> Data
     return out
 
 
-def _land(records: DataFrame, path: str) -> DataFrame:
-    """Write fetched records once, in a fresh attempt folder, and read them back."""
+def _land(records: DataFrame, path: str, metrics: Observation | None = None) -> DataFrame:
+    """Write fetched records once, in a fresh attempt folder, and read them back.
+
+    ``metrics`` counts the records while they are written.
+    """
+    if metrics is not None:
+        is_record = F.col("_status").isNull() if "_status" in records.columns else F.lit(True)
+        records = records.observe(metrics, F.count_if(is_record).alias("gathered"))
     attempt_path = f"{path}/attempt={store.new_attempt()}"
     records.write.parquet(attempt_path)
     return records.sparkSession.read.parquet(attempt_path)
@@ -205,6 +253,35 @@ def collect_consumption(
 # Metering ------------------------------------------------------------------
 
 
+def _write_messages(per_series: DataFrame, stage: str, message: Column, folders: StateFolders, run_id: str) -> None:
+    """Leaves a message for each series whose stage has just ended."""
+    messages = met.stage_messages(per_series, stage, dt.datetime.now(dt.timezone.utc), message)
+    messages.write.parquet(f"{folders.messages}/run_id={run_id}/attempt={store.new_attempt()}")
+
+
+def harmonize_metering(spark: SparkSession, folders: StateFolders, run_id: str) -> DataFrame:
+    """Writes the readings that a run landed as interval records, and a message for each series."""
+    landed = spark.read.parquet(f"{folders.landed}/run={run_id}")
+    if "_status" in landed.columns:
+        landed = landed.where("_status IS NULL")
+    path = f"{folders.intervals}/run={run_id}/attempt={store.new_attempt()}"
+    met.measurement_intervals(landed).write.parquet(path)
+    intervals = spark.read.parquet(path)
+    counts = intervals.groupBy(F.col("building").alias("device"), "frequency").agg(F.count(F.lit(1)).alias("_n"))
+    _write_messages(counts, "harmonize", F.concat(F.lit("harmonized "), F.col("_n"), F.lit(" intervals")), folders, run_id)
+    return intervals
+
+
+def read_messages(spark: SparkSession, folders: StateFolders) -> DataFrame:
+    """All messages of all runs: run_id, device, frequency, stage, at, message."""
+    return spark.read.parquet(folders.messages).drop("attempt")
+
+
+def read_report(spark: SparkSession, folders: StateFolders, run_id: str) -> DataFrame:
+    """The report per account that a metering run left."""
+    return spark.read.parquet(f"{folders.reports}/run={run_id}").drop("attempt")
+
+
 def collect_metering(
     spark: SparkSession,
     devices: DataFrame,
@@ -214,29 +291,47 @@ def collect_metering(
     folders: StateFolders,
     run_id: str,
     start: dt.datetime | None = None,
+    site_records: DataFrame | None = None,
 ) -> DataFrame:
     """Resume every device and frequency from its cursor, fetch window by window, store, commit cursors.
 
     ``fetch`` receives one row per request window (device, frequency, window_no, window_from, window_to).  Failed
     requests of a per-request fetcher end up in the series' ``error_log``.  The run's counters are the readings
     gathered, the series saved (with readings) and the series finished (fetched without an error).
+
+    With ``site_records``, the series of an account whose login failed make no calls and keep its error; the other
+    series go on.  If the fetcher reports its calls, the run then also leaves a report per account.  Each series gets
+    a message when a stage ends for it.
     """
     committed = store.read_current(spark, folders.state)
     cursors = (committed if committed is not None else initial_cursors).select(*CURSOR_COLUMNS)
     series = met.expand_frequencies(devices.unionByName(cursors.select("device")), "all")
     windows = met.series_windows(series, cursors, now, start).checkpoint(eager=True)
 
-    answers = _land(fetch(met.window_requests(windows)), f"{folders.landed}/run={run_id}")
+    requests, failures = met.window_requests(windows), None
+    if site_records is not None:
+        accounts = met.series_accounts(site_records)
+        failures = accounts.join(met.failed_logins(site_records, now), "account").select("device", "error")
+        requests = requests.join(failures, "device", "left_anti")
+
+    metrics = Observation()
+    answers = _land(fetch(requests), f"{folders.landed}/run={run_id}", metrics)
     landed = _as_records(answers, run_id, now)
+    seen = landed.groupBy(*met.SERIES_KEYS).agg(
+        F.min("datetime").alias("_lo"), F.max("datetime").alias("_hi"), F.count(F.lit(1)).alias("_n")
+    ).checkpoint()
+    gathered = F.concat(F.lit("gathered "), F.col("_n"), F.lit(" readings from "), F.col("_lo"), F.lit(" to "), F.col("_hi"))
+    _write_messages(seen, "gather", gathered, folders, run_id)
     store_metering(landed, folders.readings)
+    _write_messages(seen, "store", F.concat(F.lit("stored up to "), F.col("_hi")), folders, run_id)
 
-    failures = None
     if "_status" in answers.columns:
-        failures = answers.where("_status = 'error'").groupBy("device").agg(F.min("_error").alias("error"))
-    status = met.series_status(series, cursors, windows, now, failures)
-    seen = landed.groupBy(*met.SERIES_KEYS).agg(
-        F.min("datetime").alias("_lo"), F.max("datetime").alias("_hi"), F.count(F.lit(1)).alias("_n")
-    )
+        broken = answers.where("_status = 'error'").groupBy("device").agg(F.min("_error").alias("error"))
+        failures = broken if failures is None else failures.unionByName(broken)
+    status = met.series_status(series, cursors, windows, now, failures).checkpoint()
+    if site_records is not None and "_status" in answers.columns:
+        report = met.run_report(status, answers.where("_status IS NOT NULL"), accounts)
+        report.write.parquet(f"{folders.reports}/run={run_id}/attempt={store.new_attempt()}")
     new_cursors = status.join(seen, met.SERIES_KEYS, "left").select(
         *met.SERIES_KEYS,
         F.least("date_from", "_lo").alias("date_from"),
@@ -247,7 +342,7 @@ def collect_metering(
     )
     finished = status.where("error_log IS NULL AND error_data IS NULL").count()
     counters = seen.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("gathered"),
+        F.lit(metrics.get["gathered"]).cast("bigint").alias("gathered"),
         F.count(F.lit(1)).alias("saved"),
         F.lit(finished).cast("bigint").alias("finished"),
     )
@@ -267,14 +362,20 @@ def collect_weather(
     folders: StateFolders,
     run_id: str,
 ) -> DataFrame:
-    """List observed positions, resume each from its cursor, fetch up to tomorrow, publish, commit cursors."""
+    """List observed positions, resume each from its cursor, fetch up to tomorrow, publish, commit cursors.
+
+    ``fetch`` receives one row per position: station_id, latitude, longitude, date_ini and date_end, so that a provider
+    sends only what is new.
+    """
     grid = gr.station_grid(gr.observed_stations(graph_nodes)).checkpoint(eager=True)
     gr.work_list_lines(grid).write.text(f"{folders.root}/work_list/run={run_id}/attempt={store.new_attempt()}")
     previous = store.read_current(spark, folders.state)
-    fetched = fetch(grid).checkpoint(eager=True)  # the provider is called once
+    until = now + dt.timedelta(days=1)
+    requests = grid.join(wx.request_starts(grid, previous), "station_id").withColumn("date_end", F.lit(until))
+    fetched = fetch(requests).checkpoint(eager=True)  # the provider is called once
     cursors = wx.station_cursors(grid, fetched, now, previous)
     published = wx.with_station_id(fetched).join(cursors.select("station_id", "date_ini"), "station_id", "inner").where(
-        (F.col("ts") >= F.col("date_ini")) & (F.col("ts") <= F.lit(now + dt.timedelta(days=1)))
+        (F.col("ts") >= F.col("date_ini")) & (F.col("ts") <= F.lit(until))
     )
     store_weather(_land(published.drop("date_ini"), f"{folders.landed}/run={run_id}"), folders.readings)
     touched = cursors.select("station_id", "date_ini", "date_end", F.lit("hourly_observations").alias("source"))
@@ -286,6 +387,11 @@ def collect_weather(
 # Maximum power -------------------------------------------------------------
 
 
+def _max_power_schema(periods: int) -> str:
+    own = ", ".join(f"`datetime_period_{n}` BIGINT, `maxPower_period_{n}` DOUBLE" for n in range(1, periods + 1))
+    return f"`row_key` STRING, `cups` STRING, `timestamp` BIGINT, {own}, `fetched_at` TIMESTAMP, `run_id` STRING, `month` INT"
+
+
 def collect_max_power(
     spark: SparkSession,
     supplies: DataFrame,
@@ -311,9 +417,11 @@ def collect_max_power(
     landed = _as_records(_land(fetch(picked), f"{folders.landed}/run={run_id}"), run_id, dt.datetime.combine(today, dt.time()))
     normalized = cons.normalize_max_power(landed.drop(*inc.LEDGER_KEYS[2:]), periods)
     keyed = normalized.withColumn("row_key", F.concat_ws("~", "cups", F.col("timestamp").cast("string")))
-    current = store.read_current(spark, folders.readings)
-    merged_records = keyed if current is None else current.unionByName(keyed)
-    store.write_version(store.latest_per_key(merged_records, ["row_key"], ["fetched_at"]), folders.readings)
+    keyed = keyed.withColumn("month", month_key(F.timestamp_seconds("timestamp")))
+    schema = _max_power_schema(periods)
+    stored = keyed.select(*(c.split("`")[1] for c in schema.split(", ")))
+    upsert_store(stored, folders.readings, schema, ["month"],
+                 lambda rows: store.latest_per_key(rows.drop("_new"), ["row_key"], ["fetched_at"]), sort_by=["row_key"])
     counts = landed.groupBy(*inc.LEDGER_KEYS).agg(F.count_distinct("datetime").alias("_n"))
     updated = picked.join(counts, inc.LEDGER_KEYS, "left").select(
         *[F.coalesce("_n", F.lit(0)).cast("int").alias("values") if c == "values" else
@@ -322,4 +430,4 @@ def collect_max_power(
     base = merged if committed is None else merged.where("is_new")
     changes = base.select(*LEDGER_COLUMNS).join(updated.select(*inc.LEDGER_KEYS), inc.LEDGER_KEYS, "left_anti").unionByName(updated)
     commit_ledger(changes, folders.state)
-    return store.read_current(spark, folders.readings)
+    return read_store(spark, folders.readings, schema, ["month"]).drop("month")

@@ -1,10 +1,11 @@
 """Queries without a SQL statement, checked against brute force, exact round trips or their error bounds."""
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
-from gridkeep.jobs import metering, polling, reports
+from gridkeep.jobs import collection, metering, polling, reports
 from gridkeep.operators import polling as pl
 from gridkeep.operators.readings import decode_readings
 from gridkeep.tables import read_table
@@ -44,11 +45,10 @@ def test_poll_log_round_trip(spark, sf_dir):
 
 
 def test_poll_readings_brute_force(spark, sf_dir):
-    logs = read_table(spark, sf_dir, "poll_logs").distinct().where("successful")
-    expected = logs.select(F.explode("devices_logs").alias("d")).where("d.successful").count()
-    got = polling.poll_readings(spark, sf_dir)
-    assert got.count() == expected
-    assert got.where(F.col("row_key").isNull() | ~F.col("row_key").contains("~")).count() == 0
+    reads = {(r.visit_id, r.point_no): r for r in read_table(spark, sf_dir, "poll_outcomes").collect() if r.point_no >= 0 and r.successful}
+    expected = sorted((f"{r.building_id}~{r.device_name}~{int(r.date.timestamp())}", r.value, r.device_type, r.device_id) for r in reads.values())
+    found = polling.poll_readings(spark, sf_dir).collect()
+    assert sorted((r.row_key, r.value, r.type, r.object_id) for r in found) == expected
 
 
 def test_failed_visits_have_empty_outcome_lists(spark, sf_dir):
@@ -61,14 +61,26 @@ def test_series_status_stamps_every_series(spark, sf_dir):
     cursors = read_table(spark, sf_dir, "cursors")
     assert st.count() == cursors.select("device").distinct().count() * 3
     assert st.where(F.col("updated") != F.lit(metering.NOW)).count() == 0
-    assert st.where("error_log IS NOT NULL").count() == 0
     assert st.where("(date_to IS NULL) <> (error_data IS NOT NULL)").count() == 0
 
-
-def test_run_log_one_row_per_run_and_series(spark, sf_dir):
-    log = metering.run_log(spark, sf_dir)
-    m = read_table(spark, sf_dir, "metering")
-    assert log.count() == m.select("run_id", "device", "frequency").distinct().count()
-    counts = m.groupBy("run_id", "device", "frequency").count()
-    msgs = log.select("run_id", "device", "frequency", F.regexp_extract(F.col("logs.gather")[1], r"gathered (\d+) ", 1).cast("long").alias("n"))
-    assert msgs.join(counts, ["run_id", "device", "frequency"]).where("n <> count").count() == 0
+    latest = {}
+    for r in read_table(spark, sf_dir, "site_records").orderBy("imported_at").collect():
+        latest[r.kind, r.id] = r
+    errors = {r.device: r.error_log for r in st.collect()}
+    for device, error in errors.items():
+        supply = latest.get(("supply", device))
+        login = latest.get(("login", supply.username)) if supply else None
+        assert error == (login.error if login else None)
+    assert any(errors.values())
+
+
+def test_run_log_holds_what_the_run_wrote(spark, sf_dir):
+    log = {(r.device, r.frequency): r.logs for r in collection.run_log(spark, sf_dir).collect()}
+    counts = {}
+    for r in collection.metering_collect(spark, sf_dir).collect():
+        counts[r.device, r.frequency] = r
+    assert log and set(log) <= set(counts)
+    for logs in log.values():
+        gathered = int(re.search(r"gathered (\d+) readings", logs.gather[0])[1])
+        assert logs.harmonize[0].endswith(f"harmonized {gathered} intervals")
+        assert len(logs.store) == 1
