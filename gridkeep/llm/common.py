@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -50,6 +52,14 @@ def rows_of(docs: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataF
     return docs.join(chosen, same, how)
 
 
+def unused_name(name: str, columns: Sequence[str]) -> str:
+    """``name``, with underscores in front as long as it clashes with one of ``columns``."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def crc32_text(column: Column) -> Column:
     """Unsigned CRC-32 of the text's UTF-8 bytes."""
     return F.crc32(F.encode(column, "UTF-8"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridkeep.llm.common import WORD_BREAKS, read_documents, rows_of, staged, text_hash, text_or_empty
+from gridkeep.llm.common import WORD_BREAKS, read_documents, rows_of, staged, text_hash, text_or_empty, unused_name
 
 #: Salted groups per text; a hot text's copies meet in as many tasks before their winners meet.
 SALTS = 16
@@ -86,7 +86,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     kept = staged(exact_groups(docs).where("kept").select("doc_id", "text_hash", "text_sha256"), "exact-kept")
     out = rows_of(docs, kept)
     if kept.groupBy("text_sha256").count().where("count > 1").head(1):  # rows repeated with their id
-        content = "_content"
+        content = unused_name("content", docs.columns)
         out = out.withColumn(content, normalised_text()).dropDuplicates([content]).drop(content)
     return out
 

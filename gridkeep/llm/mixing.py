@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridkeep.functions.ordinals import with_ordinal
-from gridkeep.llm.common import WORD, read_documents, rows_of, staged, text_hash, text_or_empty
+from gridkeep.llm.common import WORD, read_documents, rows_of, staged, text_hash, text_or_empty, unused_name
 
 #: Weights of the sources in code point order, repeating.
 WEIGHTS = (3, 1, 2)
@@ -150,8 +150,9 @@ def mix(
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """``docs`` with each row as often as the mix takes it, all columns unchanged.  Rows repeated whole are taken alike."""
     copies = mix(docs, seed=seed).groupBy("doc_id", "text_hash").agg(F.max("copies").alias("copies")).where("copies > 0")
-    taken = rows_of(docs, copies, "inner").withColumn("_copy", F.explode(F.expr("array_repeat(0, int(_chosen_copies))")))
-    return taken.select(*(docs[c] for c in docs.columns))
+    copy = unused_name("copy", docs.columns)
+    each = F.explode(F.array_repeat(F.lit(0), F.col("_chosen_copies").cast("int"))).alias(copy)
+    return rows_of(docs, copies, "inner").select(*(docs[c] for c in docs.columns), each).drop(copy)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,6 +134,12 @@ def _alike(a: str, b: str, similar: int) -> Column:
     return bits <= most_bits(similar)
 
 
+def _first_shared(a: str, b: str) -> Column:
+    """Whether the run that brings two nodes together is the least that both list and that can bring them together."""
+    shared = F.array_intersect(F.col(f"{a}.listed"), F.col(f"{b}.listed"))
+    return F.col(f"{a}.run") == F.array_min(shared)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     first = sets.select(F.col("node").alias("a"), F.col("runs").alias("runs_a"))
@@ -206,7 +212,10 @@ def near_groups(docs: DataFrame, run: int = RUN, similar: int = SIMILAR) -> Data
     rarest = Window.partitionBy("node").orderBy("holders", "run")
     needed = F.col("n") - F.ceil(F.col("n") * similar / 100) + 1
     rare = ranked.withColumn("rank", F.row_number().over(rarest)).where((F.col("rank") <= needed) & (F.col("holders") > 1))
-    placed = staged(rare.select("node", "run").join(apart.select("node", "component", "odd"), "node"), "rare-runs")
+    # A node's rare runs travel with it, so that a pair is made once: at the least run that both list.
+    listed = rare.groupBy("node").agg(F.collect_list("run").alias("listed"))
+    own = apart.select("node", "component", "odd", F.size("runs").alias("n"))
+    placed = staged(listed.select("node", "listed", F.explode("listed").alias("run")).join(own, "node"), "rare-runs")
     sizes = placed.groupBy("run", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("run").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("parts")
@@ -215,7 +224,11 @@ def near_groups(docs: DataFrame, run: int = RUN, similar: int = SIMILAR) -> Data
     placed = placed.join(largest.where("parts > 1"), "run")
     left, right = placed.where("component != largest").alias("l"), placed.alias("r")
     across = (F.col("l.run") == F.col("r.run")) & (F.col("l.component") != F.col("r.component"))
-    pairs = left.join(right, across & _alike("l.odd", "r.odd", similar)).select(
+    # The smaller of two similar sets has at least that share of the larger one.
+    across &= 100 * F.least("l.n", "r.n") >= similar * F.greatest("l.n", "r.n")
+    # Where neither is in the largest component, each would meet the other.
+    across &= (F.col("r.component") == F.col("r.largest")) | (F.col("l.node") < F.col("r.node"))
+    pairs = left.join(right, across & _alike("l.odd", "r.odd", similar) & _first_shared("l", "r")).select(
         F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")
     )
     more = staged(_confirmed(pairs.distinct(), sets, similar), "more-links")
@@ -235,14 +248,25 @@ def near_groups(docs: DataFrame, run: int = RUN, similar: int = SIMILAR) -> Data
         "component_id",
         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
         "text_hash",
+        F.when(F.col("n_shingles") > 0, F.col("group")).alias("group"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, run: int = RUN, similar: int = SIMILAR) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, all columns unchanged."""
-    return rows_of(docs, near_groups(docs, run, similar).where("kept").select("doc_id", "text_hash").distinct())
+    """``docs`` with one document of each group of near duplicates, all columns unchanged.
+
+    The one with the smallest ``doc_id`` stays, also if others have the same or none.  Documents without words stay;
+    rows repeated with their id and text count as one document.  An empty table gives an empty result.
+    """
+    groups = staged(near_groups(docs, run, similar).select("doc_id", "text_hash", "group"), "near-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    chosen = groups.where("group IS NOT NULL").groupBy("group").agg(first).select("first.doc_id", "first.text_hash")
+    wordless = groups.where("group IS NULL").select("doc_id", "text_hash").distinct()
+    kept = rows_of(docs, chosen.unionByName(wordless))
+    repeated = groups.groupBy("doc_id", "text_hash").count().where("count > 1")
+    return kept.dropDuplicates(["doc_id", "text"]) if repeated.head(1) else kept
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near duplicates by runs of four words, and whether it is the one that stays."""
-    return near_groups(read_documents(spark, tables_dir), run=4).drop("text_hash")
+    return near_groups(read_documents(spark, tables_dir), run=4).drop("text_hash", "group")

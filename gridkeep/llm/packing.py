@@ -56,6 +56,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID, lim
                 bounds = np.concatenate([[0], np.cumsum(columns[3].to_numpy())])
                 columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(held))))
                 yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
+        cache.clear()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, _PIECE)
 

@@ -22,6 +22,8 @@ from gridkeep.llm.common import crc32_text, read_documents, text_or_empty
 from gridkeep.session import scratch_path
 
 N_SHARDS = 40
+#: Stands for the shard of rows that have none yet.
+NO_SHARD = -1
 #: Blocks in each old shard, and bytes that a row takes besides its text.
 BLOCKS, ROW_BYTES = 1024, 16
 #: Bytes of text in one written file.
@@ -132,7 +134,8 @@ def reshard(docs: DataFrame, old_shard: str, n_shards: int = N_SHARDS, blocks: i
     All columns of ``docs`` are kept, ``doc_id``, ``text`` and ``old_shard`` among them; one that is named like a new
     column gets ``old_`` in front.
 
-    New shards get near equal bytes.  ``old_shard`` is a number; shards from ``n_shards`` on are given up.  Rows with
+    New shards get near equal bytes.  ``old_shard`` is a number; shards from ``n_shards`` on are given up, and rows
+    without a shard are moved into one.  Rows with
     null ids or texts and repeated rows are placed like others.  An empty table gives no rows.  The files lie in a new
     folder, partitioned by shard, each row once.
     """
@@ -141,7 +144,7 @@ def reshard(docs: DataFrame, old_shard: str, n_shards: int = N_SHARDS, blocks: i
     block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int")
     # The row travels as one column, so its names can't clash with those of the plan.
     rows = docs.select(
-        F.struct("*").alias("row"), size.alias("size"), F.col(old_shard).cast("int").alias("_old"), block.alias("_block")
+        F.struct("*").alias("row"), size.alias("size"), F.coalesce(F.col(old_shard).cast("int"), F.lit(NO_SHARD)).alias("_old"), block.alias("_block")
     )
     sums = rows.groupBy("_old", "_block").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")).collect()
     total = sum(r["bytes"] for r in sums)

@@ -56,7 +56,8 @@ def resolve_revisits(captures: DataFrame, stretch: int = STRETCH) -> DataFrame:
 
     Columns: record_id, url (canonical), date, response_id, outcome, headers, body_length.  ``outcome`` is
     ``resolved``; ``changed`` where the validators of the latest earlier full response differ; ``unchecked`` where the
-    two share no validator; or ``missing`` without an earlier full response or a URL.  Only resolved rows have merged
+    two share no validator; or ``missing`` without an earlier full response, a URL or a date: a capture
+    without a date neither confirms another nor is confirmed.  Only resolved rows have merged
     headers and a body length.  Field names of ``headers`` (a map, null means none) are matched in lower case; of
     fields that differ in case only, one is used.  At equal times a full response comes before a revisit, and captures
     of one kind follow their ids.  Rows repeated whole are resolved one by one.
@@ -76,7 +77,7 @@ def resolve_revisits(captures: DataFrame, stretch: int = STRETCH) -> DataFrame:
     ordered = with_ordinal(rows, ["url", "date", "revisit", "record_id"], name="place").withColumn(
         "stretch", F.floor(F.col("place") / stretch)
     )
-    full = F.when(~F.col("revisit") & F.col("url").isNotNull(), F.struct("record_id", "headers", "body_length"))
+    full = F.when(~F.col("revisit") & F.col("url").isNotNull() & F.col("date").isNotNull(), F.struct("record_id", "headers", "body_length"))
     earlier = Window.partitionBy("url", "stretch").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     stretches = ordered.groupBy("url", "stretch").agg(F.max_by(full, F.when(full.isNotNull(), F.col("place"))).alias("last"))
     before = Window.partitionBy("url").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)

@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 #: space or line feed: such texts aren't cut.
 _OTHER = r"\t\v\f\r\x00\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 _UNCUT = rf"[ \n][ \n]|^[ \n]|[ \n]$|[{_OTHER}]"
-#: Encoded words kept per Python worker (about 170 bytes each); the cache starts anew beyond it.
-CACHE_WORDS = 900_000
+#: Encoded words kept during a task (about 170 bytes each); the cache starts anew beyond it.
+CACHE_WORDS = 400_000
 
 
 class WordCache:
@@ -34,9 +34,10 @@ class WordCache:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._max_words = max_words
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
+        """Forgets all words.  Tasks end with it: idle workers would hold their words while other stages need the memory."""
         self._index: dict[str, int] = {}
         self._starts = np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.uint32)
@@ -49,7 +50,7 @@ class WordCache:
     def _places(self, words: list[str]) -> np.ndarray:
         """Each word's place in the cache, after learning those not seen before."""
         if len(self._index) > self._max_words:
-            self._clear()
+            self.clear()
         new = [w for w in words if w not in self._index]
         if new:
             found = self.whole(new)
@@ -88,5 +89,5 @@ class WordCache:
 
 @functools.lru_cache(maxsize=2)
 def word_cache(path: str) -> WordCache:
-    """The worker's own cache for a tokenizer file, kept from task to task."""
+    """The worker's own cache for a tokenizer file; the tokenizer is kept from task to task."""
     return WordCache(path)
