@@ -3,6 +3,10 @@
 Toxic documents go, then exact copies, then near duplicates; the rest is mixed
 to source weights and packed.  Each stage takes the documents that the one
 before kept; all but the last return the same columns.
+
+Null and empty texts are clean and alike: exact dedup leaves one of them, which the
+mix never takes.  Very long texts are read whole.  Columns may have any names, and
+rows repeated with their id count as copies.
 """
 
 from __future__ import annotations
@@ -20,17 +24,17 @@ from gridkeep.llm.toxicity import trained_model
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below one half; the model learns from the labels in ``sf_dir``."""
+    """Documents that score below one half; the model learns from the labels in ``sf_dir``, which must have some."""
     return docs.where(trained_model(spark, sf_dir).score() < 0.5)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text: the longest, then the one with the smallest id, white space aside."""
     return drop_copies(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, the one with the smallest id; those without words stay."""
     return drop_near_duplicates(docs)
 
 
