@@ -4,9 +4,9 @@ Toxic documents go, then exact copies, then near duplicates; the rest is mixed
 to source weights and packed.  Each stage takes the documents that the one
 before kept; all but the last return the same columns.
 
-Null and empty texts are clean and alike: exact dedup leaves one of them, which the
-mix never takes.  Very long texts are read whole.  Columns may have any names, and
-rows repeated with their id count as copies.
+Null and empty texts are scored like others and are copies of each other; the mix
+never takes the one that stays.  Very long texts are read whole.  Rows repeated with
+their id count as copies.
 """
 
 from __future__ import annotations
