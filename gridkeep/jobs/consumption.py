@@ -392,7 +392,9 @@ def route_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         "table_name", F.concat_ws("_", F.lit("consumption"), F.col("data_type"), F.col("nif"))
     )
     root = scratch_path(spark, "routed_consumption")
-    routed.select(*cons.STORED_COLUMNS, "nif", "table_name").write.partitionBy("table_name").parquet(root)
+    # Rows of a table come together before they are written, so that it has few files; a large one is split again.
+    routed = routed.select(*cons.STORED_COLUMNS, "nif", "table_name").hint("rebalance", "table_name")
+    routed.write.partitionBy("table_name").parquet(root)
     written = spark.read.schema(
         "`row_key` STRING, `cups` STRING, `timestamp` BIGINT, `datetime` TIMESTAMP, `consumptionKWh` DOUBLE, "
         "`obtainMethod` STRING, `data_type` STRING, `nif` STRING, `table_name` STRING"

@@ -6,8 +6,13 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+#: Micro-batches whose output lies in one folder: who has read a span to its end never lists it again.
+SPAN = 1000
+_MARKER = "`attempt` STRING, `span` BIGINT, `batch` BIGINT, `marker` STRING"
+
 
 def read_parquet_stream(spark: SparkSession, folder: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Parquet files of a folder as a stream, ``max_files_per_trigger`` files per micro-batch."""
@@ -19,11 +24,16 @@ def read_json_stream(spark: SparkSession, folder: str, schema: str, max_files_pe
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).json(folder)
 
 
-def _committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+def _folder(batch_id: int) -> str:
+    return f"span={batch_id // SPAN}/batch={batch_id}"
+
+
+def _markers(spark: SparkSession, root: str, below: str) -> DataFrame | None:
+    """Commit markers in a folder below ``_commits``, or None where there are none."""
     try:
-        return spark.read.parquet(f"{root}/_commits/batch={batch_id}").limit(1).count() > 0
+        return spark.read.schema(_MARKER).option("basePath", f"{root}/_commits").parquet(f"{root}/_commits/{below}")
     except AnalysisException:
-        return False
+        return None
 
 
 def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -36,12 +46,13 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: tupl
     from gridkeep.operators.store import new_attempt
 
     spark = df.sparkSession
-    if _committed(spark, root, batch_id):
+    if _markers(spark, root, _folder(batch_id)) is not None:
         return
     attempt = new_attempt()
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(f"{root}/batch={batch_id}/attempt={attempt}")
-    spark.createDataFrame([(attempt,)], "`attempt` STRING").write.parquet(f"{root}/_commits/batch={batch_id}/marker={new_attempt()}")
+    writer.parquet(f"{root}/{_folder(batch_id)}/attempt={attempt}")
+    marker = spark.createDataFrame([(attempt,)], "`attempt` STRING").coalesce(1)
+    marker.write.parquet(f"{root}/_commits/{_folder(batch_id)}/marker={new_attempt()}")
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> StreamingQuery:
@@ -60,19 +71,18 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
     return query
 
 
-def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
-    """All committed batch outputs of a sink with a ``batch`` column, or None before the first batch.
+def read_batches(spark: SparkSession, root: str, schema: str, after: int = -1) -> DataFrame | None:
+    """Committed outputs of the batches behind ``after`` with a ``batch`` column, or None without any.
 
-    One attempt per batch is read: the first committed one.
+    One attempt per batch is read: the first committed one.  Only the spans of those batches are listed.
     """
-    from pyspark.sql import functions as F
-
-    try:
-        markers = spark.read.schema("`attempt` STRING, `batch` BIGINT, `marker` STRING").parquet(f"{root}/_commits")
-    except AnalysisException:
-        return None
-    chosen = markers.groupBy("batch").agg(F.min("attempt").alias("attempt")).collect()
-    if not chosen:
+    spans, markers = [], None
+    while (own := _markers(spark, root, f"span={(after + 1) // SPAN + len(spans)}")) is not None:
+        markers = own if markers is None else markers.union(own)
+        spans.append(f"{root}/span={(after + 1) // SPAN + len(spans)}")
+    if markers is None:
         return None
-    paths = [f"{root}/batch={r['batch']}/attempt={r['attempt']}" for r in chosen]
-    return spark.read.schema(schema + ", `batch` BIGINT, `attempt` STRING").option("basePath", root).parquet(*paths).drop("attempt")
+    first = markers.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    rows = spark.read.schema(schema + ", `span` BIGINT, `batch` BIGINT, `attempt` STRING").option("basePath", root).parquet(*spans)
+    columns = [c for c in rows.columns if c not in ("span", "attempt")]
+    return rows.where(F.col("batch") > after).join(first, ["batch", "attempt"], "left_semi").select(*columns)

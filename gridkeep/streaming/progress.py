@@ -1,76 +1,120 @@
-"""Stateful stream aggregates: series progress, polling loss rate and 15-minute sensor means.
+"""Running stream aggregates: series progress, polling loss rate and 15-minute sensor means.
 
-The running aggregates live in Spark's state store (restored from the
-checkpoint on restart); each micro-batch writes the keys it updated, and the
-current state of a key is its row from the newest batch.
+Progress and loss rates merge from parts: each micro-batch writes one part per key
+that it saw, and the parts of closed spans are folded into one row per key.  So
+the stream holds no state between batches, however many keys there are, and a
+late row counts like any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridkeep.operators import store
 from gridkeep.operators.readings import decode_readings
 from gridkeep.operators.reports import quarter_hour
+from gridkeep.streaming import common
 from gridkeep.streaming.common import read_batches, run_available, write_batch_once
 
 
-def _updates_sink(root: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, root, batch_id)
+@dataclass(frozen=True)
+class RunningAggregate:
+    """Per key, columns that merge from parts: ``merges`` names each with the aggregate that joins two of its values."""
+
+    schema: str
+    keys: tuple[str, ...]
+    merges: dict[str, Callable[[str], Column]]
+
+    def _merged(self, spark: SparkSession, root: str, before: int | None = None) -> tuple[int, DataFrame | None]:
+        """The last folded batch, and the fold merged with the parts of later batches (those below ``before``)."""
+        folded = store.read_current(spark, f"{root}/_folded")
+        upto = -1 if folded is None else folded.agg(F.coalesce(F.max("upto_batch"), F.lit(-1))).first()[0]
+        parts = read_batches(spark, root, self.schema, upto)
+        if parts is not None and before is not None:
+            parts = parts.where(F.col("batch") < before)
+        both = [x.select(*self.keys, *self.merges) for x in (folded, parts) if x is not None]
+        if not both:
+            return upto, None
+        rows = both[0] if len(both) == 1 else both[0].unionByName(both[1])
+        return upto, rows.groupBy(*self.keys).agg(*(merge(c).alias(c) for c, merge in self.merges.items()))
 
-    return handle
+    def fold(self, spark: SparkSession, root: str, before: int) -> None:
+        """Folds the parts of all batches below ``before``.  Rows and the batch that they reach are committed as one."""
+        upto, merged = self._merged(spark, root, before)
+        if merged is not None and upto < before - 1:
+            store.write_version(merged.withColumn("upto_batch", F.lit(before - 1).cast("bigint")), f"{root}/_folded")
 
+    def run(self, stream: DataFrame, part: Callable[[DataFrame], DataFrame], root: str, checkpoint: str) -> None:
+        """Writes the ``part`` of every available micro-batch, and folds each span of batches once it is closed."""
 
-def _current(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame | None:
-    rows = read_batches(spark, root, schema)
-    if rows is None:
-        return None
-    payload = [c.split("`")[1] for c in schema.split(", ") if c.split("`")[1] not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*payload), "batch").alias("_r"))
-    return latest.select(*keys, "_r.*")
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if batch_id and batch_id % common.SPAN == 0:
+                self.fold(batch.sparkSession, root, batch_id)
+            write_batch_once(part(batch), root, batch_id)
+
+        run_available(stream, handle, checkpoint)
+
+    def current(self, spark: SparkSession, root: str) -> DataFrame | None:
+        """The current row of each key, or None before the first batch."""
+        return self._merged(spark, root)[1]
 
 
 # Metering series ranges ------------------------------------------------------
 
-PROGRESS_SCHEMA = "`device` STRING, `frequency` STRING, `first` TIMESTAMP, `last` TIMESTAMP, `rows` BIGINT, `last_fetch` TIMESTAMP"
+PROGRESS = RunningAggregate(
+    "`device` STRING, `frequency` STRING, `first` TIMESTAMP, `last` TIMESTAMP, `rows` BIGINT, `last_fetch` TIMESTAMP",
+    ("device", "frequency"),
+    {"first": F.min, "last": F.max, "rows": F.sum, "last_fetch": F.max},
+)
 
 
 def series_progress_stream(metering: DataFrame, root: str, checkpoint: str) -> None:
     """Running first/last time, row count and last fetch per metering series."""
-    agg = metering.groupBy("device", "frequency").agg(
-        F.min("datetime").alias("first"),
-        F.max("datetime").alias("last"),
-        F.count(F.lit(1)).alias("rows"),
-        F.max("fetched_at").alias("last_fetch"),
-    )
-    run_available(agg, _updates_sink(root), checkpoint, output_mode="update")
+
+    def part(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("device", "frequency").agg(
+            F.min("datetime").alias("first"),
+            F.max("datetime").alias("last"),
+            F.count(F.lit(1)).alias("rows"),
+            F.max("fetched_at").alias("last_fetch"),
+        )
+
+    PROGRESS.run(metering, part, root, checkpoint)
 
 
 def series_progress(spark: SparkSession, root: str) -> DataFrame:
-    """Current progress per series: its row from the newest batch that updated it."""
-    return _current(spark, root, PROGRESS_SCHEMA, ["device", "frequency"])
+    """Current progress per series."""
+    return PROGRESS.current(spark, root)
 
 
 # Polling loss rate -------------------------------------------------------
 
-LOSS_SCHEMA = "`building_name` STRING, `day` DATE, `polls` BIGINT, `failed` BIGINT"
+LOSSES = RunningAggregate(
+    "`building_name` STRING, `day` DATE, `polls` BIGINT, `failed` BIGINT",
+    ("building_name", "day"),
+    {"polls": F.sum, "failed": F.sum},
+)
 
 
 def loss_rate_stream(poll_logs: DataFrame, root: str, checkpoint: str) -> None:
     """Running visit and failure counts per building name and UTC day."""
-    agg = (
-        poll_logs.where(F.col("building_name").isNotNull())
-        .groupBy("building_name", F.to_date("date").alias("day"))
-        .agg(F.count(F.lit(1)).alias("polls"), F.count_if(~F.col("successful")).alias("failed"))
-    )
-    run_available(agg, _updates_sink(root), checkpoint, output_mode="update")
+
+    def part(batch: DataFrame) -> DataFrame:
+        named = batch.where(F.col("building_name").isNotNull())
+        return named.groupBy("building_name", F.to_date("date").alias("day")).agg(
+            F.count(F.lit(1)).alias("polls"), F.count_if(~F.col("successful")).alias("failed")
+        )
+
+    LOSSES.run(poll_logs, part, root, checkpoint)
 
 
 def loss_rate(spark: SparkSession, root: str) -> DataFrame:
     """Current counts per building and day with the loss rate in percent (half to even)."""
-    cur = _current(spark, root, LOSS_SCHEMA, ["building_name", "day"])
-    return cur.select(
+    return LOSSES.current(spark, root).select(
         "building_name", "day", "polls", "failed", F.bround(F.lit(100.0) * F.col("failed") / F.col("polls"), 2).alias("loss_rate")
     )
 

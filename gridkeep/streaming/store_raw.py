@@ -3,7 +3,8 @@
 Each micro-batch writes its records reduced to the latest fetch per row key
 (one delta folder per batch id).  The stored table is the latest fetch per
 key over all deltas, so delivery order, repeated envelopes and replays all
-converge to the same rows.  ``compact`` folds the deltas into one base.
+converge to the same rows.  ``compact`` folds the deltas into a base that is
+partitioned by month, and rewrites only the months that they touch.
 """
 
 from __future__ import annotations
@@ -11,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridkeep.operators import store
 from gridkeep.operators.consumption import STORED_COLUMNS, stored_readings
+from gridkeep.operators.partitioned_store import read_store
+from gridkeep.plans.collection import CONSUMPTION_STORE_SCHEMA, store_consumption
 from gridkeep.streaming.common import read_batches, run_available, write_batch_once
 
 RECORD_FIELDS = "`cups` STRING, `datetime` TIMESTAMP, `consumptionKWh` DOUBLE, `obtainMethod` STRING, `data_type` STRING, `run_id` STRING, `fetched_at` TIMESTAMP"
@@ -42,49 +46,32 @@ def store_stream(envelopes: DataFrame, store_root: str, checkpoint: str) -> None
 _RECORD_COLS = ["cups", "datetime", "consumptionKWh", "obtainMethod", "data_type", "run_id", "fetched_at"]
 
 
-def _current_records(spark: SparkSession, store_root: str) -> DataFrame | None:
-    """Base (if compacted) plus the deltas of later batches, as landed-record columns."""
-    from gridkeep.operators import store
-
-    base = store.read_current(spark, f"{store_root}/_base")
-    upto = -1
-    if base is not None:
-        upto = int(base.agg(F.max("upto_batch")).first()[0])
-    deltas = read_batches(spark, store_root, DELTA_SCHEMA)
-    parts = []
-    if base is not None:
-        parts.append(base.select(*_RECORD_COLS))
-    if deltas is not None:
-        parts.append(deltas.where(F.col("batch") > upto).select(*_RECORD_COLS))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _folded(spark: SparkSession, store_root: str) -> int:
+    """The last batch that the base holds, or -1."""
+    folds = store.read_current(spark, f"{store_root}/_folds")
+    return -1 if folds is None else folds.first()["upto_batch"]
 
 
 def stored(spark: SparkSession, store_root: str) -> DataFrame:
     """The stored table: latest fetch per (cups, datetime) over the base and all later batch deltas."""
-    records = _current_records(spark, store_root)
-    if records is None:
+    base = read_store(spark, f"{store_root}/_base", CONSUMPTION_STORE_SCHEMA, ["data_type", "month"])
+    deltas = read_batches(spark, store_root, DELTA_SCHEMA, _folded(spark, store_root))
+    parts = [x.select(*_RECORD_COLS) for x in (base, deltas) if x is not None]
+    if not parts:
         return spark.createDataFrame([], DELTA_SCHEMA).select(*STORED_COLUMNS)
+    records = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return stored_readings(records).select(*STORED_COLUMNS)
 
 
 def compact(spark: SparkSession, store_root: str) -> None:
-    """Fold the base and every committed delta into a new base version.
+    """Merge the deltas since the last compaction into the months of the base that they touch.
 
-    Readers then read one base plus the deltas of later batches, so read
-    cost stops growing with the number of micro-batches.  Deltas are kept
-    (nothing is deleted); the base records up to which batch it covers.
+    A run that stops between the merge and the note of how far it went merges
+    the same deltas again, which changes nothing.  Deltas are kept.
     """
-    from gridkeep.operators import store
-
-    deltas = read_batches(spark, store_root, DELTA_SCHEMA)
-    records = _current_records(spark, store_root)
-    if deltas is None or records is None:
+    deltas = read_batches(spark, store_root, DELTA_SCHEMA, _folded(spark, store_root))
+    upto = None if deltas is None else deltas.agg(F.max("batch")).first()[0]
+    if upto is None:
         return
-    upto = int(deltas.agg(F.max("batch")).first()[0])
-    merged = stored_readings(records).select(*_RECORD_COLS).withColumn("upto_batch", F.lit(upto))
-    store.write_version(merged, f"{store_root}/_base")
+    store_consumption(deltas.where(F.col("batch") <= upto), f"{store_root}/_base")
+    store.write_version(spark.createDataFrame([(upto,)], "`upto_batch` BIGINT"), f"{store_root}/_folds")

@@ -2,10 +2,8 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
-from gridkeep.operators.consumption import stored_readings
-from gridkeep.streaming import progress, store_raw
+from gridkeep.operators import store
+from gridkeep.streaming import common, progress, store_raw
 from gridkeep.streaming.common import read_json_stream, read_parquet_stream
 from gridkeep.tables import SCHEMAS
 
@@ -28,6 +26,30 @@ def test_series_progress_survives_restart_and_late_rows(spark, tmp_path):
     assert (row.first, row.last, row.rows, row.last_fetch) == (late, t, 3, t + dt.timedelta(hours=1))
 
 
+def test_progress_is_the_same_however_often_it_is_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "SPAN", 2)
+    t, landing, root, ckpt = dt.datetime(2023, 1, 1), str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    seen = []
+    for i in range(7):
+        at = t + dt.timedelta(days=(-1) ** i * i)  # half of the batches are late
+        rows = [("d", "hourly", at, 1.0, f"r{i}", t), (f"d{i % 2}", "daily", at, None, f"r{i}", at)]
+        seen += rows
+        _metering(spark, rows).coalesce(1).write.parquet(landing, mode="append")
+        progress.series_progress_stream(read_parquet_stream(spark, landing, SCHEMAS["metering"]), root, ckpt)
+        want = []
+        for series in {r[:2] for r in seen}:
+            own = [r for r in seen if r[:2] == series]
+            want.append((*series, min(r[2] for r in own), max(r[2] for r in own), len(own), max(r[5] for r in own)))
+        assert sorted(map(tuple, progress.series_progress(spark, root).collect())) == sorted(want)
+    folded = store.read_current(spark, f"{root}/_folded")
+    assert {r.upto_batch for r in folded.collect()} == {5}
+    # A batch that is handled again after a stop folds and writes nothing new.
+    progress.PROGRESS.fold(spark, root, 6)
+    assert store.current_version(spark, f"{root}/_folded") == 3
+    later = common.read_batches(spark, root, progress.PROGRESS.schema, after=5)
+    assert {f.split("/span=")[1][0] for f in later.inputFiles()} == {"3"}
+
+
 def test_store_raw_converges_under_repeats_and_disorder(spark, tmp_path):
     t = dt.datetime(2023, 1, 1)
     def rec(v, f):
