@@ -232,3 +232,27 @@ def replace_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REPLACE_SNAPSHOT_SQL = "SELECT publicId AS _id, deviceId, description FROM gateways"
+
+
+def point_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listed or polled point of a building with the files that list it and how it answers."""
+    return cat.point_audit(read_table(spark, tables_dir, "points"), read_table(spark, tables_dir, "poll_outcomes"))
+
+
+POINT_AUDIT_SQL = (
+    _CATALOG_SQL
+    + """,
+kinds AS (SELECT DISTINCT file, row_no, source_kind FROM points),
+polls AS (SELECT * FROM poll_outcomes WHERE point_no >= 0 QUALIFY row_number() OVER (PARTITION BY visit_id, point_no) = 1),
+both_sides AS (
+  SELECT building_id, type, object_id, name, source_kind, NULL::TIMESTAMPTZ AS date, NULL AS visit_id, NULL::INTEGER AS point_no,
+         NULL::BOOLEAN AS successful, NULL AS value FROM catalog JOIN kinds USING (file, row_no)
+  UNION ALL
+  SELECT building_id, device_type, device_id, device_name, NULL, date, visit_id, point_no, successful, value FROM polls)
+SELECT building_id, type, object_id, min(name) AS name, coalesce(bool_or(source_kind = 'template'), false) AS in_template,
+       coalesce(bool_or(source_kind = 'export'), false) AS in_export, coalesce(bool_or(source_kind = 'ede'), false) AS in_ede,
+       count(visit_id) AS reads, count(*) FILTER (WHERE NOT successful) AS failed, max(date) FILTER (WHERE successful) AS last_answer,
+       arg_max_null(value, (date, visit_id, point_no)) FILTER (WHERE successful) AS last_value
+FROM both_sides WHERE type IS NULL OR type NOT IN ('file', 'device') GROUP BY ALL
+"""
+)

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from gridkeep.operators import consumption as cons
 from gridkeep.operators import graph as gr
 from gridkeep.operators import incremental as inc
+from gridkeep.operators import signature
 from gridkeep.operators import store
+from gridkeep.operators import weather as wx
 from gridkeep.session import ensure_utc, scratch_path
 from gridkeep.sources import fetch
 from gridkeep.tables import read_table
 
 TODAY = dt.date(2023, 12, 20)
+#: When monthly figures were last reported.
+REPORTED_AT = dt.datetime(2023, 12, 1, tzinfo=dt.timezone.utc)
 TOMORROW = TODAY + dt.timedelta(days=1)
 
 
@@ -540,3 +544,31 @@ def fetch_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.where("_status IS NOT NULL").select(
         *inc.LEDGER_KEYS, F.col("_status").alias("status"), F.col("_records").alias("records"), F.col("_error").alias("error")
     )
+
+
+def restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly figures that late or corrected readings have changed since they were reported."""
+    return cons.restated_months(_consumption(spark, tables_dir), REPORTED_AT)
+
+
+RESTATED_MONTHS_SQL = """
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY cups, datetime, fetched_at < TIMESTAMPTZ '2023-12-01 00:00:00+00'
+             ORDER BY fetched_at DESC, run_id DESC, consumptionKWh DESC NULLS LAST, obtainMethod DESC NULLS LAST) AS n,
+             fetched_at < TIMESTAMPTZ '2023-12-01 00:00:00+00' AS old FROM consumption),
+r AS (SELECT cups, datetime, bool_or(old) AS reported, max(consumptionKWh) FILTER (WHERE old) AS a,
+             CASE WHEN bool_and(old) THEN max(consumptionKWh) ELSE max(consumptionKWh) FILTER (WHERE NOT old) END AS b
+      FROM f WHERE n = 1 GROUP BY ALL)
+SELECT cups, date_trunc('month', timezone('Europe/Madrid', datetime))::DATE AS month, count(*) FILTER (WHERE NOT reported) AS added,
+       count(*) FILTER (WHERE reported AND a IS DISTINCT FROM b) AS changed, sum(a) AS reported_kwh, sum(b) AS current_kwh
+FROM r GROUP BY 1, 2 HAVING month < DATE '2023-12-01' AND bool_or(reported) AND added + changed > 0
+"""
+
+
+def energy_signature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base load, heating and cooling of each supply by outdoor temperature, for weather-corrected savings."""
+    stored = store.latest_per_key(
+        _consumption(spark, tables_dir), ["cups", "datetime"], ["fetched_at", "run_id", "consumptionKWh", "obtainMethod"]
+    )
+    temperatures = wx.daily_temperatures(wx.latest_values(wx.weather_values(read_table(spark, tables_dir, "weather"))))
+    positions = gr.account_positions(read_table(spark, tables_dir, "graph_nodes"))
+    return signature.energy_signature(stored, _supplies(spark, tables_dir), positions, temperatures)

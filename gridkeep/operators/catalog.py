@@ -82,11 +82,12 @@ def normalize_point_list(points: DataFrame) -> DataFrame:
     )
 
 
-def point_catalog(points: DataFrame) -> DataFrame:
+def point_catalog(points: DataFrame, *more: str) -> DataFrame:
     """All three kinds of point files as one catalog of named, typed points per building.
 
     Data-exchange rows must carry one of the known codes; other kinds keep
     every row.  Repeated points stay (the catalog is appended, not merged).
+    ``more`` names further columns to keep.
     """
     norm_type = normalize_type(F.col("type"))
     kept = points.where(
@@ -101,6 +102,7 @@ def point_catalog(points: DataFrame) -> DataFrame:
         norm_type.alias("type"),
         normalize_object_id(F.col("object_id")).alias("object_id"),
         "description",
+        *more,
     )
 
 
@@ -164,3 +166,36 @@ def catalog_documents(catalog: DataFrame) -> DataFrame:
     """Catalog rows as JSON documents (NULL fields omitted, non-ASCII kept as UTF-8)."""
     doc = F.to_json(F.struct("name", "type", "object_id", "description", "building_id", "building_name"))
     return catalog.select("file", "row_no", doc.alias("doc"))
+
+
+def point_audit(points: DataFrame, outcomes: DataFrame, exclude_types=_NOT_POLLED_TYPES) -> DataFrame:
+    """Every point that a file lists or a visit polled: which kinds of file list it, and how it answered.
+
+    Listings and polls are stacked and meet in one aggregate per point, where a NULL type or id equals another one.
+    """
+    point = ["building_id", "type", "object_id"]
+    listed = point_catalog(points, "source_kind").select(*point, "name", "source_kind")
+    polled = outcomes.where(F.col("point_no") >= 0).dropDuplicates(["visit_id", "point_no"]).select(
+        "building_id",
+        F.col("device_type").alias("type"),
+        F.col("device_id").alias("object_id"),
+        F.col("device_name").alias("name"),
+        F.struct("date", "visit_id", "point_no").alias("read"),
+        "successful",
+        "value",
+    )
+    both = listed.unionByName(polled, allowMissingColumns=True)
+    answered = F.when(F.col("successful"), F.col("read"))
+    kinds = [F.coalesce(F.bool_or(F.col("source_kind") == k), F.lit(False)).alias(f"in_{k}") for k in ("template", "export", "ede")]
+    return (
+        both.where(F.col("type").isNull() | ~F.col("type").isin(*exclude_types))
+        .groupBy(*point)
+        .agg(
+            F.min("name").alias("name"),
+            *kinds,
+            F.count("read").alias("reads"),
+            F.count_if(~F.col("successful")).alias("failed"),
+            F.max(answered)["date"].alias("last_answer"),
+            F.max_by("value", answered).alias("last_value"),
+        )
+    )

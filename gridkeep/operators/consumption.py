@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -197,3 +199,29 @@ def tenant_energy(accounts: DataFrame, supplies: DataFrame, landed: DataFrame, z
             F.sum("kwh").alias("kwh"),
         )
     )
+
+
+def restated_months(landed: DataFrame, reported_at: dt.datetime, zone: str = MADRID) -> DataFrame:
+    """Months whose readings were added or changed since ``reported_at``, with their energy then and now.
+
+    Both states of a reading, as reported and as of now, come from one aggregate over its fetches.  Only months that
+    had ended by then, and had readings, can be restated.
+    """
+    order = F.struct("fetched_at", "run_id", "consumptionKWh", "obtainMethod")
+    known = F.col("fetched_at") < F.lit(reported_at)
+    readings = landed.groupBy("cups", "datetime").agg(
+        F.max_by("consumptionKWh", order).alias("now"),
+        F.max_by("consumptionKWh", F.when(known, order)).alias("then"),
+        F.coalesce(F.bool_or(known), F.lit(False)).alias("reported"),
+    )
+    reported = F.col("reported")
+    months = readings.groupBy("cups", F.trunc(local_date("datetime", zone), "month").alias("month")).agg(
+        F.count_if(~reported).alias("added"),
+        F.count_if(reported & ~F.col("now").eqNullSafe(F.col("then"))).alias("changed"),
+        F.sum("then").alias("reported_kwh"),
+        F.sum("now").alias("current_kwh"),
+        F.count_if(reported).alias("_reported"),
+    )
+    first_open = F.trunc(local_date(F.lit(reported_at), zone), "month")
+    restated = (F.col("month") < first_open) & (F.col("_reported") > 0) & (F.col("added") + F.col("changed") > 0)
+    return months.where(restated).drop("_reported")
