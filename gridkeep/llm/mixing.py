@@ -10,6 +10,7 @@ then drawn in a seeded random order up to its count.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -23,8 +24,8 @@ from gridkeep.llm.common import WORD, read_documents, rows_of, staged, text_hash
 WEIGHTS = (3, 1, 2)
 #: Words in the mix as a share of all words, and the most that a source may be repeated.
 SHARE, MOST_REPEATS = 1.5, 2
-#: The dynamic programme solves budgets up to this many words; larger ones are first brought down to it.
-EXACT_BUDGET = 32_768
+#: Words that the longest documents leave for the dynamic programme at first.  It gets more where that isn't enough.
+FIRST_REST = 32_768
 
 
 def word_count() -> Column:
@@ -59,34 +60,52 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return sources.select("source_no", "source", "source_size", target.alias("target"))
 
 
-def fill_budget(lengths: Sequence[int], counts: Sequence[int], budget: int) -> list[int]:
-    """How many documents of each length to take so that their words come as near below ``budget`` as possible."""
-    total = sum(n * k for n, k in zip(lengths, counts))
-    if total <= budget:
-        return list(counts)
-    taken = [k * budget // total for k in counts]
-    rest = budget - sum(n * k for n, k in zip(lengths, taken))
-    longest_first = sorted((i for i, n in enumerate(lengths) if n > 0), key=lambda i: -lengths[i])
-    for i in longest_first:
-        if rest <= EXACT_BUDGET:
-            break
-        more = min(counts[i] - taken[i], (rest - EXACT_BUDGET) // lengths[i] + 1, rest // lengths[i])
-        taken[i] += more
-        rest -= more * lengths[i]
-    # Bounded knapsack: bit b of ``reached`` says that the items so far can sum to b.  Counts are split in powers of 2.
+def _filled(lengths: Sequence[int], counts: Sequence[int], kept: Sequence[int], budget: int) -> tuple[list[int], int]:
+    """``kept`` with the documents that fill the rest of the budget best, and the words that stay free.
+
+    Bounded knapsack: bit b of ``reached`` says that the documents so far can sum to b.  Counts are split in powers of 2.
+    """
+    taken, rest = list(kept), budget - sum(n * k for n, k in zip(lengths, kept))
     mask, reached, steps = (1 << rest + 1) - 1, 1, []
-    for i in longest_first:
-        left, part = min(counts[i] - taken[i], rest // lengths[i]), 1
+    for i in sorted((i for i, n in enumerate(lengths) if n > 0), key=lambda i: -lengths[i]):
+        left, part = min(counts[i] - kept[i], rest // lengths[i]), 1
         while left > 0 and not reached >> rest & 1:
             part = min(part, left)
             steps.append((i, part, reached))
             reached |= reached << part * lengths[i] & mask
             left, part = left - part, part * 2
-    at = (reached & mask).bit_length() - 1
+    at = reached.bit_length() - 1
+    free = rest - at
     for i, part, before in reversed(steps):
         if not before >> at & 1:
             taken[i] += part
             at -= part * lengths[i]
+    return taken, free
+
+
+def fill_budget(lengths: Sequence[int], counts: Sequence[int], budget: int) -> list[int]:
+    """How many documents of each length to take so that their words come as near below ``budget`` as possible.
+
+    An even share of every length is taken first and the rest is filled.  Should words stay free that a better choice
+    might use, more and more of the even share is given back.  More than twice the longest length never has to be: of
+    so many documents given back and others taken instead, some would have the same sum and could stay.
+    """
+    total = sum(n * k for n, k in zip(lengths, counts))
+    if total <= budget:
+        return list(counts)
+    even = [k * budget // total for k in counts]
+    near, rest = list(even), budget - sum(n * k for n, k in zip(lengths, even))
+    for i in sorted((i for i, n in enumerate(lengths) if n > 0), key=lambda i: -lengths[i]):
+        more = max(0, min(counts[i] - near[i], -(-(rest - FIRST_REST) // lengths[i]), rest // lengths[i]))
+        near[i] += more
+        rest -= more * lengths[i]
+    taken, free = _filled(lengths, counts, near, budget)
+    unit, back, most = math.gcd(*lengths), 0, 2 * max(lengths) + 1  # all sums are multiples of the unit
+    kept = near
+    while free >= unit and any(kept) and back < most:
+        back = min(8 * back or 1, most)
+        kept = [max(0, k - back) for k in even]
+        taken, free = _filled(lengths, counts, kept, budget)
     return taken
 
 

@@ -119,15 +119,21 @@ def test_mix_reaches_targets(docs, texts, empty):
     assert mixing.mix(empty).count() == 0
 
 
-def test_fill_budget_is_optimal():
+@pytest.mark.parametrize("first_rest", [0, 20, mixing.FIRST_REST])
+def test_fill_budget_is_optimal(monkeypatch, first_rest):
+    monkeypatch.setattr(mixing, "FIRST_REST", first_rest)
     draw = random.Random(4)
-    for _ in range(60):
-        lengths = sorted(draw.sample(range(1, 40), draw.randint(1, 5)))
-        counts = [draw.randint(1, 4) for _ in lengths]
+    for _ in range(1000):
+        unit = draw.choice([1, 1, 3])
+        lengths = [unit * n for n in sorted(draw.sample(range(40), draw.randint(1, 5)))]
+        counts = [draw.choice([1, 2, 4, 60]) for _ in lengths]
         budget = draw.randint(0, sum(n * k for n, k in zip(lengths, counts)))
         taken = mixing.fill_budget(lengths, counts, budget)
         assert all(0 <= t <= k for t, k in zip(taken, counts))
-        assert sum(n * t for n, t in zip(lengths, taken)) <= budget
+        sums = {0}
+        for n, k in zip(lengths, counts):
+            sums = {s + n * i for s in sums for i in range(k + 1) if s + n * i <= budget}
+        assert sum(n * t for n, t in zip(lengths, taken)) == max(sums)
 
 
 def test_reshard(docs, texts, empty):
