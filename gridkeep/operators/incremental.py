@@ -206,6 +206,24 @@ def chunk_days(chunks: DataFrame) -> DataFrame:
     return chunks.select(*LEDGER_KEYS, F.explode(days).alias("day"))
 
 
+def records_in_chunks(chunks: DataFrame, records: DataFrame, zone: str = MADRID) -> DataFrame:
+    """Each record once per chunk that its local date lies in, with the key of that chunk.
+
+    Chunks meet records by supply, type and month.  Spark cannot tell how many months a chunk spans, so it would take
+    the expanded chunks for a small table and collect them for a broadcast; the hint keeps them distributed.
+    """
+    first, last = F.trunc("date_ini_block", "month"), F.trunc("date_end_block", "month")
+    months = F.when(
+        F.col("date_end_block") >= F.col("date_ini_block"), F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
+    )
+    spans = chunks.select(
+        *LEDGER_KEYS, F.col("date_ini_block").alias("_ini"), F.col("date_end_block").alias("_end"), F.explode(months).alias("_month")
+    )
+    dated = records.withColumn("_day", local_date("datetime", zone)).withColumn("_month", F.trunc("_day", "month"))
+    joined = spans.hint("merge").join(dated, ["cups", "data_type", "_month"])
+    return joined.where(F.col("_day").between(F.col("_ini"), F.col("_end"))).drop("_month", "_day", "_ini", "_end")
+
+
 def landed_counts(chunks: DataFrame, readings: DataFrame, zone: str = MADRID) -> DataFrame:
     """Distinct reading times per chunk whose local date lies in the chunk.
 

@@ -152,3 +152,21 @@ def test_max_power_store_keeps_the_latest_fetch(spark, sf_dir):
         for n in range(1, 7):
             power = given[f"maxPower_period_{n}"] if given[f"datetime_period_{n}"] else None
             assert r[f"maxPower_period_{n}"] == power
+
+
+def test_chunks_find_their_records_without_a_broadcast(spark):
+    chunk = "cups STRING, data_type STRING, chunk_key STRING, date_ini_block DATE, date_end_block DATE"
+    chunks = [
+        ("a", "max_power", "1", D(2023, 1, 31), D(2023, 3, 1)),
+        ("a", "max_power", "2", D(2023, 3, 1), D(2023, 3, 1)),
+        ("a", "max_power", "3", D(2023, 3, 2), D(2023, 3, 1)),
+    ]
+    # Local midnight in Madrid is 23:00 UTC in winter.
+    times = [T(2023, 1, 30, 22), T(2023, 1, 30, 23), T(2023, 3, 1, 22), T(2023, 3, 1, 23)]
+    records = spark.createDataFrame([("a", "max_power", t.replace(tzinfo=dt.timezone.utc)) for t in times],
+                                    "cups STRING, data_type STRING, datetime TIMESTAMP")
+    answers = fetch.consumption_table_fetcher(records)(spark.createDataFrame(chunks, chunk))
+    found = answers.selectExpr("chunk_key", "date_format(datetime, 'MM-dd HH')").collect()
+    assert sorted(map(tuple, found)) == [("1", "01-30 23"), ("1", "03-01 22"), ("2", "03-01 22")]
+    # A chunk becomes many rows, whose number Spark does not know: a broadcast would collect them.
+    assert "Broadcast" not in answers._jdf.queryExecution().executedPlan().toString()
