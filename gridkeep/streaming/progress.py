@@ -1,6 +1,6 @@
 """Running stream aggregates: series progress, polling loss rate and 15-minute sensor means.
 
-Progress and loss rates merge from parts: each micro-batch writes one part per key
+All of them merge from parts: each micro-batch writes one part per key
 that it saw, and the parts of closed spans are folded into one row per key.  So
 the stream holds no state between batches, however many keys there are, and a
 late row counts like any other.
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridkeep.operators import store
-from gridkeep.operators.readings import decode_readings
+from gridkeep.operators.readings import decode_readings, key_parts
 from gridkeep.operators.reports import quarter_hour
 from gridkeep.streaming import common
 from gridkeep.streaming.common import read_batches, run_available, write_batch_once
@@ -48,13 +48,13 @@ class RunningAggregate:
         if merged is not None and upto < before - 1:
             store.write_version(merged.withColumn("upto_batch", F.lit(before - 1).cast("bigint")), f"{root}/_folded")
 
-    def run(self, stream: DataFrame, part: Callable[[DataFrame], DataFrame], root: str, checkpoint: str) -> None:
+    def run(self, stream: DataFrame, part: Callable[[DataFrame, int], DataFrame], root: str, checkpoint: str) -> None:
         """Writes the ``part`` of every available micro-batch, and folds each span of batches once it is closed."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             if batch_id and batch_id % common.SPAN == 0:
                 self.fold(batch.sparkSession, root, batch_id)
-            write_batch_once(part(batch), root, batch_id)
+            write_batch_once(part(batch, batch_id), root, batch_id)
 
         run_available(stream, handle, checkpoint)
 
@@ -75,7 +75,7 @@ PROGRESS = RunningAggregate(
 def series_progress_stream(metering: DataFrame, root: str, checkpoint: str) -> None:
     """Running first/last time, row count and last fetch per metering series."""
 
-    def part(batch: DataFrame) -> DataFrame:
+    def part(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.groupBy("device", "frequency").agg(
             F.min("datetime").alias("first"),
             F.max("datetime").alias("last"),
@@ -103,7 +103,7 @@ LOSSES = RunningAggregate(
 def loss_rate_stream(poll_logs: DataFrame, root: str, checkpoint: str) -> None:
     """Running visit and failure counts per building name and UTC day."""
 
-    def part(batch: DataFrame) -> DataFrame:
+    def part(batch: DataFrame, batch_id: int) -> DataFrame:
         named = batch.where(F.col("building_name").isNotNull())
         return named.groupBy("building_name", F.to_date("date").alias("day")).agg(
             F.count(F.lit(1)).alias("polls"), F.count_if(~F.col("successful")).alias("failed")
@@ -121,34 +121,27 @@ def loss_rate(spark: SparkSession, root: str) -> DataFrame:
 
 # 15-minute sensor means --------------------------------------------------
 
-BUCKET_SCHEMA = "`building` STRING, `device` STRING, `bucket_start` TIMESTAMP, `n` BIGINT, `total` DOUBLE"
+READINGS = RunningAggregate(
+    "`row_key` STRING, `value_num` DOUBLE, `seen` BIGINT",
+    ("row_key",),
+    {"value_num": lambda c: F.min_by(c, "seen"), "seen": F.min},
+)
 
 
 def resample_stream(readings: DataFrame, root: str, checkpoint: str) -> None:
-    """Stateful de-duplication by row key, then per-bucket partial sums written per batch.
-
-    A replayed batch that was already committed writes nothing; one that was
-    not sees the same de-duplication state (restored from the checkpoint).
-    """
-    unique = decode_readings(readings).dropDuplicates(["row_key"])
+    """The readings' values, one per row key: a key counts once, with the value of the first batch that brings it."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("building", "device", quarter_hour().alias("bucket_start")).agg(
-            F.count("value_num").alias("n"), F.sum("value_num").alias("total")
+    def part(batch: DataFrame, batch_id: int) -> DataFrame:
+        return decode_readings(batch).groupBy("row_key").agg(
+            F.first("value_num").alias("value_num"), F.lit(batch_id).cast("bigint").alias("seen")
         )
-        write_batch_once(sums, root, batch_id)
 
-    run_available(unique, handle, checkpoint)
+    READINGS.run(readings, part, root, checkpoint)
 
 
 def resampled(spark: SparkSession, root: str) -> DataFrame:
-    """Current 15-minute means: per-batch partial sums added up per bucket."""
-    rows = read_batches(spark, root, BUCKET_SCHEMA)
-    agg = rows.groupBy("building", "device", "bucket_start").agg(F.sum("n").alias("n"), F.sum("total").alias("_t"))
-    return agg.select(
-        "building",
-        "device",
-        "bucket_start",
-        F.col("n").cast("bigint"),
-        F.when(F.col("n") > 0, F.col("_t").cast("double") / F.col("n")).alias("mean_value"),
+    """Current 15-minute means per bucket; a bucket without a numeric value has none."""
+    readings = READINGS.current(spark, root).select(*key_parts(), "value_num")
+    return readings.groupBy("building", "device", quarter_hour().alias("bucket_start")).agg(
+        F.count("value_num").alias("n"), F.avg("value_num").alias("mean_value")
     )

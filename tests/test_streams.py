@@ -99,3 +99,15 @@ def test_compaction_keeps_the_stored_table(spark, tmp_path):
     assert [r.consumptionKWh for r in store_raw.stored(spark, deltas).collect()] == [7.0]
     store_raw.compact(spark, deltas)
     assert [r.consumptionKWh for r in store_raw.stored(spark, deltas).collect()] == [7.0]
+
+
+def test_means_count_a_key_once_and_keep_no_state(spark, tmp_path):
+    landing, root, ckpt = str(tmp_path / "in"), str(tmp_path / "means"), tmp_path / "ckpt"
+    # Made-up readings; the second file repeats a key of the first and brings a late row.
+    for rows in ([("b~d~0", "1.0"), ("b~d~900", "x")], [("b~d~0", "7.0"), ("b~d~60", "4.0")]):
+        readings = spark.createDataFrame([(*r, "analogInput", None, 1) for r in rows], SCHEMAS["readings"])
+        readings.coalesce(1).write.parquet(landing, mode="append")
+        progress.resample_stream(read_parquet_stream(spark, landing, SCHEMAS["readings"]), root, str(ckpt))
+    means = progress.resampled(spark, root).selectExpr("unix_seconds(bucket_start)", "n", "mean_value").collect()
+    assert sorted(map(tuple, means)) == [(0, 2, 2.5), (900, 0, None)]
+    assert (ckpt / "offsets").exists() and not (ckpt / "state").exists()
