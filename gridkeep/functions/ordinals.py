@@ -34,9 +34,12 @@ def with_ordinal(
     group_cols: Sequence[str] = (),
     start: int = 0,
     num_partitions: int | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order_cols`` (within ``group_cols``).
 
+    ``total`` names a further column for the number of rows in the group.
+
     ``order_cols`` must make the order total within a group for the result to
     be deterministic.
     """
@@ -52,7 +55,10 @@ def with_ordinal(
     counts = ranged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
     spec = Window.partitionBy(*group_cols) if group_cols else Window
     before = spec.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    if total:
+        offsets = offsets.withColumn(total, F.sum("_cnt").over(spec.partitionBy(*group_cols)))
+    offsets = offsets.drop("_cnt")
     joined = numbered.join(offsets, on=["_pid", *group_cols], how="inner")
     return joined.withColumn(name, (F.col("_local") + F.col("_offset") + F.lit(start)).cast("bigint")).drop(
         "_pid", "_local", "_offset"

@@ -33,13 +33,12 @@ def pack_envelopes(
         records = records.withColumn("_all", F.lit(0))
         group_cols = ["_all"]
     keyed = records.withColumn("_row_key", row_key)
-    numbered = with_ordinal(keyed, order_cols, name="_pos", group_cols=group_cols)
+    numbered = with_ordinal(keyed, order_cols, name="_pos", group_cols=group_cols, total="_total")
     sliced = numbered.withColumn("_slice", F.floor(F.col("_pos") / F.lit(size)))
     rec = F.struct(F.col("_pos"), F.col("_row_key"), F.struct(*payload).alias("_r"))
-    env = sliced.groupBy(*group_cols, "_slice").agg(F.array_sort(F.collect_list(rec)).alias("_recs"))
-    parts = sliced.groupBy(*group_cols).agg((F.max("_slice") + 1).alias("_parts"))
-    # Without groups there is a single count row, which is broadcast.
-    env = env.join(F.broadcast(parts) if whole else parts, list(group_cols), "inner")
+    env = sliced.repartition(*group_cols, "_slice").groupBy(*group_cols, "_slice").agg(
+        F.array_sort(F.collect_list(rec)).alias("_recs"), F.ceil(F.max("_total") / F.lit(size)).alias("_parts")
+    )
     return env.select(
         *[g for g in group_cols if g != "_all"],
         *[v.alias(k) for k, v in metadata.items()],
