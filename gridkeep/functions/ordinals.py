@@ -51,7 +51,8 @@ def with_ordinal(
     # (and cuts the lineage, so a lost executor does not re-sample different bounds).
     ranged = df.repartitionByRange(n, *(groups + orders)).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     local_window = Window.partitionBy("_pid", *group_cols).orderBy(*orders)
-    numbered = ranged.withColumn("_local", F.row_number().over(local_window) - 1)
+    spread = ranged.repartition(n, "_pid", *group_cols) if num_partitions else ranged
+    numbered = spread.withColumn("_local", F.row_number().over(local_window) - 1)
     counts = ranged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
     spec = Window.partitionBy(*group_cols) if group_cols else Window
     before = spec.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

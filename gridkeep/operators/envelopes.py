@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from gridkeep.functions.ordinals import with_ordinal
 
 RECORDS_PER_MESSAGE = 1000
+#: Records that one task gathers into envelopes, about.
+RECORDS_PER_TASK = 250_000
 
 
 def pack_envelopes(
@@ -33,10 +35,13 @@ def pack_envelopes(
         records = records.withColumn("_all", F.lit(0))
         group_cols = ["_all"]
     keyed = records.withColumn("_row_key", row_key)
-    numbered = with_ordinal(keyed, order_cols, name="_pos", group_cols=group_cols, total="_total")
+    # More records give more tasks, not larger ones.
+    shuffle_partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    tasks = max(shuffle_partitions, -(-records.count() // RECORDS_PER_TASK))
+    numbered = with_ordinal(keyed, order_cols, name="_pos", group_cols=group_cols, num_partitions=tasks, total="_total")
     sliced = numbered.withColumn("_slice", F.floor(F.col("_pos") / F.lit(size)))
     rec = F.struct(F.col("_pos"), F.col("_row_key"), F.struct(*payload).alias("_r"))
-    env = sliced.repartition(*group_cols, "_slice").groupBy(*group_cols, "_slice").agg(
+    env = sliced.repartition(tasks, *group_cols, "_slice").groupBy(*group_cols, "_slice").agg(
         F.array_sort(F.collect_list(rec)).alias("_recs"), F.ceil(F.max("_total") / F.lit(size)).alias("_parts")
     )
     return env.select(

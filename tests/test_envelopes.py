@@ -22,3 +22,10 @@ def test_gathered_envelopes_are_not_joined_again(consumption):
     ]
     plan = packed._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan.split("Aggregate")[0]
+
+
+def test_more_records_give_more_tasks(consumption, monkeypatch):
+    monkeypatch.setattr(envelopes, "RECORDS_PER_TASK", 100)
+    packed = envelopes.consumption_envelopes(consumption, "n")
+    assert packed.rdd.getNumPartitions() == 24
+    assert packed.count() == 4
