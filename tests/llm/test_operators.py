@@ -218,6 +218,31 @@ def test_sequences_hold_all_tokens(docs, texts):
         assert [x for _, own in parts[::2] for x in own] == [*ids, packing.END_ID]
 
 
+def test_packing_leaves_full_sequences_in_their_task(spark, monkeypatch):
+    # Made-up texts: most fit together in one task, and the rest is merged in later rounds.
+    draw, moved = random.Random(11), []
+    texts = [_prose(draw.randint(1, 30), i) for i in range(2000)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3).checkpoint()
+
+    def packed(rows, *more, pack_round=packing._pack_round):
+        moved.append(rows.count())
+        return pack_round(rows, *more)
+
+    monkeypatch.setattr(packing, "_pack_round", packed)
+    monkeypatch.setattr(packing, "TOGETHER", 20_000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    result = packing.pack_documents(frame, path, capacity=200, nearly_full=0)
+    rows = result.collect()
+    assert moved[0] == 2000 and len(moved) > 1 and sum(moved[1:]) < 100
+    assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+    whole = [[*ids, packing.END_ID] for ids in wordcache.WordCache(path).whole(texts)]
+    assert sum(len(r.ids) for r in rows) == sum(map(len, whole))
+    for r in rows:
+        assert len(r.ids) <= 200 and r.ids == [x for m in r.members for x in whole[m.doc_id][m.start : m.start + m.length]]
+        assert [m.offset for m in r.members] == [sum(m.length for m in r.members[:i]) for i in range(len(r.members))]
+    assert len({r.sequence_id for r in rows}) == len(rows) <= sum(map(len, whole)) / 200 + 5
+
+
 def test_fingerprints(docs, texts, empty):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_pairs(docs).collect()}
     order = sorted((i for i in rows if i is not None), reverse=True) + [None]
