@@ -145,7 +145,6 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID
                         docs_held.clear()
         if docs_held:
             yield segment()
-        cache.clear()
 
     ordered = (
         docs.select(F.col("doc_id").cast("bigint"), F.col("text"))

@@ -173,6 +173,22 @@ def test_word_cache_equals_whole_texts(name, texts):
         assert np.array_equal(got, want)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_encoded_together(name):
+    # Invented words, with marks, accents, contractions and case that could run into their neighbours.
+    odd = ["don't", "'s", "É", "e\u0301", "\u0301x", "İz", "ß", "ẞ", "x\x01y", "\x01", "..", "</w>", "a</w>b",
+           "µm", "日本", "12", "<|endoftext|>"]
+    words = [f"{a}{b}{i}" for i in range(20) for a in VOCABULARY for b in ("", "É", ".")] + odd
+    random.Random(3).shuffle(words)
+    texts = [" ".join(words[i : i + 40]) for i in range(0, len(words), 40)] + ["\n".join(odd)]
+    cache, calls = wordcache.WordCache(os.path.join(os.environ["TOKENIZER_DIR"], name)), []
+    whole, one = cache._whole, cache.whole(texts)
+    cache._whole = lambda tokenizer, own: calls.extend(own) or whole(tokenizer, own)
+    for _ in range(2):
+        assert all(np.array_equal(got, want) for got, want in zip(cache.encode(pa.array(texts)), one, strict=True))
+    assert len(calls) < len(words) / 20
+
+
 @pytest.mark.parametrize("n", [0, 1, 1023, 1024, 1025, 5000])
 @pytest.mark.parametrize("top", [0, 1, 300, 2**32 - 1])
 def test_token_segment_round_trip(n, top):
