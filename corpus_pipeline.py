@@ -19,7 +19,7 @@ from gridkeep.llm.common import read_documents, staged
 from gridkeep.llm.exact_dedup import drop_copies
 from gridkeep.llm.mixing import mixed_documents
 from gridkeep.llm.near_dedup import drop_near_duplicates
-from gridkeep.llm.packing import TOKENIZER_FILE, pack, sequences, token_pieces
+from gridkeep.llm.packing import TOKENIZER_FILE, pack_documents
 from gridkeep.llm.toxicity import trained_model
 
 
@@ -46,7 +46,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sequences of the documents' token ids; the environment variable TOKENIZER_DIR names the tokenizers' folder."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return sequences(pack(token_pieces(docs, path)))
+    return pack_documents(docs, path)
 
 
 STAGES = [
