@@ -9,8 +9,9 @@ pairs are left to confirm on the full sets.
 Equal sets are one node.  In a band's bucket, all are first compared with two of
 its members, which joins large groups with two comparisons per member and band.
 After that, only documents in different components that share one of their
-rarest runs are compared, and a document is left out altogether once more runs
-are its own alone than a link allows.
+rarest runs are compared, and only where that run is rare enough in both for
+their sizes.  A document is left out altogether once more runs are its own alone
+than a link allows.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ RUN, SIMILAR = 5, 80
 BANDS, ROWS = 24, 4
 #: Samples and bits of the odd sketch.
 SAMPLES, BITS = 192, 512
+#: Sizes of sets are classed by their logarithm, in steps of about 3 percent.
+SIZE_CLASSES = 32
 _FACTORS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 _SKETCH = [f"s{i}" for i in range(BITS // 64)]
 
@@ -134,10 +137,49 @@ def _alike(a: str, b: str, similar: int) -> Column:
     return bits <= most_bits(similar)
 
 
-def _first_shared(a: str, b: str) -> Column:
-    """Whether the run that brings two nodes together is the least that both list and that can bring them together."""
-    shared = F.array_intersect(F.col(f"{a}.listed"), F.col(f"{b}.listed"))
-    return F.col(f"{a}.run") == F.array_min(shared)
+def _pairs_across(apart: DataFrame, similar: int) -> DataFrame:
+    """Pairs (a, b) of nodes in different components that may be linked, from ``apart`` (node, component, odd, runs).
+
+    Two linked sets have a known number of runs in common, so the rarest run that they share comes early in both, when
+    each lists its runs from rare to common.  How early depends on both sizes: a run's ``reach`` is the size of the
+    largest set that can be linked through it.  Sets with many rare runs thus never meet through common ones.
+    """
+    runs = apart.select("node", F.size("runs").alias("n"), F.explode("runs").alias("run"))
+    ranked = runs.join(runs.groupBy("run").agg(F.count(F.lit(1)).alias("holders")), "run")
+    rarest = Window.partitionBy("node").orderBy("holders", "run")
+    following = F.col("n") - F.row_number().over(rarest) + 1
+    reach = F.floor((100 + similar) * following / similar) - F.col("n")
+    rare = ranked.withColumn("reach", reach).where((100 * F.col("reach") >= similar * F.col("n")) & (F.col("holders") > 1))
+    size = F.floor(SIZE_CLASSES * F.log("n")).alias("size")
+    placed = staged(rare.select("node", "run", "reach", "n", size).join(apart.drop("runs"), "node"), "rare-runs")
+
+    sizes = placed.groupBy("run", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("run").agg(
+        F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("parts")
+    )
+    placed = placed.join(largest.where("parts > 1"), "run")
+    # Each holder of a run looks only at the sizes that it can reach and that reach it.
+    others = placed.groupBy("run", F.col("size").alias("other")).agg(
+        F.min("n").alias("smallest"),
+        F.max("reach").alias("farthest"),
+        F.min("component").alias("least"),
+        F.max("component").alias("most"),
+    )
+    foreign = (F.col("least") != F.col("component")) | (F.col("most") != F.col("component"))
+    within = (F.col("smallest") <= F.col("reach")) & (F.col("n") <= F.col("farthest")) & foreign
+    placed = staged(placed.join(others, "run").where(within).drop("smallest", "farthest", "least", "most"), "rare-sizes")
+    # Members of a run's largest component are linked already; the others meet all that hold the run.
+    left, right = placed.where("component != largest").alias("l"), placed.alias("r")
+    across = (F.col("l.run") == F.col("r.run")) & (F.col("l.size") == F.col("r.other")) & (F.col("l.other") == F.col("r.size"))
+    across &= F.col("l.component") != F.col("r.component")
+    across &= (F.col("l.n") <= F.col("r.reach")) & (F.col("r.n") <= F.col("l.reach"))
+    # Where neither is in the largest component, each would meet the other.
+    across &= (F.col("r.component") == F.col("r.largest")) | (F.col("l.node") < F.col("r.node"))
+    return (
+        left.join(right, across & _alike("l.odd", "r.odd", similar))
+        .select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b"))
+        .distinct()
+    )
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
@@ -202,36 +244,12 @@ def near_groups(docs: DataFrame, run: int = RUN, similar: int = SIMILAR) -> Data
     links = staged(_confirmed(stars, sets, similar), "star-links")
     joined = staged(components(links), "star-components")
 
-    # Links across components: two linked sets share one of the rarest runs of each, as many as a link may lack, plus one.
+    # Links across components, where a band has members of several.
     placed = members.join(joined, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     apart = placed.join(split.where("least != most"), "band").select("node", "component").distinct()
     apart = staged(apart.join(sets, "node").join(open_nodes.select("node", "odd"), "node"), "apart")
-    runs = apart.select("node", F.size("runs").alias("n"), F.explode("runs").alias("run"))
-    ranked = runs.join(runs.groupBy("run").agg(F.count(F.lit(1)).alias("holders")), "run")
-    rarest = Window.partitionBy("node").orderBy("holders", "run")
-    needed = F.col("n") - F.ceil(F.col("n") * similar / 100) + 1
-    rare = ranked.withColumn("rank", F.row_number().over(rarest)).where((F.col("rank") <= needed) & (F.col("holders") > 1))
-    # A node's rare runs travel with it, so that a pair is made once: at the least run that both list.
-    listed = rare.groupBy("node").agg(F.collect_list("run").alias("listed"))
-    own = apart.select("node", "component", "odd", F.size("runs").alias("n"))
-    placed = staged(listed.select("node", "listed", F.explode("listed").alias("run")).join(own, "node"), "rare-runs")
-    sizes = placed.groupBy("run", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("run").agg(
-        F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("parts")
-    )
-    # Members of a run's largest component are linked already; the others meet all that hold the run.
-    placed = placed.join(largest.where("parts > 1"), "run")
-    left, right = placed.where("component != largest").alias("l"), placed.alias("r")
-    across = (F.col("l.run") == F.col("r.run")) & (F.col("l.component") != F.col("r.component"))
-    # The smaller of two similar sets has at least that share of the larger one.
-    across &= 100 * F.least("l.n", "r.n") >= similar * F.greatest("l.n", "r.n")
-    # Where neither is in the largest component, each would meet the other.
-    across &= (F.col("r.component") == F.col("r.largest")) | (F.col("l.node") < F.col("r.node"))
-    pairs = left.join(right, across & _alike("l.odd", "r.odd", similar) & _first_shared("l", "r")).select(
-        F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")
-    )
-    more = staged(_confirmed(pairs.distinct(), sets, similar), "more-links")
+    more = staged(_confirmed(_pairs_across(apart, similar), sets, similar), "more-links")
     linked = components(links.union(more)) if more.head(1) else joined
 
     groups = nodes.select("node", "set_key").join(linked, "node").select("set_key", "component")

@@ -96,6 +96,24 @@ def test_near_groups(spark, docs, texts, empty, run):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == _near_groups(chain, run)
 
 
+def test_edited_copies_that_are_not_linked_are_hardly_compared(spark, monkeypatch):
+    # Made up for the test: copies of one text with five other words each; every tenth has a twin with one more.
+    base, texts = [f"word{i}" for i in range(150)], []
+    for i in range(80):
+        words = list(base)
+        for k in range(5):
+            words[5 + 28 * k + (7 * i + 3 * k * i) % 25] = f"new{i}-{k}"
+        texts.append(" ".join(words))
+        if i % 10 == 0:
+            texts.append(" ".join([*words[:-1], "end"]))
+    compared, confirmed = [], near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *a: compared.append(pairs.count()) or confirmed(pairs, *a))
+    docs = spark.createDataFrame([(i * 3, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = near_dedup.near_groups(docs, 4).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == _near_groups(texts, 4)
+    assert compared[-1] < 2 * len(texts)
+
+
 def test_documents_with_scattered_edits_stay(spark):
     words = [f"word{i}" for i in range(360)]
     edited = [f"new{i}" if i % 40 == 20 else w for i, w in enumerate(words)]  # 78 % of the five-word runs are shared
