@@ -96,7 +96,8 @@ def test_near_groups(spark, docs, texts, empty, run):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == _near_groups(chain, run)
 
 
-def test_edited_copies_that_are_not_linked_are_hardly_compared(spark, monkeypatch):
+@pytest.mark.parametrize("run", [4, 5])
+def test_edited_copies_that_are_not_linked_are_hardly_compared(spark, monkeypatch, run):
     # Made up for the test: copies of one text with five other words each; every tenth has a twin with one more.
     base, texts = [f"word{i}" for i in range(150)], []
     for i in range(80):
@@ -109,8 +110,8 @@ def test_edited_copies_that_are_not_linked_are_hardly_compared(spark, monkeypatc
     compared, confirmed = [], near_dedup._confirmed
     monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *a: compared.append(pairs.count()) or confirmed(pairs, *a))
     docs = spark.createDataFrame([(i * 3, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
-    found = near_dedup.near_groups(docs, 4).collect()
-    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == _near_groups(texts, 4)
+    found = near_dedup.near_groups(docs, run).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == _near_groups(texts, run)
     assert compared[-1] < 2 * len(texts)
 
 
